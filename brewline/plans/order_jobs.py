@@ -196,7 +196,7 @@ def delete_orders_and_products(heads: DataFrame, lines: DataFrame, products: Dat
     under it; the inputs are never overwritten. Returns the lines left.
     """
     left = cons.delete_cascade(lines, order_ids, "order_id")
-    left = cons.delete_cascade(left, product_ids, "product_id")
+    left = cons.delete_cascade(left, product_ids, "product_id").select(*lines.columns)
     if target is not None:
         version = os.path.join(target, f"version={dt.datetime.now():%Y%m%d%H%M%S%f}")
         heads.join(order_ids.select(F.col(order_ids.columns[0]).alias("id")), "id",

@@ -256,3 +256,42 @@ def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
             .select("product_a", "product_b", F.col("orders").cast("bigint"),
                     (F.col("orders") * n_orders / (F.col("orders_a") * F.col("orders_b")))
                     .cast("double").alias("lift")))
+
+
+def basket_rules(lines: DataFrame, top: int = 3) -> DataFrame:
+    """Association rules product -> suggestion from accepted baskets.
+
+    For every ordered pair of products bought together: support (orders
+    holding both), confidence (support over orders holding the first) and
+    lift. The ``top`` suggestions per product rank by confidence, then lift,
+    then product id. Pairs come from distinct baskets, as in the pair counts.
+    """
+    baskets = (lines.select("order_id", "product_id").distinct()
+               .groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    n_orders = baskets.select(F.sum("n")).scalar()
+    singles = (baskets.select(F.explode("basket").alias("product_id"), "n")
+               .groupBy("product_id").agg(F.sum("n").alias("orders_x")))
+    pairs = baskets.select(
+        F.inline(F.flatten(F.transform(
+            "basket", lambda a: F.transform(F.filter("basket", lambda b: b != a),
+                                            lambda b: F.struct(a.alias("product_id"),
+                                                               b.alias("suggestion")))))),
+        "n").groupBy("product_id", "suggestion").agg(F.sum("n").alias("support"))
+    sb = singles.select(F.col("product_id").alias("suggestion"), F.col("orders_x").alias("orders_b"))
+    rules = (pairs.join(singles, "product_id").join(sb, "suggestion")
+             .select("product_id", "suggestion", "support",
+                     (F.col("support") / F.col("orders_x")).alias("confidence"),
+                     (F.col("support") * n_orders / (F.col("orders_x") * F.col("orders_b")))
+                     .alias("lift")))
+    # One product's window holds at most one row per other catalogue product.
+    w = Window.partitionBy("product_id").orderBy(F.col("confidence").desc(), F.col("lift").desc(),
+                                                 F.col("suggestion"))
+    return (rules.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+            .select("product_id", F.col("rank").cast("int"), "suggestion", "support",
+                    F.col("confidence").cast("double"), F.col("lift").cast("double")))
+
+
+def basket_recommender(spark: SparkSession, folder: str) -> DataFrame:
+    """Top suggestions per product, learned from accepted orders."""
+    return basket_rules(verdict_for(spark, folder).accepted_lines)
