@@ -240,3 +240,21 @@ def restrict_deletes(spark: SparkSession, folder: str, requests: dict[str, DataF
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# In-process database used when no shop database is configured: embedded
+# Derby in memory, visible to this Spark driver's JVM only (no server, no port).
+EMBEDDED_DB_URL = "jdbc:derby:memory:brewline;create=true"
+EMBEDDED_DB_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def jdbc_table_io(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the shop's reference tables to the configured database and read
+    them back in parallel ranges; per table the rows written and read."""
+    from brewline.sources.jdbc import JdbcSettings, round_trip_counts
+    settings = JdbcSettings.from_env(EMBEDDED_DB_URL, EMBEDDED_DB_DRIVER)
+    d = ShopData(spark, folder)
+    tables = {"store": d.shops, "payment_method": d.pay_methods,
+              "product_category": d.categories, "products": d.products,
+              "customers": d.members}
+    return round_trip_counts(spark, settings, tables)
