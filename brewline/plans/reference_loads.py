@@ -78,7 +78,8 @@ def rows_of(result: LoadResult, as_of: dt.datetime) -> DataFrame:
     """Accepted rows in table layout, stamped with the load time."""
     spec = _spec(result.table)
     cols = [F.col(c) for c in result.columns]
-    return result.accepted.select(*cols, F.lit(as_of).cast("timestamp_ntz").alias("updated_at")) \
+    stamp = F.lit(load_time(as_of)).cast("timestamp_ntz")
+    return result.accepted.select(*cols, stamp.alias("updated_at")) \
         .select(*spec.column_names)
 
 

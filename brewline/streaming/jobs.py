@@ -139,12 +139,11 @@ class HourlyOrders:
         return self.windows(self._state(done[-1] if done else None))
 
 
-def stream_store_hourly_orders(spark: SparkSession, folder: str,
-                               root: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    root = root or new_run_dir(spark, "hourly")
+def run_hourly_orders(spark: SparkSession, feed_path: str, root: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Created orders per store and hour from the feed under ``feed_path``."""
     job = HourlyOrders(spark, root)
-    query = (feed_stream(spark, _feed_path(folder), max_files_per_trigger).writeStream
+    query = (feed_stream(spark, feed_path, max_files_per_trigger).writeStream
              .foreachBatch(job.process)
              .option("checkpointLocation", os.path.join(root, "_checkpoint"))
              .trigger(availableNow=True).start())
@@ -152,6 +151,10 @@ def stream_store_hourly_orders(spark: SparkSession, folder: str,
     return job.result()
 
 
+def stream_store_hourly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return run_hourly_orders(spark, _feed_path(folder), new_run_dir(spark, "hourly"))
+
+
 # -- orders ready for checking ------------------------------------------------
 class ReadyOrders(FeedMirror):
     """Mirror orders and lines; after each batch publish orders whose lines
