@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewline.functions.parallel import spread
 from brewline.functions.timefns import ntz_from_epoch_millis
 
 SHOP_DB = "shopdb"
@@ -48,24 +49,17 @@ DATETIME_COLUMNS = {"orders": ["timestamp"], "customers": ["updated_at"],
                     "payment_method": ["updated_at"], "product_category": ["updated_at"]}
 BOOLEAN_COLUMNS = {"order_details": ["is_suggestion"]}
 
-_WRAPPER = "schema STRING, payload STRING, _corrupt STRING"
-_ENVELOPE = ("before STRING, after STRING, "
-             "source STRUCT<db: STRING, table: STRING, file: STRING, pos: BIGINT, row: INT, "
-             "snapshot: STRING, ts_ms: BIGINT>, op STRING, ts_ms BIGINT, _corrupt STRING")
-_SOURCE_TEXT = "source STRING"
+# Top-level fields of a message: a wrapper's schema and payload, or a bare
+# envelope's fields. Nested objects are kept as their JSON text.
+_MESSAGE = ("schema STRING, payload STRING, before STRING, after STRING, source STRING, "
+            "op STRING, ts_ms BIGINT, _corrupt STRING")
+_ENVELOPE = "before STRING, after STRING, source STRING, op STRING, ts_ms BIGINT, _corrupt STRING"
+_SOURCE = ("db STRING, table STRING, file STRING, pos BIGINT, row INT, snapshot STRING, "
+           "ts_ms BIGINT")
+_KEY_WRAPPER = "schema STRING, payload STRING"
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 
-def _unwrap(text: Column) -> tuple[Column, Column]:
-    """The envelope text (payload of a wrapped message) and a malformed flag."""
-    outer = F.from_json(text, _WRAPPER, _CORRUPT)
-    trimmed = F.trim(text)
-    malformed = (outer.isNull() | outer["_corrupt"].isNotNull()
-                 | ~trimmed.startswith("{") | ~trimmed.endswith("}"))
-    wrapped = outer["schema"].isNotNull() & outer["payload"].isNotNull()
-    return F.when(wrapped, outer["payload"]).otherwise(text), malformed
-
-
 def decode(feed: DataFrame) -> DataFrame:
     """Decode keys and envelopes and classify every record.
 
@@ -73,44 +67,61 @@ def decode(feed: DataFrame) -> DataFrame:
     object), 'change' (op r, c, u or d) or 'other' (e.g. schema changes).
     Output keeps the transport columns plus: key_text, value_text, status,
     op, db, table_name, file_no, pos, row, snapshot, source_ts_ms, ts_ms,
-    before and after (raw JSON of the row images), key_json and key_value.
+    before and after (raw JSON of the row images), source_json, key_json and
+    key_value.
+
+    Each text is parsed once per row: the message, then a wrapped message's
+    payload (only for wrapped records), then the small source block; later
+    columns refer to the parsed structs.
     """
-    key_text = F.col("key").cast("string")
-    value_text = F.col("value").cast("string")
-    df = feed.select("topic", "partition", "offset", "timestamp",
-                     key_text.alias("key_text"), value_text.alias("value_text"))
-    env_text, malformed = _unwrap(F.col("value_text"))
-    key_env, _ = _unwrap(F.col("key_text"))
-    df = df.select("*", env_text.alias("_env_text"), malformed.alias("_malformed"),
-                   key_env.alias("key_json"))
-    env = F.from_json("_env_text", _ENVELOPE, _CORRUPT)
-    df = df.withColumn("_env", env)
-    bad = F.col("_malformed") | F.col("_env").isNull() | F.col("_env._corrupt").isNotNull()
+    df = spread(feed).select(
+        "topic", "partition", "offset", "timestamp",
+        F.col("key").cast("string").alias("key_text"),
+        F.col("value").cast("string").alias("value_text"))
+    df = df.select("*", F.from_json("value_text", _MESSAGE, _CORRUPT).alias("_m"),
+                   F.from_json("key_text", _KEY_WRAPPER).alias("_kw"))
+    wrapped = F.col("_m.schema").isNotNull() & F.col("_m.payload").isNotNull()
+    bare = F.struct(*[F.col(f"_m.{c}").alias(c)
+                      for c in ("before", "after", "source", "op", "ts_ms", "_corrupt")])
+    key_wrapped = F.col("_kw.schema").isNotNull() & F.col("_kw.payload").isNotNull()
+    trimmed = F.trim("value_text")
+    df = df.select(
+        "topic", "partition", "offset", "timestamp", "key_text", "value_text",
+        F.when(wrapped, F.from_json("_m.payload", _ENVELOPE, _CORRUPT)).otherwise(bare).alias("_e"),
+        (F.col("_m").isNull() | F.col("_m._corrupt").isNotNull()
+         | ~trimmed.startswith("{") | ~trimmed.endswith("}")).alias("_bad_message"),
+        F.when(key_wrapped, F.col("_kw.payload")).otherwise(F.col("key_text")).alias("key_json"))
+    bad = F.col("_bad_message") | F.col("_e").isNull() | F.col("_e._corrupt").isNotNull()
     status = (F.when(F.col("value_text").isNull(), F.lit("tombstone"))
               .when(bad, F.lit("malformed"))
-              .when(F.col("_env.op").isin("r", "c", "u", "d"), F.lit("change"))
+              .when(F.col("_e.op").isin("r", "c", "u", "d"), F.lit("change"))
               .otherwise(F.lit("other")))
-    is_change = status == "change"
-    key_map = F.from_json("key_json", "MAP<STRING, STRING>")
-    src = F.col("_env.source")
-    return df.select(
-        "topic", "partition", "offset", "timestamp", "key_text", "value_text",
-        status.alias("status"),
-        F.when(is_change, F.col("_env.op")).alias("op"),
-        F.when(is_change, src["db"]).alias("db"),
-        F.when(is_change, src["table"]).alias("table_name"),
-        F.when(is_change, F.substring_index(src["file"], ".", -1).cast("bigint")).alias("file_no"),
-        F.when(is_change, src["pos"]).alias("pos"),
-        F.when(is_change, src["row"]).alias("row"),
-        F.when(is_change, src["snapshot"]).alias("snapshot"),
-        F.when(is_change, src["ts_ms"]).alias("source_ts_ms"),
-        F.when(is_change, F.col("_env.ts_ms")).alias("ts_ms"),
-        F.when(is_change, F.col("_env.before")).alias("before"),
-        F.when(is_change, F.col("_env.after")).alias("after"),
-        F.when(is_change, F.from_json("_env_text", _SOURCE_TEXT)["source"]).alias("source_json"),
+    df = df.select("*", status.alias("status"),
+                   F.from_json("_e.source", _SOURCE).alias("_s"),
+                   F.from_json("key_json", "MAP<STRING, STRING>").alias("_km"))
+    is_change = F.col("status") == "change"
+    decoded = [
+        "topic", "partition", "offset", "timestamp", "key_text", "value_text", "status",
+        F.when(is_change, F.col("_e.op")).alias("op"),
+        F.when(is_change, F.col("_s.db")).alias("db"),
+        F.when(is_change, F.col("_s.table")).alias("table_name"),
+        F.when(is_change, F.substring_index("_s.file", ".", -1).cast("bigint")).alias("file_no"),
+        F.when(is_change, F.col("_s.pos")).alias("pos"),
+        F.when(is_change, F.col("_s.row")).alias("row"),
+        F.when(is_change, F.col("_s.snapshot")).alias("snapshot"),
+        F.when(is_change, F.col("_s.ts_ms")).alias("source_ts_ms"),
+        F.when(is_change, F.col("_e.ts_ms")).alias("ts_ms"),
+        F.when(is_change, F.col("_e.before")).alias("before"),
+        F.when(is_change, F.col("_e.after")).alias("after"),
+        F.when(is_change, F.col("_e.source")).alias("source_json"),
         "key_json",
-        F.when(F.size(key_map) == 1, F.map_values(key_map)[0]).alias("key_value"),
-    )
+        F.when(F.size("_km") == 1, F.map_values("_km")[0]).alias("key_value"),
+    ]
+    # The decoded record leaves through a generator: filters and projections
+    # written against its columns then stay above it, instead of being
+    # rewritten into copies of the JSON parse below it.
+    named = [c if isinstance(c, Column) else F.col(c) for c in decoded]
+    return df.select(F.inline(F.array(F.struct(*named))))
 
 
 def keep_shop_records(decoded: DataFrame, db: str = SHOP_DB,
@@ -184,18 +195,23 @@ def decode_bool(text: Column) -> Column:
 def rekey(changes: DataFrame, partitions: int = 6) -> DataFrame:
     """New record key (compact JSON of the key columns) and target partition.
 
-    The key comes from the after image, or the before image for deletes.
-    Equal keys map to one partition, so one key's records stay in change order
-    within it. Which partition a key gets is a hash, not a promise.
+    The key comes from the after image, or the before image for deletes;
+    numeric keys stay JSON numbers and text keys JSON strings. Equal keys map
+    to one partition, so one key's records stay in change order within it.
+    Which partition a key gets is a hash, not a promise.
     """
+    keys = changes.select(
+        "*", F.from_json(F.coalesce("after", "before"), "id STRING, order_id STRING").alias("_k"))
     key_json = None
     for table, cols in KEY_COLUMNS.items():
-        img = F.coalesce(image(table, "after"), image(table, "before"))
-        expr = F.to_json(F.struct(*[img[c].alias(c) for c in cols]))
+        types = dict(f.split(" ", 1) for f in IMAGE_SCHEMAS[table].split(", "))
+        parts = [F.col(f"_k.{c}").cast(types[c].lower()).alias(c) for c in cols]
+        expr = F.to_json(F.struct(*parts))
         cond = F.col("table_name") == table
         key_json = F.when(cond, expr) if key_json is None else key_json.when(cond, expr)
-    return changes.withColumn("new_key", key_json).withColumn(
-        "new_partition", F.pmod(F.xxhash64("new_key"), F.lit(partitions)).cast("int"))
+    return (keys.withColumn("new_key", key_json).drop("_k")
+            .withColumn("new_partition",
+                        F.pmod(F.xxhash64("new_key"), F.lit(partitions)).cast("int")))
 
 
 def publish(changes: DataFrame) -> DataFrame:
@@ -216,20 +232,30 @@ def publish(changes: DataFrame) -> DataFrame:
         F.to_json(env, {"ignoreNullFields": "false"}).alias("value_json"))
 
 
+def with_images(changes: DataFrame, table: str) -> DataFrame:
+    """Records of one table with both row images parsed once (_after, _before)
+    and the record's key (_key) taken from the after image, or the before
+    image for deletes."""
+    key_col = KEY_COLUMNS[table][0]
+    recs = changes.filter(F.col("table_name") == table).select(
+        "*", image(table, "after").alias("_after"), image(table, "before").alias("_before"))
+    return recs.withColumn("_key", F.coalesce(F.col(f"_after.{key_col}"),
+                                              F.col(f"_before.{key_col}")))
+
+
 def compact(changes: DataFrame, table: str) -> DataFrame:
     """Current rows of a keyed table: the last record per key wins and a
-    delete removes the key. Returns the table's typed columns."""
-    img = "_after"
-    keyed = changes.filter(F.col("table_name") == table).select(
-        "op", "file_no", "pos", "row",
-        image(table, "after").alias(img), image(table, "before").alias("_before"))
-    key_col = KEY_COLUMNS[table][0]
-    key = F.coalesce(F.col(f"{img}.{key_col}"), F.col(f"_before.{key_col}"))
-    last = (keyed.select(key.alias("_key"), position().alias("_pos"), "op", img)
+    delete removes the key. Returns the table's typed columns.
+
+    The per-key maximum is a partially aggregated group-by, so a key with a
+    very long change history never gathers its records in one task.
+    """
+    recs = with_images(changes, table)
+    last = (recs.select("_key", position().alias("_pos"), "op", "_after")
             .groupBy("_key")
-            .agg(F.max_by(F.struct("op", img), "_pos").alias("_last")))
-    alive = last.filter(F.col("_last.op") != "d").select(F.col("_last._after").alias(img))
-    return alive.select(*typed_image_columns(table, img))
+            .agg(F.max_by(F.struct("op", "_after"), "_pos").alias("_last")))
+    alive = last.filter(F.col("_last.op") != "d").select(F.col("_last._after").alias("_after"))
+    return alive.select(*typed_image_columns(table, "_after"))
 
 
 def replay_keyless(changes: DataFrame, table: str = "order_details") -> DataFrame:
@@ -240,17 +266,17 @@ def replay_keyless(changes: DataFrame, table: str = "order_details") -> DataFram
     adds one to its exact row and each before image removes one; rows are
     repeated by their positive net count.
     """
-    recs = changes.filter(F.col("table_name") == table)
-    redelivery_key = ["file_no", "pos", "row", "op", "_snap_image"]
-    recs = (recs.withColumn("_snap_image", F.when(F.col("op") == "r", F.col("after")))
-            .dropDuplicates(redelivery_key))
-    cols = typed_image_columns(table, "_img")
+    recs = (changes.filter(F.col("table_name") == table)
+            .withColumn("_snap_image", F.when(F.col("op") == "r", F.col("after")))
+            .dropDuplicates(["file_no", "pos", "row", "op", "_snap_image"]))
     names = [f.split(" ")[0] for f in IMAGE_SCHEMAS[table].split(", ")]
-    plus = recs.filter(F.col("after").isNotNull()).select(
-        image(table, "after").alias("_img")).select(*cols, F.lit(1).alias("_n"))
-    minus = recs.filter(F.col("before").isNotNull()).select(
-        image(table, "before").alias("_img")).select(*cols, F.lit(-1).alias("_n"))
-    counts = plus.unionByName(minus).groupBy(*names).agg(F.sum("_n").alias("_count"))
+    signed = recs.select(F.explode(F.array(
+        F.struct(F.col("after").alias("_text"), F.lit(1).alias("_n")),
+        F.struct(F.col("before").alias("_text"), F.lit(-1).alias("_n")))).alias("_i"))
+    signed = signed.filter(F.col("_i._text").isNotNull()).select(
+        F.from_json("_i._text", IMAGE_SCHEMAS[table]).alias("_img"), F.col("_i._n").alias("_n"))
+    typed = signed.select(*typed_image_columns(table, "_img"), "_n")
+    counts = typed.groupBy(*names).agg(F.sum("_n").alias("_count"))
     return (counts.filter(F.col("_count") > 0)
             .select(*names, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
             .drop("_copy"))
@@ -259,9 +285,7 @@ def replay_keyless(changes: DataFrame, table: str = "order_details") -> DataFram
 def deleted_keys(changes: DataFrame, table: str) -> DataFrame:
     """Keys whose last record (by position) is a delete."""
     key_col = KEY_COLUMNS[table][0]
-    recs = changes.filter(F.col("table_name") == table).select(
-        "op", "file_no", "pos", "row",
-        F.coalesce(image(table, "after")[key_col], image(table, "before")[key_col]).alias("_key"))
+    recs = with_images(changes, table)
     last = recs.groupBy("_key").agg(F.max_by("op", position()).alias("_op"))
     return last.filter(F.col("_op") == "d").select(F.col("_key").alias(key_col))
 
