@@ -15,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewline.session import ensure_checkpoint_dir
+
 
 def connected_components(links: DataFrame, item: str, attribute: str,
                          max_rounds: int = 100) -> DataFrame:
     """Return (item, component) where component is the smallest item id of
     the item's connected component. Items in ``links`` only."""
+    ensure_checkpoint_dir(links.sparkSession)
     links = links.select(item, attribute).where(
         F.col(item).isNotNull() & F.col(attribute).isNotNull()).distinct().checkpoint()
     labels = links.groupBy(item).agg(F.min(item).alias("label")).checkpoint()

@@ -19,7 +19,7 @@ from brewline.functions.timefns import round_to_second as round_ts
 from brewline.operators import constraints as cons
 from brewline.operators.orders import HEAD_COLUMNS, LINE_COLUMNS, OrderVerdict
 from brewline.plans.order_reports import verdict_for
-from brewline.session import new_run_dir
+from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.export import csv_lines, write_csv_export
 
 
@@ -71,8 +71,12 @@ def accepted_for_append(heads: DataFrame) -> DataFrame:
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch under ``order_date``/``batch_id`` partitions, replacing
-    only the partitions this batch writes, so a retry replaces its own files."""
-    (df.withColumn("batch_id", F.lit(batch_id))
+    only the partitions this batch writes, so a retry replaces its own files.
+
+    The rebalance hint lets adaptive execution gather each date into few
+    files and split a very large date over several tasks.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "order_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_date", "batch_id").parquet(path))
 
@@ -81,8 +85,12 @@ def ingest_orders(v: OrderVerdict, target: str, batch_id: int = 0) -> DataFrame:
     """Write accepted lines, then accepted headers, then rejected orders.
 
     Lines go first so that a reader who sees a header also sees its lines.
-    Returns the accepted headers with their line counts.
+    The per-order verdicts are checkpointed once to the shared checkpoint
+    folder, so the three writes and the returned headers reuse one
+    validation, and a lost executor does not repeat it. Returns the accepted
+    headers with their line counts.
     """
+    v = OrderVerdict(verdicts=v.verdicts.checkpoint(), lines=v.lines, _heads=v._heads)
     heads = accepted_for_append(v.accepted_heads)
     dates = heads.select(F.col("id").alias("order_id"), "order_date")
     lines = v.lines.join(dates, "order_id")
@@ -102,6 +110,7 @@ def ingest_orders(v: OrderVerdict, target: str, batch_id: int = 0) -> DataFrame:
 def ingest_till_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, write and return the accepted till orders of the stored tables."""
     target = new_run_dir(spark, "till-ingest")
+    ensure_checkpoint_dir(spark)
     return ingest_orders(verdict_for(spark, folder), target)
 
 

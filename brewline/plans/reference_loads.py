@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from brewline.catalog import (CUSTOMERS, PAYMENT_METHOD, PRODUCT_CATEGORY, PRODUCTS, STORE,
                               ShopData, TableSpec)
 from brewline.operators.conform import LoadResult, apply_load_rules, conform
-from brewline.session import new_run_dir
+from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.landing import csv_scan_positional, data_lines, infer_types
 
 STORE_FILE = "export/store.csv"
@@ -184,10 +184,15 @@ def load_reference_tables_into(spark: SparkSession, folder: str, target: str,
     """
     d = ShopData(spark, folder)
     as_of = load_time(as_of)
+    ensure_checkpoint_dir(spark)
     results = load_all(d.landing, d.members, stored=published_tables(spark, target))
-    counts = summary(results)
+    # Each table's verdicts are checkpointed once: the table, reject,
+    # warning and count outputs then read them instead of re-running the
+    # load rules, and the lineage back to the landing files is cut.
+    results = {name: LoadResult(r.table, r.lines.checkpoint(), r.columns)
+               for name, r in results.items()}
     publish_load(spark, results, target, as_of)
-    return counts
+    return summary(results)
 
 
 def load_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
