@@ -156,3 +156,24 @@ SELECT coalesce(json_extract_string(after, '$.id'), json_extract_string(before,
   file_no, pos
 FROM kept WHERE table_name = 'products' AND op <> 'r'
 """
+
+CDC_DECODE = DECODED_FEED + """
+, keys AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN coalesce(json_type(key_text, '$.schema'), 'NULL') <> 'NULL'
+              AND coalesce(json_type(key_text, '$.payload'), 'NULL') <> 'NULL'
+         THEN json_extract(key_text, '$.payload')::VARCHAR ELSE key_text END AS kj
+  FROM raw
+), key_values AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN json_type(kj) = 'OBJECT' AND len(json_keys(kj)) = 1
+         THEN json_extract_string(kj, '$.' || json_keys(kj)[1]) END AS key_value
+  FROM keys
+)
+SELECT d.topic, d."partition", d."offset", status, op, db, table_name, file_no, pos, "row",
+  CASE WHEN status = 'change' THEN json_extract_string(e.e, '$.source.snapshot') END AS snapshot,
+  source_ts_ms AS ts_ms, key_value
+FROM decoded d
+JOIN env e USING (topic, "partition", "offset")
+JOIN key_values k USING (topic, "partition", "offset")
+"""

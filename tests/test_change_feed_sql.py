@@ -31,3 +31,9 @@ def test_feed_job_matches_sql(spark, sf001, name, query):
 def test_feed_job_on_odd_rows(spark, name, query):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(getattr(jobs, name)(spark, odd), query, odd)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.cdc_decode(spark, path), sql.CDC_DECODE, path)
