@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brewline.plans import reference_loads as loads
 from brewline.sources.landing import csv_scan_positional, infer_types
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def landing(spark, files: dict[str, list[str]]):
