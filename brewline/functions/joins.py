@@ -33,6 +33,11 @@ def _fits(df: DataFrame, max_rows: int) -> bool:
     return fits
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` is proven to hold at most ``max_rows`` rows."""
+    return _fits(df, max_rows)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it holds at most ``max_rows``.
 

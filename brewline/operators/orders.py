@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.joins import bounded_broadcast
+from brewline.functions.joins import bounded_broadcast, fits_broadcast
 from brewline.functions.timefns import round_to_second
 
 HEAD_COLUMNS = ["id", "timestamp", "store_id", "customer_id", "payment_method_id",
@@ -77,8 +77,15 @@ class OrderVerdict:
 
 
 def _parent_keys(parent: DataFrame, column: str, flag: str) -> DataFrame:
-    keys = parent.select(F.col("id").alias(column)).where(F.col(column).isNotNull()).distinct()
-    return bounded_broadcast(keys.withColumn(flag, F.lit(True)))
+    """Distinct parent keys with a true flag, for a duplicate-safe left join.
+
+    A parent proven small is gathered into one partition before the
+    duplicate removal, which then needs no shuffle, and is broadcast.
+    """
+    keys = parent.select(F.col("id").alias(column)).where(F.col(column).isNotNull())
+    if fits_broadcast(keys):
+        return F.broadcast(keys.coalesce(1).distinct().withColumn(flag, F.lit(True)))
+    return keys.distinct().withColumn(flag, F.lit(True))
 
 
 def validate_orders(heads: DataFrame, lines: DataFrame, shops: DataFrame,
