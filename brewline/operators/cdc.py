@@ -354,9 +354,11 @@ def with_tombstones(records: DataFrame) -> DataFrame:
 
 
 def write_topic_folders(records: DataFrame, path: str, partitions: int = 6) -> None:
-    """Append records to one folder per topic, one key's records in one file
-    group and in order (key hashed to a fixed number of partitions)."""
+    """Append records to one folder per topic and partition (key hashed to a
+    fixed number of partitions). Tasks are split by key, not by topic
+    partition, so the write runs wide; every key's records land in one file,
+    in order."""
     (records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-     .repartition("topic", "partition")
+     .repartition("key")
      .sortWithinPartitions("topic", "partition", "key", "seq")
      .write.mode("append").partitionBy("topic", "partition").parquet(path))

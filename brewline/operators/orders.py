@@ -98,13 +98,14 @@ def validate_orders(heads: DataFrame, lines: DataFrame, shops: DataFrame,
     'fk_payment_method'; 'line_null_<column>' for a required line column;
     'fk_product'. Identical header rows count once.
 
-    Plan: headers are hash-partitioned by id once; the duplicate removal and
-    the per-order aggregate then run without another exchange. Parents join
-    by broadcast when their size is proven small. Lines are pre-aggregated per
-    order (map-side partial aggregation), so a hot order id never sends its
-    raw rows to one task.
+    Plan: identical header rows are removed first with a map-side partial
+    aggregation, so a header sent many times collapses before any shuffle;
+    the distinct rows are then aggregated per order id. Parents join by
+    broadcast when their size is proven small. Lines are pre-aggregated per
+    order in the same way, so a hot order id never sends its raw rows to one
+    task.
     """
-    h = heads.select(*HEAD_COLUMNS).repartition("id").dropDuplicates()
+    h = heads.select(*HEAD_COLUMNS).dropDuplicates()
     parents = {"store_id": shops, "customer_id": members, "payment_method_id": pay_methods}
     for column, code in HEAD_FKS:
         h = h.join(_parent_keys(parents[column], column, f"_ok_{code}"), column, "left")

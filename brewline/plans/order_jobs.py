@@ -122,26 +122,24 @@ def append_orders(spark: SparkSession, folder: str) -> DataFrame:
     return heads
 
 
-def baskets_from_lines(lines: DataFrame) -> DataFrame:
-    """One basket per order: an array of (product_id, quantity, subtotal)."""
-    item = F.struct("product_id", "quantity", "subtotal")
-    return lines.groupBy("order_id").agg(F.collect_list(item).alias("items"))
-
-
 def flatten_baskets(baskets: DataFrame) -> DataFrame:
     """One order line per basket item with the column defaults applied."""
     flat = baskets.select("order_id", F.inline("items"))
     return cons.apply_defaults(flat, ORDER_DETAILS)
 
 
-def append_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten baskets built from the stored lines and append them."""
-    d = ShopData(spark, folder)
-    rows = flatten_baskets(baskets_from_lines(d.lines))
-    dates = d.heads.select(F.col("id").alias("order_id"),
-                           F.to_date(round_ts("timestamp")).alias("order_date")).groupBy(
+def append_order_lines(spark: SparkSession, baskets: DataFrame, heads: DataFrame,
+                       target: str) -> DataFrame:
+    """Flatten baskets (order_id, items of product_id, quantity, subtotal)
+    into order lines and append them under their header's order date.
+
+    Returns the appended rows; lines whose header is unknown go to a null
+    date partition.
+    """
+    rows = flatten_baskets(baskets)
+    dates = heads.select(F.col("id").alias("order_id"),
+                         F.to_date(round_ts("timestamp")).alias("order_date")).groupBy(
         "order_id").agg(F.min("order_date").alias("order_date"))
-    target = new_run_dir(spark, "lines-append")
     _write_batch(rows.join(dates, "order_id", "left"), os.path.join(target, "order_lines"), 0)
     return rows
 
