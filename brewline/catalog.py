@@ -164,3 +164,30 @@ class ShopData:
     @property
     def landing(self) -> DataFrame:
         return self.table("landing_files")
+
+
+def create_tables(spark: SparkSession, database: str, location: str,
+                  specs: tuple[TableSpec, ...] = SHOP_TABLES,
+                  partition_column: str | None = None) -> dict[str, bool]:
+    """Create the tables of ``specs`` in ``database`` under ``location``,
+    parents first, leaving existing tables alone. Returns, per table, whether
+    it was created now.
+
+    Tables are Parquet at ``<location>/<table>``; with ``partition_column``
+    each load adds one partition. Lengths, keys and required columns stay in
+    the spec, since Parquet tables do not enforce them.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    created = {}
+    for spec in specs:
+        name = f"`{database}`.`{spec.name}`"
+        exists = spark.catalog.tableExists(spec.name, database)
+        columns = spec.ddl()
+        partitioning = ""
+        if partition_column:
+            columns += f", `{partition_column}` STRING"
+            partitioning = f" PARTITIONED BY (`{partition_column}`)"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{partitioning} "
+                  f"LOCATION '{location.rstrip('/')}/{spec.name}'")
+        created[spec.name] = not exists
+    return created

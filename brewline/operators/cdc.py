@@ -232,12 +232,27 @@ def publish(changes: DataFrame) -> DataFrame:
         F.to_json(env, {"ignoreNullFields": "false"}).alias("value_json"))
 
 
+def since_latest_snapshot(changes: DataFrame, table: str) -> DataFrame:
+    """Records of one table from its latest snapshot on.
+
+    A new snapshot restates every row the table holds, so records before it
+    no longer count: rows deleted while the log position was lost are gone
+    from the rebuilt table. Snapshot records of one snapshot share one log
+    position; without any snapshot every record counts. The latest position
+    is a scalar subquery, computed once.
+    """
+    recs = changes.filter(F.col("table_name") == table)
+    snap = F.struct("file_no", "pos")
+    latest = recs.filter(F.col("op") == "r").select(F.max(snap)).scalar()
+    return recs.filter(latest.isNull() | (snap >= latest))
+
+
 def with_images(changes: DataFrame, table: str) -> DataFrame:
-    """Records of one table with both row images parsed once (_after, _before)
-    and the record's key (_key) taken from the after image, or the before
-    image for deletes."""
+    """Records of one table since its latest snapshot, with both row images
+    parsed once (_after, _before) and the record's key (_key) taken from the
+    after image, or the before image for deletes."""
     key_col = KEY_COLUMNS[table][0]
-    recs = changes.filter(F.col("table_name") == table).select(
+    recs = since_latest_snapshot(changes, table).select(
         "*", image(table, "after").alias("_after"), image(table, "before").alias("_before"))
     return recs.withColumn("_key", F.coalesce(F.col(f"_after.{key_col}"),
                                               F.col(f"_before.{key_col}")))
@@ -262,11 +277,12 @@ def replay_keyless(changes: DataFrame, table: str = "order_details") -> DataFram
     """Rebuild a table without a key from full row images.
 
     Redeliveries (same position and op) count once; snapshot records, which
-    share one position, are told apart by their row image. Each after image
+    share one position, are told apart by their row image. A later snapshot
+    replaces everything rebuilt before it. Each after image
     adds one to its exact row and each before image removes one; rows are
     repeated by their positive net count.
     """
-    recs = (changes.filter(F.col("table_name") == table)
+    recs = (since_latest_snapshot(changes, table)
             .withColumn("_snap_image", F.when(F.col("op") == "r", F.col("after")))
             .dropDuplicates(["file_no", "pos", "row", "op", "_snap_image"]))
     names = [f.split(" ")[0] for f in IMAGE_SCHEMAS[table].split(", ")]

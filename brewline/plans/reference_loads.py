@@ -12,6 +12,7 @@ part of a load.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import uuid
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.catalog import (CUSTOMERS, PAYMENT_METHOD, PRODUCT_CATEGORY, PRODUCTS, STORE,
-                              ShopData, TableSpec)
+                              ShopData, TableSpec, create_tables)
 from brewline.operators.conform import LoadResult, apply_load_rules, conform
 from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.landing import csv_scan_positional, data_lines, infer_types
@@ -133,6 +134,14 @@ def _tagged(results: dict[str, LoadResult], accepted: bool) -> DataFrame:
     return union
 
 
+REFERENCE_SPECS = (PRODUCT_CATEGORY, PAYMENT_METHOD, STORE, PRODUCTS, CUSTOMERS)
+
+
+def load_database(target: str) -> str:
+    """Catalog database of the reference tables stored under ``target``."""
+    return "shop_" + hashlib.sha1(target.encode()).hexdigest()[:10]
+
+
 def publish_load(spark: SparkSession, results: dict[str, LoadResult], target: str,
                  as_of: dt.datetime) -> str:
     """Write the five tables and the rejected lines, then publish them at once.
@@ -150,6 +159,10 @@ def publish_load(spark: SparkSession, results: dict[str, LoadResult], target: st
     _tagged(results, True).filter(F.size("warnings") > 0).select(
         "path", "line_no", "table_name", "warnings").write.mode("overwrite").parquet(
         os.path.join(target, "_warnings", f"load_id={load_id}"))
+    database = load_database(target)
+    for table in LOAD_ORDER:
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` ADD IF NOT EXISTS "
+                  f"PARTITION (load_id='{load_id}')")
     manifest = {"load_id": load_id, "as_of": as_of.isoformat(), "tables": LOAD_ORDER}
     manifest_dir = os.path.join(target, "_loads")
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1) \
@@ -185,6 +198,7 @@ def load_reference_tables_into(spark: SparkSession, folder: str, target: str,
     d = ShopData(spark, folder)
     as_of = load_time(as_of)
     ensure_checkpoint_dir(spark)
+    create_tables(spark, load_database(target), target, REFERENCE_SPECS, "load_id")
     results = load_all(d.landing, d.members, stored=published_tables(spark, target))
     # Each table's verdicts are checkpointed once: the table, reject,
     # warning and count outputs then read them instead of re-running the

@@ -166,3 +166,19 @@ def test_rekey_keeps_one_key_in_one_partition(spark):
     assert all(len(v) == 1 for v in by_key.values())
     assert set(by_key) == {'{"order_id":"o0"}', '{"order_id":"o1"}', '{"order_id":"o2"}'}
     assert all(0 <= p < 6 for v in by_key.values() for p in v)
+
+
+def test_new_snapshot_replaces_earlier_state(spark):
+    f = Feed()
+    f.add("customers", {"id": 1}, "r", None, customer(1), pos=4)
+    f.add("customers", {"id": 2}, "r", None, customer(2), pos=4)
+    f.add("customers", {"id": 1}, "r", None, customer(1, "999"), pos=500)   # new snapshot
+    f.add("customers", {"id": 3}, "c", None, customer(3), pos=501)
+    f.add("order_details", {"order_id": "o1"}, "c", None, line("o1", "A"), pos=10)
+    f.add("order_details", {"order_id": "o2"}, "r", None, line("o2", "B"), pos=600)
+    f.add("order_details", {"order_id": "o3"}, "c", None, line("o3", "C"), pos=601)
+    changes = cdc.shop_changes(f.df(spark))
+    got = sorted((r.id, r.phone_number) for r in cdc.compact(changes, "customers").collect())
+    assert got == [(1, "999"), (3, "111")]
+    lines = sorted(r.order_id for r in cdc.replay_keyless(changes).collect())
+    assert lines == ["o2", "o3"]

@@ -131,3 +131,12 @@ def test_inferred_types(spark):
     assert got["name"] == ("string", 3, 0)
     assert got["phone_number"] == ("double", 2, 1)
     assert got["updated_at"] == ("string", 2, 1)
+
+
+def test_loaded_tables_are_in_the_catalog(spark, sf0001, tmp_path):
+    target = str(tmp_path / "catalogued")
+    counts = {r.table_name: r.accepted for r in loads.load_reference_tables_into(
+        spark, sf0001, target).collect()}
+    database = loads.load_database(target)
+    for table, accepted in counts.items():
+        assert spark.table(f"`{database}`.`{table}`").count() == accepted
