@@ -94,3 +94,36 @@ def test_hourly_stream_equals_one_batch(spark, sf0001, tmp_path):
     single = HourlyOrders(spark, str(tmp_path / "one"))
     single.process(feed, 0)
     assert sorted_rows(streamed) == sorted_rows(single.result())
+
+
+def test_customer_files_stream_equals_batch_load(spark, sf0001, tmp_path):
+    from brewline.plans import reference_loads as loads
+    from brewline.streaming.jobs import load_customer_files
+    d = ShopData(spark, sf0001)
+    lines = (d.landing.filter(F.col("path").startswith("export/customers_"))
+             .orderBy("line_id").collect())
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.path, []).append(r.line)
+    for path, text in by_file.items():
+        (incoming / path.replace("/", "_")).write_text("\n".join(text) + "\n", encoding="utf-8")
+    got = load_customer_files(spark, str(incoming), d.members, str(tmp_path / "load"),
+                              max_files_per_trigger=1)
+    want = loads.rows_of(loads.load_all(d.landing, d.members)["customers"], None)
+    cols = ["id", "name", "phone_number"]
+    assert sorted_rows(got.select(*cols)) == sorted_rows(want.select(*cols))
+
+
+def test_status_counts_equal_batch(spark, sf0001, tmp_path):
+    from brewline.streaming.jobs import order_status_counts
+    feed = ShopData(spark, sf0001).feed
+    incoming = str(tmp_path / "feed")
+    for i in range(3):
+        feed.filter(F.col("partition") % 3 == i).write.parquet(os.path.join(incoming, f"p{i}"))
+    mirror = run_mirror(spark, incoming + "/*", str(tmp_path / "m"), tables=["orders"],
+                        max_files_per_trigger=1)
+    orders = cdc.compact(cdc.shop_changes(feed), "orders")
+    want = orders.groupBy(F.coalesce("status", F.lit("open")).alias("status")).count()
+    assert sorted_rows(order_status_counts(mirror)) == sorted_rows(want)
