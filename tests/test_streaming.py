@@ -127,3 +127,25 @@ def test_status_counts_equal_batch(spark, sf0001, tmp_path):
     orders = cdc.compact(cdc.shop_changes(feed), "orders")
     want = orders.groupBy(F.coalesce("status", F.lit("open")).alias("status")).count()
     assert sorted_rows(order_status_counts(mirror)) == sorted_rows(want)
+
+
+def test_mirror_applies_a_new_snapshot_between_batches(spark, tmp_path):
+    from test_cdc import Feed, customer, line
+    first, second = Feed(), Feed()
+    first.add("customers", {"id": 1}, "r", None, customer(1), pos=4)
+    first.add("customers", {"id": 2}, "r", None, customer(2), pos=4)
+    first.add("order_details", {"order_id": "o1"}, "c", None, line("o1", "A"), pos=10)
+    second.offset = 100
+    second.add("customers", {"id": 1}, "r", None, customer(1, "999"), pos=500)
+    second.add("customers", {"id": 3}, "c", None, customer(3), pos=501)
+    second.add("order_details", {"order_id": "o2"}, "r", None, line("o2", "B"), pos=600)
+    second.add("order_details", {"order_id": "o3"}, "c", None, line("o3", "C"), pos=601)
+    incoming = str(tmp_path / "feed")
+    first.df(spark).write.parquet(os.path.join(incoming, "a"))
+    root = str(tmp_path / "m")
+    run_mirror(spark, incoming + "/*", root, max_files_per_trigger=1)
+    second.df(spark).write.parquet(os.path.join(incoming, "b"))
+    mirror = run_mirror(spark, incoming + "/*", root, max_files_per_trigger=1)
+    got = sorted((r.id, r.phone_number) for r in mirror.current("customers").collect())
+    assert got == [(1, "999"), (3, "111")]
+    assert sorted(r.order_id for r in mirror.current("order_details").collect()) == ["o2", "o3"]
