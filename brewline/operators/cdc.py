@@ -105,7 +105,7 @@ def decode(feed: DataFrame) -> DataFrame:
         F.when(is_change, F.col("_e.op")).alias("op"),
         F.when(is_change, F.col("_s.db")).alias("db"),
         F.when(is_change, F.col("_s.table")).alias("table_name"),
-        F.when(is_change, F.substring_index("_s.file", ".", -1).cast("bigint")).alias("file_no"),
+        F.when(is_change, F.substring_index("_s.file", ".", -1).try_cast("bigint")).alias("file_no"),
         F.when(is_change, F.col("_s.pos")).alias("pos"),
         F.when(is_change, F.col("_s.row")).alias("row"),
         F.when(is_change, F.col("_s.snapshot")).alias("snapshot"),
