@@ -106,15 +106,6 @@ SHOP_TABLES: tuple[TableSpec, ...] = (
     STORE, PAYMENT_METHOD, CUSTOMERS, PRODUCT_CATEGORY, PRODUCTS, ORDERS, ORDER_DETAILS)
 SPECS = {t.name: t for t in SHOP_TABLES}
 
-# Stored tables as delivered, by the name they carry on disk, and the shop
-# table each one holds.
-STORED_AS = {
-    "shops": "store", "pay_methods": "payment_method", "members": "customers",
-    "categories": "product_category", "products": "products",
-    "order_heads": "orders", "order_lines": "order_details",
-}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -160,7 +160,7 @@ def route(changes: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     return changes.withColumn("routed_topic", F.concat_ws(".", F.lit(prefix), "db", "table_name"))
 
 
-def position(df: DataFrame | None = None) -> Column:
+def position() -> Column:
     """Sortable change position: (file_no, pos, row, snapshot-before-change)."""
     return F.struct(F.col("file_no"), F.col("pos"), F.col("row"),
                     (F.col("op") != "r").cast("int").alias("after_snapshot"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.joins import bounded_broadcast, fits_broadcast
-from brewline.functions.timefns import round_to_second
 
 HEAD_COLUMNS = ["id", "timestamp", "store_id", "customer_id", "payment_method_id",
                 "num_product", "status"]
@@ -57,11 +56,6 @@ class OrderVerdict:
         ids = self.accepted_heads.select(F.col("id").alias("order_id"))
         return self.lines.join(ids, "order_id", "left_semi")
 
-    def accepted_lines_with_head(self, *head_columns: str) -> DataFrame:
-        """Accepted line rows with chosen header columns, in one join."""
-        heads = self.accepted_heads.select(F.col("id").alias("order_id"), *head_columns)
-        return self.lines.join(heads, "order_id", "inner")
-
     @property
     def rejected_heads(self) -> DataFrame:
         bad = self.verdicts.filter(F.size("reasons") > 0).select(
@@ -188,8 +182,3 @@ def order_value(accepted_lines: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("subtotal").cast("bigint").alias("order_total"),
     )
 
-
-def with_rounded_time(heads: DataFrame) -> DataFrame:
-    """Round header times to whole seconds and add their date."""
-    return (heads.withColumn("timestamp", round_to_second("timestamp"))
-            .withColumn("order_date", F.to_date("timestamp")))

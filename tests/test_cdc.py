@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from brewline.operators import cdc
 from brewline.plans.change_feed_jobs import rebuild_order_details

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from brewline.catalog import ORDER_DETAILS
 from brewline.functions.timefns import round_to_second
