@@ -232,19 +232,30 @@ def publish(changes: DataFrame) -> DataFrame:
         F.to_json(env, {"ignoreNullFields": "false"}).alias("value_json"))
 
 
+def snapshot_positions(changes: DataFrame) -> DataFrame:
+    """Latest snapshot position per table: (table_name, _snap).
+
+    One row per table, so the result is bounded by the number of tables and
+    is broadcast. Every job over the same changes builds the same plan here,
+    so Spark reuses its shuffle when one query needs it twice.
+    """
+    return (changes.filter(F.col("op") == "r").groupBy("table_name")
+            .agg(F.max(F.struct("file_no", "pos")).alias("_snap")))
+
+
 def since_latest_snapshot(changes: DataFrame, table: str) -> DataFrame:
     """Records of one table from its latest snapshot on.
 
     A new snapshot restates every row the table holds, so records before it
     no longer count: rows deleted while the log position was lost are gone
     from the rebuilt table. Snapshot records of one snapshot share one log
-    position; without any snapshot every record counts. The latest position
-    is a scalar subquery, computed once.
+    position; without any snapshot every record counts.
     """
     recs = changes.filter(F.col("table_name") == table)
-    snap = F.struct("file_no", "pos")
-    latest = recs.filter(F.col("op") == "r").select(F.max(snap)).scalar()
-    return recs.filter(latest.isNull() | (snap >= latest))
+    snaps = F.broadcast(snapshot_positions(changes))
+    return (recs.join(snaps, "table_name", "left")
+            .filter(F.col("_snap").isNull() | (F.struct("file_no", "pos") >= F.col("_snap")))
+            .drop("_snap"))
 
 
 def with_images(changes: DataFrame, table: str) -> DataFrame:
