@@ -70,15 +70,17 @@ def accepted_for_append(heads: DataFrame) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch under ``order_date``/``batch_id`` partitions, replacing
-    only the partitions this batch writes, so a retry replaces its own files.
+    """Write one batch as ``<path>/batch_id=<id>/order_date=<date>/``.
 
+    Each batch owns its folder and overwrites only that folder, so a retried
+    batch replaces its own files and nothing else; readers of ``path`` see
+    both batch_id and order_date as partition columns and prune on dates.
     The rebalance hint lets adaptive execution gather each date into few
     files and split a very large date over several tasks.
     """
-    (df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "order_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_date", "batch_id").parquet(path))
+    (df.hint("rebalance", "order_date")
+     .write.mode("overwrite").partitionBy("order_date")
+     .parquet(os.path.join(path, f"batch_id={batch_id}")))
 
 
 def ingest_orders(v: OrderVerdict, target: str, batch_id: int = 0) -> DataFrame:
@@ -101,9 +103,8 @@ def ingest_orders(v: OrderVerdict, target: str, batch_id: int = 0) -> DataFrame:
                 .unionByName(v.rejected_lines.select(
                     F.col("order_id").alias("id"), "reasons", F.lit("line").alias("kind"),
                     F.to_json(F.struct(*LINE_COLUMNS)).alias("row"))))
-    (rejected.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(os.path.join(target, "rejected_orders")))
+    rejected.write.mode("overwrite").parquet(
+        os.path.join(target, "rejected_orders", f"batch_id={batch_id}"))
     return heads
 
 

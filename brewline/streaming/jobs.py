@@ -324,9 +324,9 @@ class TillOrderStream:
             heads = batch.filter(F.col("_kind") == "head").select(*HEAD_COLUMNS)
             lines = batch.filter(F.col("_kind") == "line").select(*LINE_COLUMNS)
             for kind, df, key in (("heads", heads, "id"), ("lines", lines, "order_id")):
-                (df.withColumn("bucket", self._bucket(key)).withColumn("batch", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("bucket", "batch").parquet(os.path.join(self.root, "raw", kind)))
+                (df.withColumn("bucket", self._bucket(key))
+                 .write.mode("overwrite").partitionBy("bucket")
+                 .parquet(os.path.join(self.root, "raw", kind, f"batch={batch_id}")))
             touched = (heads.select(F.col("id").alias("order_id"))
                        .unionByName(lines.select("order_id")).distinct())
             buckets = sorted(r.b for r in touched.select(self._bucket("order_id").alias("b"))
