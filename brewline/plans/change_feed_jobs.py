@@ -210,3 +210,26 @@ def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comps.join(sizes, "component").filter(F.col("group_size") >= 2)
             .select("id", F.col("component").alias("group_id"), "group_size"))
+
+
+def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose first line reached the broker before their header.
+
+    Per order id: when its first line record and its create record reached
+    the broker, and the delay between them in milliseconds. Lines and headers
+    are each reduced to one row per order before they meet.
+    """
+    changes = _changes(spark, folder)
+    line_key = F.coalesce(cdc.image("order_details", "after")["order_id"],
+                          cdc.image("order_details", "before")["order_id"])
+    first_lines = (changes.filter(F.col("table_name") == "order_details")
+                   .groupBy(line_key.alias("order_id"))
+                   .agg(F.min("timestamp").alias("first_line_at")))
+    headers = (changes.filter((F.col("table_name") == "orders") & (F.col("op") == "c"))
+               .groupBy(cdc.image("orders", "after")["id"].alias("order_id"))
+               .agg(F.min("timestamp").alias("header_at")))
+    return (first_lines.join(headers, "order_id")
+            .filter(F.col("first_line_at") < F.col("header_at"))
+            .select("order_id", "first_line_at", "header_at",
+                    (ltz_epoch_millis("header_at") - ltz_epoch_millis("first_line_at"))
+                    .alias("delay_ms")))

@@ -115,3 +115,22 @@ def test_reconcile_sides(spark, sf001):
     feed_ids = {json.loads(r.after or r.before)["id"] for r in kept_records(spark, sf001, "orders")}
     assert {i for i, r in rows.items() if r.in_feed} == feed_ids
     assert all(r.in_feed or r.in_tills for r in rows.values())
+
+
+def test_late_lines_match_brute_force(spark, sf001):
+    rows = (cdc.shop_changes(ShopData(spark, sf001).feed)
+            .filter("table_name in ('order_details', 'orders')")
+            .select("table_name", "op", "timestamp", "before", "after").collect())
+    first_line, header = {}, {}
+    for r in rows:
+        img = json.loads(r.after or r.before)
+        if r.table_name == "order_details":
+            k = img["order_id"]
+            first_line[k] = min(first_line.get(k, r.timestamp), r.timestamp)
+        elif r.op == "c":
+            k = img["id"]
+            header[k] = min(header.get(k, r.timestamp), r.timestamp)
+    want = {k for k in first_line if k in header and first_line[k] < header[k]}
+    got = {r.order_id: r.delay_ms for r in jobs.late_line_report(spark, sf001).collect()}
+    assert set(got) == want
+    assert all(d > 0 for d in got.values())
