@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.parallel import spread
+from brewline.functions.rows import repeat_rows
 from brewline.functions.timefns import ntz_from_epoch_millis
 
 SHOP_DB = "shopdb"
@@ -304,9 +305,7 @@ def replay_keyless(changes: DataFrame, table: str = "order_details") -> DataFram
         F.from_json("_i._text", IMAGE_SCHEMAS[table]).alias("_img"), F.col("_i._n").alias("_n"))
     typed = signed.select(*typed_image_columns(table, "_img"), "_n")
     counts = typed.groupBy(*names).agg(F.sum("_n").alias("_count"))
-    return (counts.filter(F.col("_count") > 0)
-            .select(*names, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
-            .drop("_copy"))
+    return repeat_rows(counts, "_count")
 
 
 def deleted_keys(changes: DataFrame, table: str) -> DataFrame:

@@ -181,3 +181,10 @@ def test_new_snapshot_replaces_earlier_state(spark):
     assert got == [(1, "999"), (3, "111")]
     lines = sorted(r.order_id for r in cdc.replay_keyless(changes).collect())
     assert lines == ["o2", "o3"]
+
+
+def test_repeat_rows_handles_large_counts(spark):
+    from brewline.functions.rows import repeat_rows
+    df = spark.createDataFrame([("a", 25_003), ("b", 1), ("c", 0), ("d", -2)], "k string, n bigint")
+    got = {r.k: r["count"] for r in repeat_rows(df, "n", chunk=1000).groupBy("k").count().collect()}
+    assert got == {"a": 25_003, "b": 1}
