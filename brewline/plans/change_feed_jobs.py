@@ -7,6 +7,8 @@ checks from them. Streaming counterparts live in :mod:`brewline.streaming`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from brewline.operators import cdc
 from brewline.operators.graph import connected_components
 from brewline.operators.history import periods
 from brewline.plans.order_reports import verdict_for
+from brewline.session import new_run_dir
+from brewline.sources.tables import write_table
 
 FEED_START = "2026-02-01 00:00:00"
 TRANSPORT = ["topic", "partition", "offset"]
@@ -27,8 +31,11 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record classified, with its envelope fields and key value."""
+    """Every record classified, with its envelope fields and key value.
+    Malformed records are written unchanged to a reject table."""
     decoded = cdc.decode(ShopData(spark, folder).feed)
+    run = new_run_dir(spark, "decode")
+    write_table(cdc.rejects(decoded), os.path.join(run, "rejects"))
     return decoded.select(*TRANSPORT, "status", "op", "db", "table_name", "file_no", "pos",
                           "row", "snapshot", F.col("source_ts_ms").alias("ts_ms"), "key_value")
 
@@ -40,7 +47,12 @@ def cdc_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_route(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.route(_changes(spark, folder)).select(*TRANSPORT, "routed_topic")
+    """Routed topic of every change; each topic's records go to their own folder."""
+    routed = cdc.route(_changes(spark, folder)).select(
+        *TRANSPORT, "routed_topic", "key_text", "value_text")
+    written = write_table(routed, os.path.join(new_run_dir(spark, "route"), "topics"),
+                          partition_by=["routed_topic"])
+    return written.select(*TRANSPORT, "routed_topic")
 
 
 def cdc_rekey(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +60,20 @@ def cdc_rekey(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_publish(spark: SparkSession, folder: str) -> DataFrame:
-    published = cdc.publish(_changes(spark, folder))
-    return published.select(*TRANSPORT, F.col("key_json_out").alias("key_json"), "value_json")
+    """Bare JSON envelopes of all changes, appended to one folder per topic."""
+    published = cdc.publish(_changes(spark, folder)).select(
+        *TRANSPORT, F.col("key_json_out").alias("key_json"), "value_json")
+    path = os.path.join(new_run_dir(spark, "publish"), "topics")
+    written = write_table(published.withColumn("out_topic", F.col("topic")), path,
+                          partition_by=["out_topic"], mode="append")
+    return written.select(*TRANSPORT, "key_json", "value_json")
 
 
 def cdc_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.rejects(cdc.decode(ShopData(spark, folder).feed))
+    """Undecodable records, unchanged, appended to their own table."""
+    rejects = cdc.rejects(cdc.decode(ShopData(spark, folder).feed))
+    return write_table(rejects, os.path.join(new_run_dir(spark, "rejects"), "rejects"),
+                       mode="append")
 
 
 def cdc_broker_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +95,9 @@ def cdc_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_rebuild_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.compact(_changes(spark, folder), "orders")
+    """The current orders table rebuilt from the feed, written as a table."""
+    orders = cdc.compact(_changes(spark, folder), "orders")
+    return write_table(orders, os.path.join(new_run_dir(spark, "orders"), "orders"))
 
 
 def cdc_replay_keyless(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +116,9 @@ def rebuild_order_details(changes: DataFrame) -> DataFrame:
 
 
 def cdc_rebuild_order_details(spark: SparkSession, folder: str) -> DataFrame:
-    return rebuild_order_details(_changes(spark, folder))
+    """Current order lines rebuilt from the feed, written as a table."""
+    lines = rebuild_order_details(_changes(spark, folder))
+    return write_table(lines, os.path.join(new_run_dir(spark, "order-lines"), "order_details"))
 
 
 def _dedupe_positions(changes: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from brewline.operators import sampling as smp
 from brewline.operators.constraints import append_by_name
 from brewline.session import new_run_dir
 from brewline.sources.export import write_csv_export
+from brewline.sources.tables import write_table
 
 SEED = 42
 START = "2025-08-01 00:00:00"
@@ -188,10 +189,15 @@ def synthesize_customers(spark: SparkSession, folder: str, seed: int = SEED,
 
 def synthesize_orders(spark: SparkSession, folder: str, seed: int = SEED,
                       n: int | None = None) -> DataFrame:
+    """Order headers of ``n`` synthetic orders (as many as the stored
+    headers by default); their priced lines are written beside them."""
     d = ShopData(spark, folder)
     n = n or d.heads.count()
-    heads, _ = make_orders(spark, d.products, n, seed)
-    return heads
+    heads, lines = make_orders(spark, d.products, n, seed)
+    run = new_run_dir(spark, "orders")
+    written = write_table(heads, os.path.join(run, "orders"))
+    lines.write.parquet(os.path.join(run, "order_lines"))
+    return written
 
 
 def generate_retail_dataset(spark: SparkSession, folder: str, seed: int = SEED,

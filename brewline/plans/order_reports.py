@@ -10,6 +10,8 @@ validation; product-level figures join accepted lines to their header once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from brewline.catalog import ShopData
 from brewline.functions.joins import bounded_broadcast
 from brewline.functions.timefns import round_to_second
 from brewline.operators import orders as ops
+from brewline.session import new_run_dir
+from brewline.sources.tables import write_table
 
 
 def verdict_for(spark: SparkSession, folder: str) -> ops.OrderVerdict:
@@ -43,8 +47,14 @@ def order_value_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected orders with every reason; accepted ones are on the verdict."""
-    return verdict_for(spark, folder).rejected
+    """Rejected orders with every reason. Rejected header and line rows are
+    written with their reasons; accepted headers and lines stay available on
+    the verdict (``accepted_heads``, ``accepted_lines``)."""
+    v = verdict_for(spark, folder)
+    run = new_run_dir(spark, "quarantine")
+    v.rejected_heads.write.parquet(os.path.join(run, "rejected_heads"))
+    v.rejected_lines.write.parquet(os.path.join(run, "rejected_lines"))
+    return write_table(v.rejected, os.path.join(run, "rejected_orders"))
 
 
 def scan_products(spark: SparkSession, folder: str) -> DataFrame:

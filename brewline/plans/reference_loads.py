@@ -25,6 +25,7 @@ from brewline.catalog import (CUSTOMERS, PAYMENT_METHOD, PRODUCT_CATEGORY, PRODU
 from brewline.operators.conform import LoadResult, apply_load_rules, conform
 from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.landing import csv_scan_positional, data_lines, infer_types
+from brewline.sources.tables import write_table
 
 STORE_FILE = "export/store.csv"
 CUSTOMER_FILES = "export/customers_"
@@ -230,8 +231,22 @@ def load_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table_load(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load one reference table on its own: write the table, its rejected
+    lines and its warnings under a fresh folder; return the table written.
+
+    Products are checked against the categories accepted from the same
+    landing files, customers against the stored customers.
+    """
     results = _results(spark, folder)
-    return rows_of(results[table], load_time())
+    run = new_run_dir(spark, f"load-{table}")
+    result = LoadResult(results[table].table, results[table].lines.checkpoint(),
+                        results[table].columns)
+    written = write_table(rows_of(result, load_time()), os.path.join(run, table))
+    (result.rejected.select("path", "line_no", "reasons")
+     .write.parquet(os.path.join(run, "_rejects")))
+    (result.accepted.filter(F.size("warnings") > 0).select("path", "line_no", "warnings")
+     .write.parquet(os.path.join(run, "_warnings")))
+    return written
 
 
 def load_stores(spark: SparkSession, folder: str) -> DataFrame:
