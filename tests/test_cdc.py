@@ -43,6 +43,7 @@ class Feed:
         return spark.createDataFrame(self.rows, FEED_SCHEMA)
 
 
+# Customer and line images made up for the tests.
 def customer(i, phone="111", name="Ann"):
     return {"id": i, "name": name, "phone_number": phone, "updated_at": 1767225600000}
 

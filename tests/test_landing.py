@@ -12,6 +12,8 @@ from brewline.sources.landing import csv_scan_positional, infer_types
 BOM = "\ufeff"
 
 
+# Every file line below is made up for the tests: names and phone numbers
+# are invented, and malformed lines are malformed on purpose.
 def landing(spark, files: dict[str, list[str]]):
     rows, line_id = [], 0
     for path, lines in files.items():
