@@ -56,3 +56,12 @@ def round_to_second(ts: Column | str) -> Column:
 def ltz_epoch_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of an instant (TIMESTAMP with zone), e.g. broker time."""
     return F.unix_millis(_col(ts).cast("timestamp"))
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a zone-free timestamp literal, whole seconds.
+
+    The value goes through its text form, so neither the Python process's
+    nor the session's time zone shifts it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

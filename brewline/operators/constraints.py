@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.catalog import TableSpec
+from brewline.functions.timefns import ntz_literal
 
 
 def missing_required(df: DataFrame, required: list[str]) -> DataFrame:
@@ -42,7 +43,7 @@ def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def stamp_load_time(df: DataFrame, as_of: dt.datetime, column: str = "updated_at") -> DataFrame:
     """Set the load-time column of every row to ``as_of`` cut to whole seconds."""
-    stamp = F.lit(as_of.replace(microsecond=0)).cast("timestamp_ntz")
+    stamp = ntz_literal(as_of)
     return df.withColumn(column, stamp)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from brewline.catalog import (CUSTOMERS, PAYMENT_METHOD, PRODUCT_CATEGORY, PRODUCTS, STORE,
                               ShopData, TableSpec, create_tables)
+from brewline.functions.timefns import ntz_literal
 from brewline.operators.conform import LoadResult, apply_load_rules, conform
 from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.landing import csv_scan_positional, data_lines, infer_types
@@ -80,7 +81,7 @@ def rows_of(result: LoadResult, as_of: dt.datetime) -> DataFrame:
     """Accepted rows in table layout, stamped with the load time."""
     spec = _spec(result.table)
     cols = [F.col(c) for c in result.columns]
-    stamp = F.lit(load_time(as_of)).cast("timestamp_ntz")
+    stamp = ntz_literal(load_time(as_of))
     return result.accepted.select(*cols, stamp.alias("updated_at")) \
         .select(*spec.column_names)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.catalog import CUSTOMERS, ShopData
-from brewline.functions.timefns import ntz_from_epoch_millis
+from brewline.functions.timefns import ntz_from_epoch_millis, ntz_literal
 from brewline.operators import cdc
 from brewline.operators.conform import apply_load_rules, conform
 from brewline.operators.orders import HEAD_COLUMNS, LINE_COLUMNS, validate_orders
@@ -242,7 +242,7 @@ class CustomerFileLoader:
         result.lines.persist()
         try:
             (result.accepted.select("id", "name", "phone_number",
-                                    F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
+                                    ntz_literal(as_of).alias("updated_at"))
              .write.mode("overwrite").parquet(os.path.join(self.root, "customers", f"batch={batch_id}")))
             (result.lines.filter(~F.col("accepted") | (F.size("warnings") > 0))
              .select("path", "line_no", "reasons", "warnings")
