@@ -172,7 +172,7 @@ def create_tables(spark: SparkSession, database: str, location: str,
     created = {}
     for spec in specs:
         name = f"`{database}`.`{spec.name}`"
-        exists = spark.catalog.tableExists(spec.name, database)
+        exists = spark.catalog.tableExists(f"`{database}`.`{spec.name}`")
         columns = spec.ddl()
         partitioning = ""
         if partition_column:
