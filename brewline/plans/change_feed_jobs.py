@@ -32,10 +32,13 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every record classified, with its envelope fields and key value.
-    Malformed records are written unchanged to a reject table."""
-    decoded = cdc.decode(ShopData(spark, folder).feed)
+
+    The feed is decoded once into a table of this run; malformed records are
+    copied from it, unchanged, to a reject table.
+    """
     run = new_run_dir(spark, "decode")
-    write_table(cdc.rejects(decoded), os.path.join(run, "rejects"))
+    decoded = write_table(cdc.decode(ShopData(spark, folder).feed), os.path.join(run, "decoded"))
+    cdc.rejects(decoded).write.parquet(os.path.join(run, "rejects"))
     return decoded.select(*TRANSPORT, "status", "op", "db", "table_name", "file_no", "pos",
                           "row", "snapshot", F.col("source_ts_ms").alias("ts_ms"), "key_value")
 

@@ -19,7 +19,7 @@ from brewline.catalog import ShopData
 from brewline.functions.joins import bounded_broadcast
 from brewline.functions.timefns import round_to_second
 from brewline.operators import orders as ops
-from brewline.session import new_run_dir
+from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.tables import write_table
 
 
@@ -52,6 +52,8 @@ def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     the verdict (``accepted_heads``, ``accepted_lines``)."""
     v = verdict_for(spark, folder)
     run = new_run_dir(spark, "quarantine")
+    ensure_checkpoint_dir(spark)
+    v = ops.OrderVerdict(verdicts=v.verdicts.checkpoint(), lines=v.lines, _heads=v._heads)
     v.rejected_heads.write.parquet(os.path.join(run, "rejected_heads"))
     v.rejected_lines.write.parquet(os.path.join(run, "rejected_lines"))
     return write_table(v.rejected, os.path.join(run, "rejected_orders"))
