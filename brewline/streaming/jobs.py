@@ -387,3 +387,39 @@ def stream_ingest_till_orders(spark: SparkSession, folder: str) -> DataFrame:
     return run_till_order_stream(spark, folder, f"{base}/order_heads.parquet",
                                  f"{base}/order_lines.parquet",
                                  new_run_dir(spark, "till-stream"))
+
+
+# -- catalogue snapshot, then its changes ---------------------------------------
+def catalogue_snapshot_then_changes(spark: SparkSession, products: DataFrame, feed_path: str,
+                                    out: str, checkpoint: str,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Emit the catalogue as snapshot records, then stream its later changes.
+
+    When ``checkpoint`` holds no stored position (first start, or the
+    position was lost), the current products are written first as op 'r'
+    records at position (0, 0), so a reader can start from nothing; then the
+    feed's product changes (op other than 'r') follow at their own positions.
+    A restart with its checkpoint resumes the changes without a new snapshot.
+    Returns everything emitted so far: id, op, unit_price, file_no, pos.
+    """
+    if not list_children(spark, os.path.join(checkpoint, "offsets")):
+        stamp = new_run_dir(spark, "snapshot").rstrip("/").rsplit("/", 1)[-1]
+        (products.select("id", F.lit("r").alias("op"), "unit_price",
+                         F.lit(0).cast("bigint").alias("file_no"),
+                         F.lit(0).cast("bigint").alias("pos"))
+         .write.mode("overwrite").parquet(os.path.join(out, f"part=snapshot-{stamp}")))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        changes = cdc.shop_changes(batch).filter(
+            (F.col("table_name") == "products") & (F.col("op") != "r"))
+        after, before = cdc.image("products", "after"), cdc.image("products", "before")
+        (changes.select(F.coalesce(after["id"], before["id"]).alias("id"), "op",
+                        F.when(F.col("op") == "d", before["unit_price"])
+                        .otherwise(after["unit_price"]).alias("unit_price"), "file_no", "pos")
+         .write.mode("overwrite").parquet(os.path.join(out, f"part=batch-{batch_id:012d}")))
+
+    query = (feed_stream(spark, feed_path, max_files_per_trigger).writeStream
+             .foreachBatch(emit).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(out).drop("part")

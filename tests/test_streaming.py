@@ -149,3 +149,20 @@ def test_mirror_applies_a_new_snapshot_between_batches(spark, tmp_path):
     got = sorted((r.id, r.phone_number) for r in mirror.current("customers").collect())
     assert got == [(1, "999"), (3, "111")]
     assert sorted(r.order_id for r in mirror.current("order_details").collect()) == ["o2", "o3"]
+
+
+def test_snapshot_then_changes_takes_a_new_snapshot_only_when_position_is_lost(spark, sf0001,
+                                                                               tmp_path):
+    from brewline.plans.change_feed_jobs import cdc_snapshot_then_stream
+    from brewline.streaming.jobs import catalogue_snapshot_then_changes
+    d = ShopData(spark, sf0001)
+    feed = str(tmp_path / "feed")
+    d.feed.write.parquet(os.path.join(feed, "a"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = catalogue_snapshot_then_changes(spark, d.products, feed + "/*", out, ckpt)
+    assert sorted_rows(first) == sorted_rows(cdc_snapshot_then_stream(spark, sf0001))
+    again = catalogue_snapshot_then_changes(spark, d.products, feed + "/*", out, ckpt)
+    assert again.filter("op = 'r'").count() == d.products.count()
+    lost = catalogue_snapshot_then_changes(spark, d.products, feed + "/*", out,
+                                           str(tmp_path / "new_ckpt"))
+    assert lost.filter("op = 'r'").count() == 2 * d.products.count()
