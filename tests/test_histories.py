@@ -134,3 +134,24 @@ def test_late_lines_match_brute_force(spark, sf001):
     got = {r.order_id: r.delay_ms for r in jobs.late_line_report(spark, sf001).collect()}
     assert set(got) == want
     assert all(d > 0 for d in got.values())
+
+
+def test_price_at_order_time_matches_brute_force(spark, sf001):
+    periods = collections.defaultdict(list)
+    for r in jobs.product_price_history(spark, sf001).collect():
+        periods[r.id].append((r.valid_from, r.valid_to, r.unit_price))
+    catalogue = {r.id: r.unit_price for r in ShopData(spark, sf001).products.collect()}
+    v = verdict_for(spark, sf001)
+    heads = {r.id: r.timestamp for r in v.accepted_heads.select("id", "timestamp").collect()}
+    want = []
+    for r in v.accepted_lines.collect():
+        t = heads[r.order_id]
+        ps = periods.get(r.product_id, [])
+        price = next((p for a, b, p in ps if a <= t and (b is None or t < b)), None)
+        if price is None and (not ps or t < min(a for a, _, _ in ps)):
+            price = catalogue.get(r.product_id)
+        expected = None if price is None or r.quantity is None else price * r.quantity
+        matches = None if expected is None or r.subtotal is None else r.subtotal == expected
+        want.append((r.order_id, r.product_id, r.quantity, t, price, expected, r.subtotal, matches))
+    got = [tuple(r) for r in jobs.price_at_order_time(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
