@@ -25,7 +25,7 @@ from brewline.session import new_run_dir
 from brewline.sources.landing import split_fields
 from brewline.streaming.feed_mirror import (FeedMirror, committed_batches, feed_stream,
                                             list_children, parquet_stream, run_mirror,
-                                            _commit)
+                                            commit_batch)
 
 HOUR_MS = 3_600_000
 READY_TOPIC = "order_ready_for_checking"
@@ -132,7 +132,7 @@ class HourlyOrders:
                    .select("store_id", "window_start").distinct())
         updates = self.windows(merged).join(touched, ["store_id", "window_start"])
         updates.write.mode("overwrite").parquet(os.path.join(self.root, "updates", f"batch={batch_id}"))
-        _commit(self.spark, self.root, batch_id)
+        commit_batch(self.spark, self.root, batch_id)
 
     def result(self) -> DataFrame:
         done = committed_batches(self.spark, self.root)
@@ -249,7 +249,7 @@ class CustomerFileLoader:
              .write.mode("overwrite").parquet(os.path.join(self.root, "reports", f"batch={batch_id}")))
         finally:
             result.lines.unpersist()
-        _commit(self.spark, self.root, batch_id)
+        commit_batch(self.spark, self.root, batch_id)
 
     def result(self) -> DataFrame:
         paths = self._accepted_before(1 << 62)
@@ -342,7 +342,7 @@ class TillOrderStream:
             merged = previous.join(touched, "order_id", "left_anti").unionByName(
                 verdict.select(*[c.split(" ")[0] for c in self.VERDICT.split(", ")]))
             merged.write.mode("overwrite").parquet(os.path.join(self.root, "verdicts", f"v={batch_id}"))
-            _commit(self.spark, self.root, batch_id)
+            commit_batch(self.spark, self.root, batch_id)
         finally:
             batch.unpersist()
 
