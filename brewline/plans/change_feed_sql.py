@@ -177,3 +177,7 @@ FROM decoded d
 JOIN env e USING (topic, "partition", "offset")
 JOIN key_values k USING (topic, "partition", "offset")
 """
+
+CDC_ROUTE = DECODED_FEED + """
+SELECT topic, "partition", "offset", 'cdc.' || db || '.' || table_name AS routed_topic FROM kept
+"""

@@ -12,6 +12,7 @@ from oracle import assert_same
 
 CASES = [
     ("cdc_filter", sql.CDC_FILTER),
+    ("cdc_route", sql.CDC_ROUTE),
     ("cdc_rejects", sql.CDC_REJECTS),
     ("cdc_broker_lag", sql.CDC_BROKER_LAG),
     ("cdc_compact", sql.CDC_COMPACT),
