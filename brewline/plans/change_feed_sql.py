@@ -181,3 +181,7 @@ JOIN key_values k USING (topic, "partition", "offset")
 CDC_ROUTE = DECODED_FEED + """
 SELECT topic, "partition", "offset", 'cdc.' || db || '.' || table_name AS routed_topic FROM kept
 """
+
+STREAM_ORDER_STATUS_COUNTS = (
+    "SELECT coalesce(status, 'open') AS status, count(*) AS orders FROM ("
+    + CDC_REBUILD_ORDERS + ") current_orders GROUP BY 1")

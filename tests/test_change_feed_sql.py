@@ -38,3 +38,8 @@ def test_feed_job_on_odd_rows(spark, name, query):
 def test_decode_matches_sql(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.cdc_decode(spark, path), sql.CDC_DECODE, path)
+
+
+def test_streamed_status_counts_match_sql(spark, sf001):
+    from brewline.streaming.jobs import stream_order_status_counts
+    assert_same(stream_order_status_counts(spark, sf001), sql.STREAM_ORDER_STATUS_COUNTS, sf001)
