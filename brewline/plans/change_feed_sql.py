@@ -185,3 +185,16 @@ SELECT topic, "partition", "offset", 'cdc.' || db || '.' || table_name AS routed
 STREAM_ORDER_STATUS_COUNTS = (
     "SELECT coalesce(status, 'open') AS status, count(*) AS orders FROM ("
     + CDC_REBUILD_ORDERS + ") current_orders GROUP BY 1")
+
+CDC_MIRROR_DATABASE = DECODED_FEED + _LINE_IMAGES + """
+, keyed AS (
+  SELECT table_name,
+    coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS k,
+    arg_max(op, [file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END]) AS op
+  FROM kept WHERE table_name <> 'order_details' GROUP BY 1, 2
+), deleted AS (SELECT k FROM keyed WHERE table_name = 'orders' AND op = 'd')
+SELECT table_name, count(*) AS rows FROM keyed WHERE op <> 'd' GROUP BY 1
+UNION ALL
+SELECT 'order_details' AS table_name, count(*) AS rows
+FROM lines WHERE order_id NOT IN (SELECT k FROM deleted)
+"""

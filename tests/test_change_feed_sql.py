@@ -43,3 +43,8 @@ def test_decode_matches_sql(spark, folder):
 def test_streamed_status_counts_match_sql(spark, sf001):
     from brewline.streaming.jobs import stream_order_status_counts
     assert_same(stream_order_status_counts(spark, sf001), sql.STREAM_ORDER_STATUS_COUNTS, sf001)
+
+
+def test_mirror_row_counts_match_sql(spark, sf001):
+    from brewline.streaming.jobs import cdc_mirror_database
+    assert_same(cdc_mirror_database(spark, sf001), sql.CDC_MIRROR_DATABASE, sf001)
