@@ -124,3 +124,18 @@ def test_orphans_count_child_rows(spark):
     assert got == [("fk", "5", 2)]
     assert cons.missing_required(
         spark.createDataFrame([(1, None)], "a int, b int"), ["a", "b"]).first().missing == ["b"]
+
+
+def test_accepted_plus_rejected_cover_every_order(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from brewline.catalog import ShopData
+    from brewline.plans.order_reports import verdict_for
+    d = ShopData(spark, sf001)
+    v = verdict_for(spark, sf001)
+    accepted = v.accepted_heads.count()
+    rejected_with_header = v.rejected.filter(F.col("n_heads") > 0).count()
+    assert accepted + rejected_with_header == d.heads.select("id").distinct().count()
+    ids = d.heads.select("id").union(d.lines.select(F.col("order_id").alias("id"))).distinct()
+    assert accepted + v.rejected.count() == ids.count()
+    assert v.accepted_lines.count() + v.rejected_lines.count() == d.lines.count()
