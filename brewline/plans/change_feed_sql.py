@@ -4,6 +4,8 @@ DECODED_FEED is the shared prefix: every record with its status, envelope
 fields, position and raw row images, written with DuckDB's JSON functions.
 """
 
+from brewline.plans.order_reports_sql import ACCEPTED_ORDERS
+
 DECODED_FEED = """
 WITH raw AS (
   SELECT topic, "partition", "offset", "timestamp",
@@ -198,3 +200,24 @@ UNION ALL
 SELECT 'order_details' AS table_name, count(*) AS rows
 FROM lines WHERE order_id NOT IN (SELECT k FROM deleted)
 """
+
+
+# The accepted-orders prefix continues this WITH list.
+FEED_ORDER_RECONCILE = DECODED_FEED + _LINE_IMAGES + ACCEPTED_ORDERS.replace("WITH", ",", 1) + """
+, orecs AS (
+  SELECT coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS k,
+    op, [file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END] AS position
+  FROM kept WHERE table_name = 'orders'
+), feed_ids AS (SELECT DISTINCT k AS id FROM orecs),
+deleted AS (SELECT k AS id FROM orecs GROUP BY k HAVING arg_max(op, position) = 'd'),
+feed_lines AS (SELECT order_id AS id, count(*) AS n FROM lines GROUP BY order_id),
+tills AS (SELECT id, n_lines FROM acc WHERE "timestamp" >= TIMESTAMP '2026-02-01 00:00:00'),
+ids AS (SELECT id FROM feed_ids UNION SELECT id FROM tills)
+SELECT ids.id,
+  ids.id IN (SELECT id FROM feed_ids) AS in_feed,
+  ids.id IN (SELECT id FROM tills) AS in_tills,
+  ids.id IN (SELECT id FROM deleted) AS deleted,
+  coalesce(fl.n, 0) AS feed_lines,
+  coalesce(t.n_lines, 0) AS till_lines
+FROM ids LEFT JOIN feed_lines fl ON fl.id = ids.id LEFT JOIN tills t ON t.id = ids.id
+"""

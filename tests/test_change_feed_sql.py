@@ -48,3 +48,9 @@ def test_streamed_status_counts_match_sql(spark, sf001):
 def test_mirror_row_counts_match_sql(spark, sf001):
     from brewline.streaming.jobs import cdc_mirror_database
     assert_same(cdc_mirror_database(spark, sf001), sql.CDC_MIRROR_DATABASE, sf001)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reconcile_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.feed_order_reconcile(spark, path), sql.FEED_ORDER_RECONCILE, path)
