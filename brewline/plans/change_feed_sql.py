@@ -221,3 +221,27 @@ SELECT ids.id,
   coalesce(t.n_lines, 0) AS till_lines
 FROM ids LEFT JOIN feed_lines fl ON fl.id = ids.id LEFT JOIN tills t ON t.id = ids.id
 """
+
+PRODUCT_PRICE_HISTORY = DECODED_FEED + """
+, recs AS (
+  SELECT DISTINCT ON (file_no, pos, "row", op, CASE WHEN op = 'r' THEN after END)
+    coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS id,
+    op, file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END AS after_snapshot,
+    make_timestamp(source_ts_ms * 1000) AS t,
+    CASE WHEN op <> 'd' THEN CAST(json_extract(after, '$.unit_price') AS INTEGER) END AS v
+  FROM kept WHERE table_name = 'products'
+), ordered AS (
+  SELECT *, lag(v) OVER w AS prev_v, lag(op) OVER w AS prev_op
+  FROM recs WINDOW w AS (PARTITION BY id ORDER BY file_no, pos, "row", after_snapshot)
+), events AS (
+  SELECT *,
+    op <> 'd' AND (prev_op IS NULL OR prev_op = 'd' OR v IS DISTINCT FROM prev_v) AS opens
+  FROM ordered
+  WHERE (op <> 'd' AND (prev_op IS NULL OR prev_op = 'd' OR v IS DISTINCT FROM prev_v))
+     OR (op = 'd' AND prev_op IS NOT NULL AND prev_op <> 'd')
+), spans AS (
+  SELECT *, lead(t) OVER (PARTITION BY id ORDER BY file_no, pos, "row", after_snapshot) AS valid_to
+  FROM events
+)
+SELECT id, v AS unit_price, t AS valid_from, valid_to FROM spans WHERE opens
+"""

@@ -54,3 +54,9 @@ def test_mirror_row_counts_match_sql(spark, sf001):
 def test_reconcile_matches_sql(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.feed_order_reconcile(spark, path), sql.FEED_ORDER_RECONCILE, path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_history_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.product_price_history(spark, path), sql.PRODUCT_PRICE_HISTORY, path)
