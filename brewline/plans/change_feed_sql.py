@@ -245,3 +245,31 @@ PRODUCT_PRICE_HISTORY = DECODED_FEED + """
 )
 SELECT id, v AS unit_price, t AS valid_from, valid_to FROM spans WHERE opens
 """
+
+CUSTOMER_PHONE_HISTORY = DECODED_FEED + """
+, recs AS (
+  SELECT DISTINCT ON (file_no, pos, "row", op, CASE WHEN op = 'r' THEN after END)
+    coalesce(CAST(json_extract(after, '$.id') AS BIGINT),
+             CAST(json_extract(before, '$.id') AS BIGINT)) AS id,
+    op, file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END AS after_snapshot,
+    make_timestamp(source_ts_ms * 1000) AS t,
+    CASE WHEN op <> 'd' THEN json_extract_string(after, '$.name') END AS name,
+    CASE WHEN op <> 'd' THEN json_extract_string(after, '$.phone_number') END AS phone_number
+  FROM kept WHERE table_name = 'customers'
+), ordered AS (
+  SELECT *, lag(name) OVER w AS prev_name, lag(phone_number) OVER w AS prev_phone,
+    lag(op) OVER w AS prev_op
+  FROM recs WINDOW w AS (PARTITION BY id ORDER BY file_no, pos, "row", after_snapshot)
+), events AS (
+  SELECT *,
+    op <> 'd' AND (prev_op IS NULL OR prev_op = 'd' OR name IS DISTINCT FROM prev_name
+                   OR phone_number IS DISTINCT FROM prev_phone) AS opens,
+    op = 'd' AND prev_op IS NOT NULL AND prev_op <> 'd' AS closes
+  FROM ordered
+), spans AS (
+  SELECT *, lead(t) OVER (PARTITION BY id ORDER BY file_no, pos, "row", after_snapshot) AS valid_to
+  FROM events WHERE opens OR closes
+)
+SELECT id, name, phone_number, t AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM spans WHERE opens
+"""

@@ -60,3 +60,9 @@ def test_reconcile_matches_sql(spark, folder):
 def test_price_history_matches_sql(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.product_price_history(spark, path), sql.PRODUCT_PRICE_HISTORY, path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_phone_history_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.customer_phone_history(spark, path), sql.CUSTOMER_PHONE_HISTORY, path)
