@@ -222,7 +222,8 @@ SELECT ids.id,
 FROM ids LEFT JOIN feed_lines fl ON fl.id = ids.id LEFT JOIN tills t ON t.id = ids.id
 """
 
-PRODUCT_PRICE_HISTORY = DECODED_FEED + """
+# Price periods of the catalogue as a continuation of the WITH list.
+_PRICE_PERIODS = """
 , recs AS (
   SELECT DISTINCT ON (file_no, pos, "row", op, CASE WHEN op = 'r' THEN after END)
     coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS id,
@@ -242,8 +243,32 @@ PRODUCT_PRICE_HISTORY = DECODED_FEED + """
 ), spans AS (
   SELECT *, lead(t) OVER (PARTITION BY id ORDER BY file_no, pos, "row", after_snapshot) AS valid_to
   FROM events
+), periods AS (
+  SELECT id, v AS unit_price, t AS valid_from, valid_to FROM spans WHERE opens
 )
-SELECT id, v AS unit_price, t AS valid_from, valid_to FROM spans WHERE opens
+"""
+
+PRODUCT_PRICE_HISTORY = DECODED_FEED + _PRICE_PERIODS + """
+SELECT id, unit_price, valid_from, valid_to FROM periods
+"""
+
+PRICE_AT_ORDER_TIME = DECODED_FEED + _PRICE_PERIODS + ACCEPTED_ORDERS.replace("WITH", ",", 1) + """
+, firsts AS (SELECT id, min(valid_from) AS first_from FROM periods GROUP BY id),
+priced AS (
+  SELECT l.order_id, l.product_id, l.quantity, a."timestamp" AS order_ts,
+    coalesce(p.unit_price, CASE WHEN f.first_from IS NULL OR a."timestamp" < f.first_from
+                                THEN c.unit_price END) AS price_then,
+    l.subtotal AS stored_subtotal
+  FROM order_lines l JOIN acc a ON l.order_id = a.id
+  LEFT JOIN periods p ON p.id = l.product_id AND p.valid_from <= a."timestamp"
+    AND (p.valid_to IS NULL OR a."timestamp" < p.valid_to)
+  LEFT JOIN firsts f ON f.id = l.product_id
+  LEFT JOIN products c ON c.id = l.product_id
+)
+SELECT order_id, product_id, quantity, order_ts, price_then,
+  CAST(price_then AS BIGINT) * quantity AS expected, stored_subtotal,
+  stored_subtotal = CAST(price_then AS BIGINT) * quantity AS matches
+FROM priced
 """
 
 CUSTOMER_PHONE_HISTORY = DECODED_FEED + """

@@ -66,3 +66,9 @@ def test_price_history_matches_sql(spark, folder):
 def test_phone_history_matches_sql(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.customer_phone_history(spark, path), sql.CUSTOMER_PHONE_HISTORY, path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_at_order_time_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.price_at_order_time(spark, path), sql.PRICE_AT_ORDER_TIME, path)
