@@ -298,3 +298,24 @@ CUSTOMER_PHONE_HISTORY = DECODED_FEED + """
 SELECT id, name, phone_number, t AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM spans WHERE opens
 """
+
+DUPLICATE_CUSTOMER_GROUPS = "WITH RECURSIVE" + DECODED_FEED.replace("WITH", "", 1) + """
+, held AS (
+  SELECT id, phone_number FROM members
+  UNION ALL
+  SELECT CAST(json_extract(after, '$.id') AS BIGINT), json_extract_string(after, '$.phone_number')
+  FROM kept WHERE table_name = 'customers' AND after IS NOT NULL
+  UNION ALL
+  SELECT CAST(json_extract(before, '$.id') AS BIGINT), json_extract_string(before, '$.phone_number')
+  FROM kept WHERE table_name = 'customers' AND before IS NOT NULL
+), links AS (
+  SELECT DISTINCT a.id AS x, b.id AS y
+  FROM held a JOIN held b ON a.phone_number = b.phone_number
+  WHERE a.id IS NOT NULL AND b.id IS NOT NULL
+), reach(x, y) AS (
+  SELECT x, y FROM links
+  UNION
+  SELECT r.x, l.y FROM reach r JOIN links l ON r.y = l.x
+), groups AS (SELECT x AS id, min(y) AS group_id, count(*) AS group_size FROM reach GROUP BY x)
+SELECT id, group_id, group_size FROM groups WHERE group_size >= 2
+"""

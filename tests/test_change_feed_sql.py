@@ -72,3 +72,7 @@ def test_phone_history_matches_sql(spark, folder):
 def test_price_at_order_time_matches_sql(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.price_at_order_time(spark, path), sql.PRICE_AT_ORDER_TIME, path)
+
+
+def test_phone_groups_match_sql(spark, sf001):
+    assert_same(jobs.duplicate_customer_groups(spark, sf001), sql.DUPLICATE_CUSTOMER_GROUPS, sf001)
