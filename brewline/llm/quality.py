@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from brewline.functions.joins import bounded_broadcast
 from brewline.llm.blocks import text_blocks, word_hashes
 from brewline.llm.folds import fold, sample_per_class
 
@@ -90,8 +91,8 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2_000, dimen
 
     Null labels and labels without a document or text are left out.
     """
-    chosen = sample_per_class(labels.where("quality in (0, 1)").select("doc_id", "quality"), "quality", "doc_id", docs_per_label)
-    texts = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
+    chosen = sample_per_class(labels.where("quality in (0, 1)").select("doc_id", "quality"), "quality", "doc_id", docs_per_label).checkpoint()
+    texts = docs.where("text is not null").select("doc_id", "text").join(bounded_broadcast(chosen), "doc_id")
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
