@@ -68,7 +68,7 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray, word_bytes: np.ndarray) ->
     joined = cut[inside[cut] & inside[cut + 1]]
     starts_at[joined] = ends_at[joined] = True
     starts, ends = np.flatnonzero(starts_at), np.flatnonzero(ends_at)
-    up, down = _powers(2 * BLOCK_BYTES)
+    up, down = _powers(max(2 * BLOCK_BYTES, 1 << len(data).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_FOLDED[data] * up[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts]), starts
@@ -88,6 +88,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray =
         end = min(len(data), at + BLOCK_BYTES)
         if end < len(data):
             gaps = np.flatnonzero(~word_bytes[data[at:end]])
+            while not len(gaps) and end < len(data):  # one word of more than a block
+                end = min(len(data), 2 * end - at)
+                gaps = np.flatnonzero(~word_bytes[data[at:end]])
             end = at + int(gaps[-1]) + 1 if len(gaps) else end
         found.append(_hash_piece(data[at:end], np.zeros(0, np.int64), word_bytes)[0])
         at = end

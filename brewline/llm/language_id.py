@@ -9,14 +9,14 @@ held-back texts of that language had is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from brewline.llm.folds import fold, sample_per_class
 from brewline.session import ensure_checkpoint_dir
@@ -228,18 +228,31 @@ def _entropy_rows(docs: DataFrame, models: LanguageModels) -> DataFrame:
         scored, "doc_id long, best long, entropy double, chars double, score double, accepted boolean")
 
 
+def accepts(spark: SparkSession, models: LanguageModels) -> Callable[[Column], Column]:
+    """A filter on texts that have letters and are in a learned language, or in any if none was learned."""
+    if not models.languages:
+        return lambda text: text.rlike(r"\p{L}")
+    shared = spark.sparkContext.broadcast(models)
+
+    def accepted(texts: pa.Array) -> pa.Array:
+        entropy, chars = shared.value.entropies(texts.to_pylist())
+        return pa.array((chars > 0) & shared.value.accepts(entropy.argmin(axis=1), entropy.min(axis=1), chars))
+
+    return F.arrow_udf(accepted, "boolean")
+
+
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """One row per input row: doc_id, lang_pred, score, accepted, and nats per character.
 
     Texts that are null or have no letter are ``und`` with score 0 and are not
-    accepted, and so is every text if no language was learned. ``accepted`` is
-    false too where the best language explains the text far worse than its own
-    texts. Ties go to the first language by name. Repeated rows stay.
+    accepted. If no language was learned, every text is ``und`` and those with
+    letters are accepted. ``accepted`` is false too where the best language
+    explains the text far worse than its own texts. Ties go to the first language by name. Repeated rows stay.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if not models.languages:
         return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
-                           F.lit(False).alias("accepted"), F.lit(None).cast("double").alias("entropy"))
+                           F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("accepted"), F.lit(None).cast("double").alias("entropy"))
     known = F.col("chars") > 0
     names = F.array(*map(F.lit, models.languages))
     return _entropy_rows(rows, models).select(

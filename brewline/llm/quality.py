@@ -11,12 +11,12 @@ label, weighted by similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from brewline.functions.joins import bounded_broadcast
 from brewline.llm.blocks import text_blocks, word_hashes
@@ -24,6 +24,8 @@ from brewline.llm.folds import fold, sample_per_class
 
 WORD_TERMS = 512
 WORD_WEIGHT = 0.25
+NEIGHBOURS = 25
+THRESHOLD = 0.3
 
 # Kinds of bytes: 0 letters and non-ASCII text, 1 capitals, 2 digits; each other ASCII byte is its own.
 _KIND = np.zeros(256, np.int64)
@@ -73,6 +75,9 @@ class LabelledVectors:
         out = (terms - self.centre) @ self.projection
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
+    def scores(self, texts: pa.Array, neighbours: int) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *(self.vote(terms, neighbours) for terms in term_weights(texts))])
+
     def vote(self, terms: np.ndarray, neighbours: int) -> np.ndarray:
         """Share of label 1 among the nearest labelled vectors, weighted by cosine."""
         empty = ~terms.any(axis=1)
@@ -112,7 +117,17 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2_000, dimen
     return model
 
 
-def score_quality(docs: DataFrame, model: LabelledVectors, neighbours: int = 25, threshold: float = 0.3) -> DataFrame:
+def accepts(spark: SparkSession, model: LabelledVectors) -> Callable[[Column], Column]:
+    """A filter on texts that are predicted to have label 1."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def accepted(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts, NEIGHBOURS) >= THRESHOLD)
+
+    return F.arrow_udf(accepted, "boolean")
+
+
+def score_quality(docs: DataFrame, model: LabelledVectors, neighbours: int = NEIGHBOURS, threshold: float = THRESHOLD) -> DataFrame:
     """One row per input row: doc_id, score (0 to 1, higher is better) and predicted label.
 
     Null and empty texts score 0. Without any labelled document every other
@@ -122,7 +137,7 @@ def score_quality(docs: DataFrame, model: LabelledVectors, neighbours: int = 25,
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.concatenate([np.zeros(0), *(shared.value.vote(terms, neighbours) for terms in term_weights(batch.column(1)))])
+            scores = shared.value.scores(batch.column(1), neighbours)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
                                              names=["doc_id", "score", "predicted"])
 

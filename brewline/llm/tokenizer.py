@@ -70,6 +70,7 @@ class ByteTokenizer:
         ranks = {bytes(byte_of[c] for c in piece): rank for piece, rank in model["vocab"].items()
                  if piece not in self.special}
         self.size = max([*ranks.values(), *self.special.values()]) + 1
+        self._ranks = ranks
         self._bpe = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
                                       mergeable_ranks=ranks, special_tokens=self.special)
 
@@ -91,6 +92,12 @@ class ByteTokenizer:
     def count(self, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
         return sum(len(ids) for ids in self.pieces(text, chunk, overlap))
 
+    def starting_with(self, prefix: bytes) -> np.ndarray:
+        """Which ids stand for bytes that begin with ``prefix``."""
+        out = np.zeros(self.size, bool)
+        out[[rank for piece, rank in self._ranks.items() if piece.startswith(prefix)]] = True
+        return out
+
     def _encode(self, text: str) -> np.ndarray:
         try:
             return self._bpe.encode_to_numpy(text, allowed_special="all")
