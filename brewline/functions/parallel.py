@@ -10,9 +10,9 @@ def spread(df: DataFrame) -> DataFrame:
     fewer partitions than that (e.g. one Parquet row group).
 
     Large inputs already arrive in many splits and are returned unchanged, so
-    no extra shuffle is added where the data is big.
+    no extra shuffle is added where the data is big, and so are streams.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if not df.isStreaming and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

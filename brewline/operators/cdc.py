@@ -58,7 +58,7 @@ _ENVELOPE = "before STRING, after STRING, source STRING, op STRING, ts_ms BIGINT
 _SOURCE = ("db STRING, table STRING, file STRING, pos BIGINT, row INT, snapshot STRING, "
            "ts_ms BIGINT")
 _KEY_WRAPPER = "schema STRING, payload STRING"
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def decode(feed: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def decode(feed: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value_text"))
     df = df.select("*", F.from_json("value_text", _MESSAGE, _CORRUPT).alias("_m"),
                    F.from_json("key_text", _KEY_WRAPPER).alias("_kw"))
-    wrapped = F.col("_m.schema").isNotNull() & F.col("_m.payload").isNotNull()
+    wrapped = F.col("_m.payload").isNotNull() & (
+        F.col("_m.schema").isNotNull() | F.array_contains(F.json_object_keys("value_text"), "schema"))
     bare = F.struct(*[F.col(f"_m.{c}").alias(c)
                       for c in ("before", "after", "source", "op", "ts_ms", "_corrupt")])
     key_wrapped = F.col("_kw.schema").isNotNull() & F.col("_kw.payload").isNotNull()
@@ -90,7 +91,9 @@ def decode(feed: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "key_text", "value_text",
         F.when(wrapped, F.from_json("_m.payload", _ENVELOPE, _CORRUPT)).otherwise(bare).alias("_e"),
         (F.col("_m").isNull() | F.col("_m._corrupt").isNotNull()
-         | ~trimmed.startswith("{") | ~trimmed.endswith("}")).alias("_bad_message"),
+         | ~trimmed.startswith("{") | ~trimmed.endswith("}")
+         # As a list's only entry, a text with more than one object is invalid or counts as two.
+         | (F.coalesce(F.json_array_length(F.concat(F.lit("["), "value_text", F.lit("]"))), F.lit(0)) != 1)).alias("_bad_message"),
         F.when(key_wrapped, F.col("_kw.payload")).otherwise(F.col("key_text")).alias("key_json"))
     bad = F.col("_bad_message") | F.col("_e").isNull() | F.col("_e._corrupt").isNotNull()
     status = (F.when(F.col("value_text").isNull(), F.lit("tombstone"))
@@ -198,7 +201,7 @@ def rekey(changes: DataFrame, partitions: int = 6) -> DataFrame:
 
     The key comes from the after image, or the before image for deletes;
     numeric keys stay JSON numbers and text keys JSON strings. Equal keys map
-    to one partition, so one key's records stay in change order within it.
+    to one partition, where records are sorted by log position.
     Which partition a key gets is a hash, not a promise.
     """
     keys = changes.select(
@@ -212,7 +215,9 @@ def rekey(changes: DataFrame, partitions: int = 6) -> DataFrame:
         key_json = F.when(cond, expr) if key_json is None else key_json.when(cond, expr)
     return (keys.withColumn("new_key", key_json).drop("_k")
             .withColumn("new_partition",
-                        F.pmod(F.xxhash64("new_key"), F.lit(partitions)).cast("int")))
+                        F.pmod(F.xxhash64("new_key"), F.lit(partitions)).cast("int"))
+            .repartition("new_partition")
+            .sortWithinPartitions("new_partition", "file_no", "pos", "row"))
 
 
 def publish(changes: DataFrame) -> DataFrame:
@@ -245,11 +250,10 @@ def snapshot_positions(changes: DataFrame) -> DataFrame:
 
 
 def since_latest_snapshot(changes: DataFrame, table: str) -> DataFrame:
-    """Records of one table from its latest snapshot on.
+    """Records of a table without a key from its latest snapshot on.
 
-    A new snapshot restates every row the table holds, so records before it
-    no longer count: rows deleted while the log position was lost are gone
-    from the rebuilt table. Snapshot records of one snapshot share one log
+    A new snapshot restates every row the table holds. Without a key its rows
+    cannot be matched with earlier ones, so records before it no longer count. Snapshot records of one snapshot share one log
     position; without any snapshot every record counts.
     """
     recs = changes.filter(F.col("table_name") == table)
@@ -260,11 +264,10 @@ def since_latest_snapshot(changes: DataFrame, table: str) -> DataFrame:
 
 
 def with_images(changes: DataFrame, table: str) -> DataFrame:
-    """Records of one table since its latest snapshot, with both row images
-    parsed once (_after, _before) and the record's key (_key) taken from the
+    """Records of one keyed table, with both row images parsed once (_after, _before) and the record's key (_key) taken from the
     after image, or the before image for deletes."""
     key_col = KEY_COLUMNS[table][0]
-    recs = since_latest_snapshot(changes, table).select(
+    recs = changes.filter(F.col("table_name") == table).select(
         "*", image(table, "after").alias("_after"), image(table, "before").alias("_before"))
     return recs.withColumn("_key", F.coalesce(F.col(f"_after.{key_col}"),
                                               F.col(f"_before.{key_col}")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions.draws import hash_hex, uniform, uniform_int, weighted_pick
 from brewline.functions.joins import bounded_broadcast
+from brewline.session import ensure_checkpoint_dir
 
 
 def weighted_choice(df: DataFrame, key: str, seed: int, values: Sequence,
@@ -40,10 +41,13 @@ def sequence_ids(df: DataFrame, order_by: str, offset: int = 0, out: str = "seq_
     """``offset`` + the 1-based rank of each row by ``order_by``, computed
     without gathering the table in one task: rows are range-partitioned and
     sorted, each partition counts its rows, and a running sum over the (few)
-    partition counts gives each partition its starting number."""
+    partition counts gives each partition its starting number. The sorted rows
+    are checkpointed with their partition numbers, because range bounds are
+    sampled and a second computation could split the rows elsewhere."""
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (df.repartitionByRange(order_by).sortWithinPartitions(order_by)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
+              .withColumn("_mono", F.monotonically_increasing_id()).checkpoint())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.withColumn(
         "_start", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
@@ -97,16 +101,18 @@ def hierarchical_choice(rows: DataFrame, key: str, hierarchy: DataFrame, seed: i
     h = hierarchy.select("region", "city", "street").distinct()
     cities = dense_index(h.select("region", "city").distinct(), "city", "_ci", "region")
     city_counts = cities.groupBy("region").agg(F.count(F.lit(1)).alias("_nc"))
-    streets = dense_index(h.select("city", "street").distinct(), "street", "_si", "city")
-    street_counts = streets.groupBy("city").agg(F.count(F.lit(1)).alias("_ns"))
+    # Cities of different regions may share a name, so a city is (region, city).
+    streets = h.withColumn("_si", (F.row_number().over(
+        Window.partitionBy("region", "city").orderBy("street")) - 1).cast("int"))
+    street_counts = streets.groupBy("region", "city").agg(F.count(F.lit(1)).alias("_ns"))
     regions, weights = zip(*sorted(region_weights.items()))
     out = weighted_choice(rows, key, seed, list(regions), list(weights), "region", "region")
     out = out.join(bounded_broadcast(city_counts), "region")
     out = out.withColumn("_ci", F.floor(uniform(seed, "city", key) * F.col("_nc")).cast("int"))
     out = out.join(bounded_broadcast(cities), ["region", "_ci"])
-    out = out.join(bounded_broadcast(street_counts), "city")
+    out = out.join(bounded_broadcast(street_counts), ["region", "city"])
     out = out.withColumn("_si", F.floor(uniform(seed, "street", key) * F.col("_ns")).cast("int"))
-    out = out.join(bounded_broadcast(streets), ["city", "_si"])
+    out = out.join(bounded_broadcast(streets), ["region", "city", "_si"])
     return out.drop("_nc", "_ci", "_ns", "_si")
 
 

@@ -209,7 +209,7 @@ def feed_order_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot records of the products table, then the feed's later changes."""
+    """Snapshot records of the products table, then the feed's later changes, each once."""
     d = ShopData(spark, folder)
     snapshot = d.products.select("id", F.lit("r").alias("op"), "unit_price",
                                  F.lit(0).cast("bigint").alias("file_no"),
@@ -220,7 +220,7 @@ def cdc_snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     later = changes.select(
         F.coalesce(after["id"], before["id"]).alias("id"), "op",
         F.when(F.col("op") == "d", before["unit_price"]).otherwise(after["unit_price"])
-         .alias("unit_price"), "file_no", "pos")
+         .alias("unit_price"), "file_no", "pos").dropDuplicates(["id", "op", "file_no", "pos"])
     return snapshot.unionByName(later)
 
 

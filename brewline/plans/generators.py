@@ -170,18 +170,16 @@ def make_orders(spark: SparkSession, products: DataFrame, n: int, seed: int,
 
 
 def synthesize_stores(spark: SparkSession, folder: str, seed: int = SEED,
-                      n: int | None = None) -> DataFrame:
+                      n: int = 1000) -> DataFrame:
     shops = ShopData(spark, folder).shops
-    n = n or shops.count()
     stores = make_stores(spark, store_hierarchy(shops), n, seed)
     write_csv_export(stores, os.path.join(new_run_dir(spark, "stores"), "store"))
     return stores
 
 
 def synthesize_customers(spark: SparkSession, folder: str, seed: int = SEED,
-                         n: int | None = None) -> DataFrame:
+                         n: int = 200) -> DataFrame:
     members = ShopData(spark, folder).members.select("id", "name", "phone_number", "updated_at")
-    n = n or members.count()
     result = append_by_name(members, make_customers(spark, n, seed))
     write_csv_export(result, os.path.join(new_run_dir(spark, "customers"), "customers"))
     return result

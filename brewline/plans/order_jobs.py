@@ -83,7 +83,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(os.path.join(path, f"batch_id={batch_id}")))
 
 
-def ingest_orders(v: OrderVerdict, target: str, batch_id: int = 0) -> DataFrame:
+def ingest_orders(v: OrderVerdict, target: str, batch_id: int) -> DataFrame:
     """Write accepted lines, then accepted headers, then rejected orders.
 
     Lines go first so that a reader who sees a header also sees its lines.
@@ -112,15 +112,27 @@ def ingest_till_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, write and return the accepted till orders of the stored tables."""
     target = new_run_dir(spark, "till-ingest")
     ensure_checkpoint_dir(spark)
-    return ingest_orders(verdict_for(spark, folder), target)
+    return ingest_orders(verdict_for(spark, folder), target, 0)
 
 
 def append_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Append accepted headers to an orders table partitioned by order date."""
-    target = new_run_dir(spark, "orders-append")
-    heads = accepted_for_append(verdict_for(spark, folder).accepted_heads).drop("n_lines")
-    _write_batch(heads, os.path.join(target, "orders"), 0)
-    return heads
+    """Append the stored tables' accepted headers to a new orders table."""
+    return append_accepted(spark, verdict_for(spark, folder), new_run_dir(spark, "orders-append"), 0)
+
+
+def append_accepted(spark: SparkSession, v: OrderVerdict, target: str, batch_id: int) -> DataFrame:
+    """Append accepted headers to the orders table under ``target``, partitioned by order date.
+
+    Every batch needs an id of its own; repeating a batch replaces its rows
+    only. Returns the rows of the batch as written.
+    """
+    heads = accepted_for_append(v.accepted_heads).drop("n_lines")
+    return _written_batch(spark, heads, os.path.join(target, "orders"), batch_id)
+
+
+def _written_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    _write_batch(df, path, batch_id)
+    return spark.read.schema(df.schema).parquet(os.path.join(path, f"batch_id={batch_id}")).select(df.columns)
 
 
 def flatten_baskets(baskets: DataFrame) -> DataFrame:
@@ -130,19 +142,20 @@ def flatten_baskets(baskets: DataFrame) -> DataFrame:
 
 
 def append_order_lines(spark: SparkSession, baskets: DataFrame, heads: DataFrame,
-                       target: str) -> DataFrame:
+                       target: str, batch_id: int) -> DataFrame:
     """Flatten baskets (order_id, items of product_id, quantity, subtotal)
     into order lines and append them under their header's order date.
 
-    Returns the appended rows; lines whose header is unknown go to a null
-    date partition.
+    Every batch needs an id of its own; repeating a batch replaces its rows
+    only. Returns the appended rows as written; lines whose header is unknown
+    go to a null date partition.
     """
     rows = flatten_baskets(baskets)
     dates = heads.select(F.col("id").alias("order_id"),
                          F.to_date(round_ts("timestamp")).alias("order_date")).groupBy(
         "order_id").agg(F.min("order_date").alias("order_date"))
-    _write_batch(rows.join(dates, "order_id", "left"), os.path.join(target, "order_lines"), 0)
-    return rows
+    return _written_batch(spark, rows.join(dates, "order_id", "left"), os.path.join(target, "order_lines"),
+                          batch_id).select(rows.columns)
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -266,7 +266,7 @@ def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     sb = singles.select(F.col("product").alias("product_b"), F.col("orders_x").alias("orders_b"))
     return (counts.join(sa, "product_a").join(sb, "product_b")
             .select("product_a", "product_b", F.col("orders").cast("bigint"),
-                    (F.col("orders") * n_orders / (F.col("orders_a") * F.col("orders_b")))
+                    (F.col("orders").cast("double") * n_orders / (F.col("orders_a").cast("double") * F.col("orders_b")))
                     .cast("double").alias("lift")))
 
 
@@ -294,7 +294,7 @@ def basket_rules(lines: DataFrame, top: int = 3) -> DataFrame:
     rules = (pairs.join(singles, "product_id").join(sb, "suggestion")
              .select("product_id", "suggestion", "support",
                      (F.col("support") / F.col("orders_x")).alias("confidence"),
-                     (F.col("support") * n_orders / (F.col("orders_x") * F.col("orders_b")))
+                     (F.col("support").cast("double") * n_orders / (F.col("orders_x").cast("double") * F.col("orders_b")))
                      .alias("lift")))
     # One product's window holds at most one row per other catalogue product.
     w = Window.partitionBy("product_id").orderBy(F.col("confidence").desc(), F.col("lift").desc(),

@@ -168,7 +168,7 @@ def test_rekey_keeps_one_key_in_one_partition(spark):
     assert all(0 <= p < 6 for v in by_key.values() for p in v)
 
 
-def test_new_snapshot_replaces_earlier_state(spark):
+def test_new_snapshot_replaces_keyless_rows_and_keeps_keyed_ones(spark):
     f = Feed()
     f.add("customers", {"id": 1}, "r", None, customer(1), pos=4)
     f.add("customers", {"id": 2}, "r", None, customer(2), pos=4)
@@ -179,7 +179,7 @@ def test_new_snapshot_replaces_earlier_state(spark):
     f.add("order_details", {"order_id": "o3"}, "c", None, line("o3", "C"), pos=601)
     changes = cdc.shop_changes(f.df(spark))
     got = sorted((r.id, r.phone_number) for r in cdc.compact(changes, "customers").collect())
-    assert got == [(1, "999"), (3, "111")]
+    assert got == [(1, "999"), (2, "111"), (3, "111")]
     lines = sorted(r.order_id for r in cdc.replay_keyless(changes).collect())
     assert lines == ["o2", "o3"]
 
@@ -189,3 +189,11 @@ def test_repeat_rows_handles_large_counts(spark):
     df = spark.createDataFrame([("a", 25_003), ("b", 1), ("c", 0), ("d", -2)], "k string, n bigint")
     got = {r.k: r["count"] for r in repeat_rows(df, "n", chunk=1000).groupBy("k").count().collect()}
     assert got == {"a": 25_003, "b": 1}
+
+
+def test_joined_objects_and_single_quotes_are_malformed_and_a_null_schema_is_unwrapped(spark):
+    texts = ['{"op":"c"}{"op":"u"}', "{'op':'c'}", '{"schema":null,"payload":{"op":"d","before":{"id":1}}}', '{"op":"u"}']
+    rows = [("k", v, "t", 0, n, None) for n, v in enumerate(texts)]
+    feed = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp timestamp")
+    got = {r.offset: (r.status, r.op) for r in cdc.decode(feed).collect()}
+    assert got == {0: ("malformed", None), 1: ("malformed", None), 2: ("change", "d"), 3: ("change", "u")}

@@ -139,3 +139,14 @@ def test_accepted_plus_rejected_cover_every_order(spark, sf001):
     ids = d.heads.select("id").union(d.lines.select(F.col("order_id").alias("id"))).distinct()
     assert accepted + v.rejected.count() == ids.count()
     assert v.accepted_lines.count() + v.rejected_lines.count() == d.lines.count()
+
+
+def test_appended_batches_stay_and_a_repeated_batch_replaces_itself(spark, tmp_path):
+    from brewline.plans.order_jobs import append_order_lines
+    items = "order_id string, items array<struct<product_id: string, quantity: int, subtotal: int>>"
+    heads = spark.createDataFrame([("a", dt.datetime(2026, 1, 1)), ("b", dt.datetime(2026, 1, 2))], "id string, timestamp timestamp_ntz")
+    for batch_id, order in ((1, "a"), (2, "b"), (2, "b")):
+        baskets = spark.createDataFrame([(order, [("P", 1, 10), ("Q", 2, 20)])], items)
+        assert append_order_lines(spark, baskets, heads, str(tmp_path), batch_id).count() == 2
+    got = spark.read.parquet(str(tmp_path / "order_lines")).select("order_id", "product_id").collect()
+    assert sorted(map(tuple, got)) == [("a", "P"), ("a", "Q"), ("b", "P"), ("b", "Q")]

@@ -93,3 +93,25 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(links, "item bigint, attr string")
     got = {r.item: r.component for r in connected_components(df, "item", "attr").collect()}
     assert got == want
+
+
+def test_sequence_ids_number_every_row_once_when_written(spark, tmp_path):
+    df = spark.range(100_000).select(((F.col("id") * 7919) % 100_003).alias("id")).withColumn("note", F.md5(F.col("id").cast("string")))
+    smp.sequence_ids(df.repartition(13), "id", 50).write.parquet(str(tmp_path / "ids"))
+    got = spark.read.parquet(str(tmp_path / "ids"))
+    row = got.agg(F.count("*"), F.count_distinct("seq_id"), F.min("seq_id"), F.max("seq_id"), F.count_distinct("id")).first()
+    assert tuple(row) == (100_000, 100_000, 51, 100_050, 100_000)
+
+
+def test_cities_of_one_name_keep_their_own_streets(spark):
+    hierarchy = spark.createDataFrame([("N", "Same", "n1"), ("N", "Same", "n2"), ("S", "Same", "s1")],
+                                      "region string, city string, street string")
+    got = smp.hierarchical_choice(spark.range(300), "id", hierarchy, 1, {"N": 1.0, "S": 1.0})
+    assert got.count() == 300
+    assert {tuple(r) for r in got.select("region", "city", "street").distinct().collect()} == {tuple(r) for r in hierarchy.collect()}
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    chain = spark.range(1000).select(F.col("id").alias("item"), F.explode(F.array(F.col("id"), F.col("id") + 1)).alias("attribute"))
+    got = connected_components(chain, "item", "attribute")
+    assert got.count() == 1000 and got.select("component").distinct().count() == 1

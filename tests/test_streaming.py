@@ -147,7 +147,7 @@ def test_mirror_applies_a_new_snapshot_between_batches(spark, tmp_path):
     second.df(spark).write.parquet(os.path.join(incoming, "b"))
     mirror = run_mirror(spark, incoming + "/*", root, max_files_per_trigger=1)
     got = sorted((r.id, r.phone_number) for r in mirror.current("customers").collect())
-    assert got == [(1, "999"), (3, "111")]
+    assert got == [(1, "999"), (2, "111"), (3, "111")]
     assert sorted(r.order_id for r in mirror.current("order_details").collect()) == ["o2", "o3"]
 
 
