@@ -91,6 +91,7 @@ def _linked(min_cosine: float):
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, 3):
             ids = table.column("vec_id").to_numpy()
+            low, high = table.column("low").to_numpy(), table.column("high").to_numpy()
             side, number = table.column("slice").to_numpy(), table.column("table_no").to_numpy()
             units, codes = table.column("unit").to_pylist(), None
             ends = np.append(starts, len(ids)) if starts[-1] < len(ids) else starts
@@ -103,7 +104,7 @@ def _linked(min_cosine: float):
                 if not len(a):
                     continue
                 mine = side[first:last]
-                if mine.min() != mine.max():  # two slices meet; each compares its own rows elsewhere
+                if low[first] != high[first]:  # two slices meet; each compares its own rows elsewhere
                     across = mine[a] != mine[b]
                     a, b = a[across], b[across]
                 if number[first] and len(a):  # an earlier table has compared pairs with equal codes
