@@ -107,16 +107,27 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2_000, dimen
 
     found = texts.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text").mapInArrow(
         weighed, "doc_id long, quality int, terms binary").toPandas().sort_values(["doc_id", "quality"], ignore_index=True)
-    terms = np.frombuffer(b"".join(found["terms"]), np.float32).reshape(-1, TERMS)
+    labels = found["quality"].to_numpy(np.float64)
+    terms = np.frombuffer(b"".join(found.pop("terms")), np.float32).reshape(-1, TERMS)
     centre = terms.mean(axis=0) if len(terms) else np.zeros(TERMS, np.float32)
-    centred = terms - centre
-    _, axes = np.linalg.eigh((centred.T @ centred).astype(np.float64))
-    model = LabelledVectors(centre, axes[:, ::-1][:, :dimensions].astype(np.float32), np.zeros((0, dimensions), np.float32),
-                            found["quality"].to_numpy(np.float64))
-    model.vectors = model.latent(terms)
+    model = LabelledVectors(centre, main_axes(terms, centre, dimensions), np.zeros((0, dimensions), np.float32), labels)
+    model.vectors = np.concatenate([model.vectors, *(model.latent(terms[k:k + 500]) for k in range(0, len(terms), 500))])
     return model
 
 
+def main_axes(terms: np.ndarray, centre: np.ndarray, dimensions: int, rounds: int = 12) -> np.ndarray:
+    """The leading right singular vectors of the centred rows, by subspace iteration."""
+    def project(basis: np.ndarray) -> np.ndarray:
+        return terms @ basis - centre @ basis
+
+    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((TERMS, dimensions + 16)).astype(np.float32))[0]
+    for _ in range(rounds):
+        seen = project(basis)
+        basis = np.linalg.qr(terms.T @ seen - np.outer(centre, seen.sum(axis=0)))[0]
+    seen = project(basis)
+    return basis @ np.linalg.eigh(seen.T @ seen)[1][:, ::-1][:, :dimensions]
+
+
 def accepts(spark: SparkSession, model: LabelledVectors) -> Callable[[Column], Column]:
     """A filter on texts that are predicted to have label 1."""
     shared = spark.sparkContext.broadcast(model)
