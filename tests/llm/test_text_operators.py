@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -183,7 +184,7 @@ def test_scores_match_word_counts_and_beat_them(spark, labelled):
     tokens = [w for r in train.collect() for w in [*r.text.lower().split(), None]]
     counts = {w: tokens.count(w) for w in set(tokens)}
     for r in rows.collect():
-        mine = [*(r.text or "").lower().split(), None]
+        mine = [*re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()), None]
         base = sum(np.log10((counts.get(w, 0) + 0.5) / (len(tokens) + 0.5 * (len(counts) + 1))) for w in mine)
         assert got[r.doc_id].base_score == pytest.approx(base) and got[r.doc_id].n_tokens == len(mine)
         assert got[r.doc_id].n_known == sum(w in counts for w in mine)
