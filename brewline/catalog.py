@@ -168,7 +168,7 @@ def create_tables(spark: SparkSession, database: str, location: str,
     each load adds one partition. Lengths, keys and required columns stay in
     the spec, since Parquet tables do not enforce them.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}'")
     created = {}
     for spec in specs:
         name = f"`{database}`.`{spec.name}`"

@@ -146,9 +146,16 @@ def keep_shop_records(decoded: DataFrame, db: str = SHOP_DB,
                         .otherwise(F.col("table_name"))))
 
 
-def shop_changes(feed: DataFrame, db: str = SHOP_DB) -> DataFrame:
-    """Decoded change records (no tombstones) of the shop database."""
-    return keep_shop_records(decode(feed), db).filter(F.col("kind") == "change")
+def shop_changes(feed: DataFrame, tables: tuple[str, ...] = (), db: str = SHOP_DB,
+                 prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """Decoded change records (no tombstones) of the shop database.
+
+    With ``tables``, only their topics are read from the feed, so the scan
+    skips other records before any JSON is parsed.
+    """
+    if tables:
+        feed = feed.filter(F.col("topic").isin([f"{prefix}.{db}.{table}" for table in tables]))
+    return keep_shop_records(decode(feed), db, prefix).filter(F.col("kind") == "change")
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

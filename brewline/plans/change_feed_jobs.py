@@ -19,15 +19,15 @@ from brewline.operators import cdc
 from brewline.operators.graph import connected_components
 from brewline.operators.history import periods
 from brewline.plans.order_reports import verdict_for
-from brewline.session import new_run_dir
+from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.tables import write_table
 
 FEED_START = "2026-02-01 00:00:00"
 TRANSPORT = ["topic", "partition", "offset"]
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.shop_changes(ShopData(spark, folder).feed)
+def _changes(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    return cdc.shop_changes(ShopData(spark, folder).feed, tables)
 
 
 def cdc_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,17 +94,17 @@ def cdc_broker_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_compact(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table rebuilt from its change records."""
-    return cdc.compact(_changes(spark, folder), "customers")
+    return cdc.compact(_changes(spark, folder, "customers"), "customers")
 
 
 def cdc_rebuild_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders table rebuilt from the feed, written as a table."""
-    orders = cdc.compact(_changes(spark, folder), "orders")
+    orders = cdc.compact(_changes(spark, folder, "orders"), "orders")
     return write_table(orders, os.path.join(new_run_dir(spark, "orders"), "orders"))
 
 
 def cdc_replay_keyless(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.replay_keyless(_changes(spark, folder), "order_details")
+    return cdc.replay_keyless(_changes(spark, folder, "order_details"), "order_details")
 
 
 def rebuild_order_details(changes: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def rebuild_order_details(changes: DataFrame) -> DataFrame:
 
 def cdc_rebuild_order_details(spark: SparkSession, folder: str) -> DataFrame:
     """Current order lines rebuilt from the feed, written as a table."""
-    lines = rebuild_order_details(_changes(spark, folder))
+    lines = rebuild_order_details(_changes(spark, folder, "orders", "order_details"))
     return write_table(lines, os.path.join(new_run_dir(spark, "order-lines"), "order_details"))
 
 
@@ -143,11 +143,11 @@ def price_periods(changes: DataFrame) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    return price_periods(_changes(spark, folder))
+    return price_periods(_changes(spark, folder, "products"))
 
 
 def customer_phone_history(spark: SparkSession, folder: str) -> DataFrame:
-    changes = _changes(spark, folder)
+    changes = _changes(spark, folder, "customers")
     recs = _dedupe_positions(changes.filter(F.col("table_name") == "customers"))
     after = cdc.image("customers", "after")
     recs = recs.select("op", "file_no", "pos", "row", "source_ts_ms",
@@ -163,12 +163,13 @@ def price_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
     v = verdict_for(spark, folder)
     heads = v.accepted_heads.select(F.col("id").alias("order_id"), F.col("timestamp").alias("order_ts"))
     lines = v.lines.join(heads, "order_id")
-    # Price periods are derived, so their size is only known at run time;
-    # adaptive execution broadcasts them once measured small, and otherwise
-    # joins on product_id with skew splitting for hot products.
-    hist = price_periods(cdc.shop_changes(d.feed)).select(
-        F.col("id").alias("product_id"), F.col("unit_price").alias("_p"), "valid_from", "valid_to")
-    first = hist.groupBy("product_id").agg(F.min("valid_from").alias("_first"))
+    # Price periods are derived, so they are stored first and broadcast if small;
+    # otherwise the join is by product_id with skew splitting for hot products.
+    ensure_checkpoint_dir(spark)
+    stored = price_periods(cdc.shop_changes(d.feed, ("products",))).select(
+        F.col("id").alias("product_id"), F.col("unit_price").alias("_p"), "valid_from", "valid_to").checkpoint()
+    hist = bounded_broadcast(stored)
+    first = stored.groupBy("product_id").agg(F.min("valid_from").alias("_first"))
     catalogue = bounded_broadcast(d.products.select(F.col("id").alias("product_id"),
                                                     F.col("unit_price").alias("_cat")))
     in_period = ((lines["product_id"] == hist["product_id"])
@@ -187,7 +188,10 @@ def price_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_order_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Orders in the feed against accepted till orders since the feed began."""
-    changes = _changes(spark, folder)
+    # Three results come from these records, so they are decoded once.
+    ensure_checkpoint_dir(spark)
+    changes = _changes(spark, folder, "orders", "order_details").select(
+        "table_name", "op", "file_no", "pos", "row", "before", "after").checkpoint()
     orders = changes.filter(F.col("table_name") == "orders")
     feed_ids = orders.select(F.coalesce(cdc.image("orders", "after")["id"],
                                         cdc.image("orders", "before")["id"]).alias("id")).distinct()
@@ -214,7 +218,7 @@ def cdc_snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = d.products.select("id", F.lit("r").alias("op"), "unit_price",
                                  F.lit(0).cast("bigint").alias("file_no"),
                                  F.lit(0).cast("bigint").alias("pos"))
-    changes = _changes(spark, folder).filter(
+    changes = _changes(spark, folder, "products").filter(
         (F.col("table_name") == "products") & (F.col("op") != "r"))
     after, before = cdc.image("products", "after"), cdc.image("products", "before")
     later = changes.select(
@@ -227,7 +231,7 @@ def cdc_snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids linked by a phone number they held at any time."""
     d = ShopData(spark, folder)
-    changes = _changes(spark, folder).filter(F.col("table_name") == "customers")
+    changes = _changes(spark, folder, "customers").filter(F.col("table_name") == "customers")
     held = d.members.select("id", "phone_number")
     for which in ("after", "before"):
         img = cdc.image("customers", which)
@@ -246,7 +250,7 @@ def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     the broker, and the delay between them in milliseconds. Lines and headers
     are each reduced to one row per order before they meet.
     """
-    changes = _changes(spark, folder)
+    changes = _changes(spark, folder, "orders", "order_details")
     line_key = F.coalesce(cdc.image("order_details", "after")["order_id"],
                           cdc.image("order_details", "before")["order_id"])
     first_lines = (changes.filter(F.col("table_name") == "order_details")

@@ -270,10 +270,12 @@ EMBEDDED_DB_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 def jdbc_table_io(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the shop's reference tables to the configured database and read
-    them back in parallel ranges; per table the rows written and read."""
+    """Write the shop's reference tables to new trial tables of the configured
+    database and read them back in parallel ranges; per table the rows written
+    and read. Without a configured database, a local session uses an embedded one."""
     from brewline.sources.jdbc import JdbcSettings, round_trip_counts
-    settings = JdbcSettings.from_env(EMBEDDED_DB_URL, EMBEDDED_DB_DRIVER)
+    local = spark.sparkContext.master.startswith("local")
+    settings = JdbcSettings.from_env(*((EMBEDDED_DB_URL, EMBEDDED_DB_DRIVER) if local else ()))
     d = ShopData(spark, folder)
     tables = {"store": d.shops, "payment_method": d.pay_methods,
               "product_category": d.categories, "products": d.products,

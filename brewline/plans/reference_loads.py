@@ -26,7 +26,7 @@ from brewline.functions.timefns import ntz_literal
 from brewline.operators.conform import LoadResult, apply_load_rules, conform
 from brewline.session import ensure_checkpoint_dir, new_run_dir
 from brewline.sources.landing import csv_scan_positional, data_lines, infer_types
-from brewline.sources.tables import write_table
+from brewline.sources.tables import list_children, write_table
 
 STORE_FILE = "export/store.csv"
 CUSTOMER_FILES = "export/customers_"
@@ -175,12 +175,11 @@ def publish_load(spark: SparkSession, results: dict[str, LoadResult], target: st
 def published_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The tables of every published load under ``target`` (empty if none)."""
     manifest_dir = os.path.join(target, "_loads")
-    try:
-        manifests = spark.read.text(manifest_dir + "/*").select(
-            F.get_json_object("value", "$.load_id").alias("load_id"))
-        ids = [r.load_id for r in manifests.collect()]
-    except Exception:
+    if not list_children(spark, manifest_dir):
         return {}
+    manifests = spark.read.text(manifest_dir + "/*").select(
+        F.get_json_object("value", "$.load_id").alias("load_id"))
+    ids = [r.load_id for r in manifests.collect() if r.load_id]
     if not ids:
         return {}
     out = {}

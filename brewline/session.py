@@ -77,7 +77,4 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder that belongs to one run of one job; nothing else writes there."""
-    path = os.path.join(work_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(work_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")

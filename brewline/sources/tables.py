@@ -1,8 +1,8 @@
-"""Write a result as a Parquet table and hand back the written table."""
+"""Stored tables: write a result and hand back the written table, and list folders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -17,3 +17,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder on any Hadoop file system (empty if absent)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]

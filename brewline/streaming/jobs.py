@@ -13,19 +13,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from brewline.catalog import CUSTOMERS, ShopData
 from brewline.functions.timefns import ntz_from_epoch_millis, ntz_literal
 from brewline.operators import cdc
 from brewline.operators.conform import apply_load_rules, conform
 from brewline.operators.orders import HEAD_COLUMNS, LINE_COLUMNS, validate_orders
-from brewline.plans.order_jobs import accepted_for_append
+from brewline.plans.order_jobs import accepted_for_append, ingest_orders
 from brewline.plans.reference_loads import BINDINGS, load_time
 from brewline.session import new_run_dir
 from brewline.sources.landing import split_fields
-from brewline.streaming.feed_mirror import (FeedMirror, committed_batches, feed_stream,
-                                            list_children, parquet_stream, run_mirror,
-                                            commit_batch)
+from brewline.sources.tables import list_children
+from brewline.streaming.feed_mirror import (FeedMirror, commit_batch, committed_batches, feed_stream,
+                                            parquet_stream, run_mirror)
 
 HOUR_MS = 3_600_000
 READY_TOPIC = "order_ready_for_checking"
@@ -114,7 +115,7 @@ class HourlyOrders:
                      F.count("_deleted").alias("deleted")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = cdc.shop_changes(batch).filter(
+        changes = cdc.shop_changes(batch, ("orders",)).filter(
             (F.col("table_name") == "orders") & F.col("op").isin("c", "d"))
         img = F.when(F.col("op") == "c", cdc.image("orders", "after")).otherwise(
             cdc.image("orders", "before"))
@@ -281,9 +282,10 @@ class TillOrderStream:
 
     Header and line rows land in a raw store partitioned by a hash bucket of
     the order id, so each batch re-reads only the buckets of the orders it
-    touched. Those orders are validated again over all their rows and their
-    verdicts replace the earlier ones; an order is therefore decided once,
-    on all the rows it has, whatever the arrival order.
+    touched. Those orders are validated again over all their rows. Each batch
+    writes their verdicts, accepted lines, accepted headers and rejected rows
+    under its own id; an order's rows of its latest batch count (``table``), so
+    it is decided on all the rows it has, whatever the arrival order.
     """
 
     BUCKETS = 64
@@ -307,16 +309,29 @@ class TillOrderStream:
         path = os.path.join(self.root, "raw", kind)
         if not list_children(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.parquet(path)
+        # The schema is given, since so far no row of this kind may have arrived.
+        return (self.spark.read.schema(StructType([*schema.fields, StructField("bucket", IntegerType()),
+                                                   StructField("batch", LongType())])).parquet(path)
                 .filter(F.col("bucket").isin(buckets) & (F.col("batch") <= upto))
                 .drop("bucket", "batch"))
 
-    def _verdicts(self, version: int | None) -> DataFrame:
-        if version is not None:
-            path = os.path.join(self.root, "verdicts", f"v={version}")
-            if list_children(self.spark, path):
-                return self.spark.read.schema(self.VERDICT).parquet(path)
-        return self.spark.createDataFrame([], self.VERDICT)
+    def _verdicts(self) -> DataFrame:
+        """The latest committed verdict of every order, with the batch that gave it."""
+        done = committed_batches(self.spark, self.root)
+        if not done:
+            return self.spark.createDataFrame([], self.VERDICT + ", batch_id BIGINT")
+        rows = self.spark.read.schema(self.VERDICT + ", batch_id BIGINT").parquet(
+            os.path.join(self.root, "verdicts")).filter(F.col("batch_id").isin(done))
+        last = rows.groupBy("order_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "order_id"]),
+                                                     "batch_id").alias("_last"))
+        return last.select("order_id", "_last.*")
+
+    def table(self, name: str) -> DataFrame:
+        """Current rows of ``orders``, ``order_lines`` or ``rejected_orders`` as written by the batches."""
+        key = "order_id" if name == "order_lines" else "id"
+        latest = self._verdicts().select(F.col("order_id").alias(key), "batch_id")
+        return self.spark.read.parquet(os.path.join(self.root, name)).join(
+            latest, [key, "batch_id"], "left_semi").drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -336,20 +351,18 @@ class TillOrderStream:
             all_lines = self._raw("lines", buckets, batch_id, self.line_schema).join(
                 touched, "order_id", "left_semi")
             verdict = validate_orders(all_heads.select(*HEAD_COLUMNS), all_lines.select(*LINE_COLUMNS),
-                                      *self.dims).verdicts
-            done = [b for b in committed_batches(self.spark, self.root) if b < batch_id]
-            previous = self._verdicts(done[-1] if done else None)
-            merged = previous.join(touched, "order_id", "left_anti").unionByName(
-                verdict.select(*[c.split(" ")[0] for c in self.VERDICT.split(", ")]))
-            merged.write.mode("overwrite").parquet(os.path.join(self.root, "verdicts", f"v={batch_id}"))
+                                      *self.dims)
+            path = os.path.join(self.root, "verdicts", f"batch_id={batch_id}")
+            (verdict.verdicts.select(*[c.split(" ")[0] for c in self.VERDICT.split(", ")])
+             .write.mode("overwrite").parquet(path))
+            verdict.verdicts = self.spark.read.schema(self.VERDICT).parquet(path)
+            ingest_orders(verdict, self.root, batch_id)
             commit_batch(self.spark, self.root, batch_id)
         finally:
             batch.unpersist()
 
     def accepted(self) -> DataFrame:
-        done = committed_batches(self.spark, self.root)
-        v = self._verdicts(done[-1] if done else None)
-        heads = v.filter(F.col("has_header") & (F.size("reasons") == 0))
+        heads = self._verdicts().filter(F.col("has_header") & (F.size("reasons") == 0))
         return accepted_for_append(heads)
 
 
@@ -400,26 +413,31 @@ def catalogue_snapshot_then_changes(spark: SparkSession, products: DataFrame, fe
     records at position (0, 0), so a reader can start from nothing; then the
     feed's product changes (op other than 'r') follow at their own positions.
     A restart with its checkpoint resumes the changes without a new snapshot.
-    Returns everything emitted so far: id, op, unit_price, file_no, pos.
+    A new snapshot starts a new numbered folder under ``out``, which replaces
+    the earlier ones for readers. Returns everything emitted since the latest
+    snapshot, redelivered changes once: id, op, unit_price, file_no, pos.
     """
-    if not list_children(spark, os.path.join(checkpoint, "offsets")):
-        stamp = new_run_dir(spark, "snapshot").rstrip("/").rsplit("/", 1)[-1]
+    runs = [int(n.split("=")[1]) for n in list_children(spark, out) if n.startswith("snapshot=")]
+    number = max(runs, default=0)
+    if not number or not list_children(spark, os.path.join(checkpoint, "offsets")):
+        number += 1
         (products.select("id", F.lit("r").alias("op"), "unit_price",
                          F.lit(0).cast("bigint").alias("file_no"),
                          F.lit(0).cast("bigint").alias("pos"))
-         .write.mode("overwrite").parquet(os.path.join(out, f"part=snapshot-{stamp}")))
+         .write.mode("overwrite").parquet(os.path.join(out, f"snapshot={number}", "part=snapshot")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        changes = cdc.shop_changes(batch).filter(
+        changes = cdc.shop_changes(batch, ("products",)).filter(
             (F.col("table_name") == "products") & (F.col("op") != "r"))
         after, before = cdc.image("products", "after"), cdc.image("products", "before")
         (changes.select(F.coalesce(after["id"], before["id"]).alias("id"), "op",
                         F.when(F.col("op") == "d", before["unit_price"])
                         .otherwise(after["unit_price"]).alias("unit_price"), "file_no", "pos")
-         .write.mode("overwrite").parquet(os.path.join(out, f"part=batch-{batch_id:012d}")))
+         .write.mode("overwrite").parquet(os.path.join(out, f"snapshot={number}", f"part=batch-{batch_id:012d}")))
 
     query = (feed_stream(spark, feed_path, max_files_per_trigger).writeStream
              .foreachBatch(emit).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out).drop("part")
+    emitted = spark.read.parquet(os.path.join(out, f"snapshot={number}")).drop("part")
+    return emitted.dropDuplicates(["id", "op", "file_no", "pos"])

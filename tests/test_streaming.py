@@ -11,9 +11,9 @@ from brewline.operators import cdc
 from brewline.plans.change_feed_jobs import rebuild_order_details
 from brewline.plans.order_jobs import accepted_for_append
 from brewline.plans.order_reports import verdict_for
-from brewline.streaming.feed_mirror import run_mirror
-from brewline.streaming.jobs import (HourlyOrders, read_feed_records, run_hourly_orders,
-                                     run_till_order_stream)
+from brewline.streaming.feed_mirror import FeedMirror, run_mirror
+from brewline.streaming.jobs import (HourlyOrders, TillOrderStream, read_feed_records,
+                                     run_hourly_orders, run_till_order_stream)
 
 
 def split_into_files(df, folder, parts, column):
@@ -80,8 +80,42 @@ def test_till_stream_equals_batch_ingest(spark, sf0001, tmp_path):
         hs.filter(F.col("_h") == (i + 1) % 3).drop("_h").write.parquet(os.path.join(heads_dir, f"p{i}"))
     got = run_till_order_stream(spark, sf0001, heads_dir + "/*", lines_dir + "/*",
                                 str(tmp_path / "till"), max_files_per_trigger=1)
-    want = accepted_for_append(verdict_for(spark, sf0001).accepted_heads)
+    verdict = verdict_for(spark, sf0001)
+    want = accepted_for_append(verdict.accepted_heads)
     assert sorted_rows(got) == sorted_rows(want)
+    job = TillOrderStream(spark, str(tmp_path / "till"), None, None, None, None, None, None)
+    assert job.table("orders").count() == want.count()
+    assert job.table("order_lines").count() == verdict.accepted_lines.count()
+    assert (job.table("rejected_orders").count()
+            == verdict.rejected_heads.count() + verdict.rejected_lines.count())
+
+
+def test_till_stream_starts_with_headers_only(spark, sf0001, tmp_path):
+    d = ShopData(spark, sf0001)
+    job = TillOrderStream(spark, str(tmp_path), d.shops, d.members, d.pay_methods, d.products,
+                          d.heads.schema, d.lines.schema)
+    heads = d.heads.withColumn("_kind", F.lit("head"))
+    lines = d.lines.withColumn("_kind", F.lit("line"))
+    job.process(heads.unionByName(lines.limit(0), allowMissingColumns=True), 0)
+    job.process(lines.unionByName(heads.limit(0), allowMissingColumns=True), 1)
+    want = accepted_for_append(verdict_for(spark, sf0001).accepted_heads)
+    assert sorted_rows(job.accepted()) == sorted_rows(want)
+
+
+def test_mirror_counts_emptied_tables_and_merges_full_versions(spark, tmp_path, monkeypatch):
+    from test_cdc import Feed, customer, line
+    monkeypatch.setattr(FeedMirror, "FULL_EVERY", 2)
+    mirror = FeedMirror(spark, str(tmp_path))
+    events = [("customers", {"id": 1}, "c", None, customer(1)),
+              ("order_details", {"order_id": "o1"}, "c", None, line("o1", "A")),
+              ("customers", {"id": 1}, "d", customer(1), None),
+              ("order_details", {"order_id": "o1"}, "d", line("o1", "A"), None),
+              ("products", {"id": "A"}, "c", None, {"id": "A", "unit_price": 5})]
+    for batch_id, event in enumerate(events):
+        feed = Feed()
+        feed.add(*event, pos=10 + batch_id)
+        mirror.process(feed.df(spark), batch_id)
+    assert sorted_rows(mirror.row_counts()) == [("customers", 0), ("order_details", 0), ("products", 1)]
 
 
 def test_hourly_stream_equals_one_batch(spark, sf0001, tmp_path):
@@ -165,4 +199,4 @@ def test_snapshot_then_changes_takes_a_new_snapshot_only_when_position_is_lost(s
     assert again.filter("op = 'r'").count() == d.products.count()
     lost = catalogue_snapshot_then_changes(spark, d.products, feed + "/*", out,
                                            str(tmp_path / "new_ckpt"))
-    assert lost.filter("op = 'r'").count() == 2 * d.products.count()
+    assert sorted_rows(lost) == sorted_rows(first)
