@@ -7,6 +7,10 @@ texts of one such prefix are sorted by path, which makes them a trie: small
 branches compare all their texts, large ones only representatives of longer
 prefixes. So the number of compared pairs stays in proportion to the texts.
 Signatures discard hopeless pairs; the others are verified on their shingles.
+
+Verified links settle the classes. As every link lies inside one class, links
+are then counted there between all its different texts, in blocks of bounded
+size that return one count per text and never a pair.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ TREES = 16
 DEPTH = 8
 BRANCH_ROWS = 32
 BUCKET_ROWS = 20_000
+SLICE_ROWS = 1_000
+SLICE_BYTES = 32 << 20
+DENSE_CELLS = 4_000_000
 
 _random = np.random.default_rng(5)
 _FLIPS = _random.integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64)
@@ -130,8 +137,70 @@ def _verified(similarity: float):
     return verified
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` has in common with each set of ``right``."""
+    sets = left + right
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    row, values = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order], values[order]
+    first = np.append(True, values[1:] != values[:-1])
+    common = ~(first & np.append(first[1:], True))  # values of a single set add nothing
+    row, column = row[common], np.cumsum(first[common]) - 1
+    shared = np.zeros((len(left), len(right)))
+    width = max(1, DENSE_CELLS // len(sets))
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [begin, begin + width]))
+        dense = np.zeros((len(sets), min(width, int(column[-1]) + 1 - begin)), np.float32)
+        dense[row[part], column[part] - begin] = 1
+        shared += dense[:len(left)] @ dense[len(left):].T
+    return shared
+
+
+def _neighbours(similarity: float):
+    """For each text of a block, the documents whose texts are similar to it."""
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, 3):
+            low, high, side, ids, copies = (table.column(k).to_numpy() for k in range(1, 6))
+            sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")]
+            sizes = np.array([len(s) for s in sets])
+            ends = np.append(starts, len(ids)) if starts[-1] < len(ids) else starts
+            near = np.zeros(len(ids), np.int64)
+            for first, last in zip(ends[:-1], ends[1:]):
+                one_slice = low[first] == high[first]
+                a = first + np.flatnonzero(side[first:last] == low[first])
+                b = a if one_slice else first + np.flatnonzero(side[first:last] == high[first])
+                if not len(a) or not len(b):
+                    continue
+                shared = shared_counts([sets[k] for k in a], [sets[k] for k in b])
+                similar = shared >= similarity * (sizes[a][:, None] + sizes[b] - shared)
+                if one_slice:
+                    np.fill_diagonal(similar, False)
+                else:
+                    near[b] = copies[a] @ similar
+                near[a] = similar @ copies[b]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near)], names=["doc_id", "near"])
+    return neighbours
+
+
+def count_neighbours(members: DataFrame, similarity: float, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """(doc_id, near): the documents of its class that each text is similar to, copies counted one by one.
+
+    ``members`` has class_id, doc_id, copies and shingles, one row per
+    different text. Classes of more than ``slice_rows`` texts or SLICE_BYTES
+    are dealt out in slices, and every two slices meet in a group of their own.
+    """
+    slices = F.greatest(F.ceil(F.count("*") / slice_rows), F.ceil(F.sum(F.octet_length("shingles")) / SLICE_BYTES)).cast("int")
+    large = members.groupBy("class_id").agg(slices.alias("slices")).where("slices > 1").checkpoint()
+    sliced = members.join(bounded_broadcast(large), "class_id", "left").withColumn("slices", F.coalesce("slices", F.lit(1))).withColumn(
+        "slice", F.pmod(F.xxhash64("doc_id"), "slices").cast("int"))
+    dealt = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
+        "class_id", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "doc_id", "copies", "shingles")
+    return dealt.repartition("class_id", "low", "high").sortWithinPartitions("class_id", "low", "high").mapInArrow(
+        _neighbours(similarity), "doc_id long, near long").groupBy("doc_id").agg(F.sum("near").alias("near"))
+
+
 def join_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9995,
-                         bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                         bucket_rows: int = BUCKET_ROWS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per input row (doc_id, text): copy_of, class_id, n_links and kept.
 
     Words are runs without ASCII white space, in any case. Two documents are
@@ -139,8 +208,7 @@ def join_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
     least ``similarity``; a text of fewer words is one shingle. ``copy_of`` is
     the smallest id with the same words, ``class_id`` the smallest id reachable
     through links, and the documents with that id are kept. ``n_links`` counts
-    copies and the similar documents that were compared; in classes of many
-    different texts that is the links with their representatives. Null, empty
+    all other documents of the class that are linked with this one. Null, empty
     and blank texts link with nothing. Rows that repeat an id share one result.
     """
     spark = docs.sparkSession
@@ -175,10 +243,11 @@ def join_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
         sets.withColumnsRenamed({"doc_id": "b", "shingles": "b_set"}), "b").select("a", "b", "a_set", "b_set").mapInArrow(
         _verified(similarity), "a long, b long").checkpoint()
 
-    sizes = copies.select("copy_of", "copies")
-    both = links.union(links.select("b", "a"))
-    near = both.join(sizes, F.col("b") == F.col("copy_of")).groupBy("a").agg(F.sum("copies").alias("near"))
     classes = components_of_links(links, "a", "b")
+    sizes = copies.groupBy("copy_of").agg(F.max("copies").alias("copies"))
+    members = classes.select(F.col("component").alias("class_id"), F.col("node").alias("doc_id")).join(
+        sizes.withColumnRenamed("copy_of", "doc_id"), "doc_id").join(sets, "doc_id")
+    near = count_neighbours(members, similarity, slice_rows).withColumnRenamed("doc_id", "a")
     groups = copies.join(near, F.col("copy_of") == F.col("a"), "left").join(classes, F.col("copy_of") == F.col("node"), "left").select(
         "digest", "digest2", "copy_of", F.coalesce("component", "copy_of").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))

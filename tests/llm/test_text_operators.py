@@ -106,16 +106,22 @@ def test_shingle_join_finds_the_classes_of_brute_force(spark):
             for k in range(edits):
                 near[(k * 13 + 5) % 120] = "edited"
             texts.append(" ".join(near))
+    form = words(draw, 100)  # one text with other words in two places, more often than a branch compares in full
+    for k in range(60):
+        texts.append(" ".join([*form[:k], f"x{k}", *form[k + 1:60], f"y{k % 7}", *form[61:]]))
     sets = [frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) if (w := (t or "").lower().split()) else None for t in texts]
-    root = list(range(len(texts)))
+    root, links = list(range(len(texts))), [0] * len(texts)
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            links[a], links[b] = links[a] + 1, links[b] + 1
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
-    for bucket_rows in (20_000, 2):
-        got = {r.doc_id: r for r in shingle_join.join_near_duplicates(docs(spark, texts), bucket_rows=bucket_rows).collect()}
+    for bucket_rows, slice_rows in ((20_000, 1_000), (2, 7)):
+        got = {r.doc_id: r for r in shingle_join.join_near_duplicates(
+            docs(spark, texts), bucket_rows=bucket_rows, slice_rows=slice_rows).collect()}
         assert [got[k].class_id for k in range(len(texts))] == root
-        assert all(got[k].kept == (root[k] == k) and (got[k].n_links > 0) == (root.count(root[k]) > 1) for k in got)
+        assert [got[k].n_links for k in range(len(texts))] == links
+        assert all(got[k].kept == (root[k] == k) for k in got)
 
 
 def test_benchmark_text_is_found_through_replaced_words(spark):
