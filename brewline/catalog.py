@@ -8,8 +8,10 @@ foreign keys. Operators take a spec instead of hard-coding the schema.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -182,3 +184,26 @@ def create_tables(spark: SparkSession, database: str, location: str,
                   f"LOCATION '{location.rstrip('/')}/{spec.name}'")
         created[spec.name] = not exists
     return created
+
+
+def create_shop_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
+    """Create the shop's seven tables where missing, and describe each as it is now.
+
+    One row per table: whether it was created or existed, its rows, columns,
+    columns that may be null, primary key and the tables it refers to.
+    """
+    created = create_tables(spark, database, location)
+    tables = []
+    for spec in SHOP_TABLES:
+        table = spark.table(f"`{database}`.`{spec.name}`")
+        key = F.lit(",".join(spec.primary_key) or None).cast("string")
+        tables.append(table.agg(F.count("*").alias("n_rows")).select(
+            F.lit(spec.name).alias("table_name"), F.lit("created" if created[spec.name] else "exists").alias("status"), "n_rows",
+            _names(table.columns).alias("column_names"),
+            _names([c.name for c in spec.columns if not c.required]).alias("nullable"), key.alias("primary_key"),
+            _names(sorted({k.parent for k in spec.foreign_keys})).alias("parents")))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _names(names: list[str]):
+    return F.array(*map(F.lit, names)).cast("array<string>")

@@ -347,12 +347,14 @@ def capture_changes(version_a: DataFrame, version_b: DataFrame, key: str) -> Dat
 
 
 def change_records(captured: DataFrame, key: str, db: str, table: str,
-                   prefix: str = TOPIC_PREFIX, datetime_columns: tuple[str, ...] = ()) -> DataFrame:
+                   prefix: str = TOPIC_PREFIX, datetime_columns: tuple[str, ...] = (),
+                   place: dict[str, str | int] | None = None) -> DataFrame:
     """Keyed JSON change records for captured changes, ready to publish.
 
     The value is a bare envelope with before, after, op and a source block
     naming the database and table; null fields are written out and DATETIME
-    columns become epoch milliseconds.
+    columns become epoch milliseconds. ``place`` adds a log position (file,
+    pos, row, ts_ms) to the source block.
     """
     def as_event_image(col: str) -> Column:
         struct_col = F.col(col)
@@ -368,7 +370,8 @@ def change_records(captured: DataFrame, key: str, db: str, table: str,
 
     envelope = F.struct(
         as_event_image("before").alias("before"), as_event_image("after").alias("after"),
-        F.col("op"), F.struct(F.lit(db).alias("db"), F.lit(table).alias("table")).alias("source"))
+        F.col("op"), F.struct(F.lit(db).alias("db"), F.lit(table).alias("table"),
+                              *[F.lit(value).alias(name) for name, value in (place or {}).items()]).alias("source"))
     return captured.select(
         F.col(key), F.col("op"),
         F.lit(f"{prefix}.{db}.{table}").alias("topic"),

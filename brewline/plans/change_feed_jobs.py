@@ -7,6 +7,7 @@ checks from them. Streaming counterparts live in :mod:`brewline.streaming`.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brewline.catalog import ShopData
 from brewline.functions.joins import bounded_broadcast
-from brewline.functions.timefns import ltz_epoch_millis, ntz_from_epoch_millis
+from brewline.functions.timefns import ltz_epoch_millis, ntz_from_epoch_millis, ntz_from_seconds, ntz_micros
 from brewline.operators import cdc
 from brewline.operators.graph import connected_components
 from brewline.operators.history import periods
@@ -264,3 +265,74 @@ def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
             .select("order_id", "first_line_at", "header_at",
                     (ltz_epoch_millis("header_at") - ltz_epoch_millis("first_line_at"))
                     .alias("delay_ms")))
+
+
+def store_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines and revenue per store and hour, from the tables that the feed rebuilds.
+
+    Lines are summed per order before they meet the orders; lines without a
+    current order are left out. Revenue adds subtotals as stored.
+    """
+    ensure_checkpoint_dir(spark)
+    changes = _changes(spark, folder, "orders", "order_details").select(
+        "table_name", "op", "file_no", "pos", "row", "before", "after").checkpoint()
+    lines = cdc.replay_keyless(changes, "order_details").groupBy(F.col("order_id").alias("id")).agg(
+        F.count("*").alias("lines"), F.sum("subtotal").alias("revenue"))
+    hour = ntz_from_seconds(F.floor(ntz_micros("timestamp") / 3_600_000_000) * 3600)
+    return cdc.compact(changes, "orders").join(lines, "id", "left").groupBy("store_id", hour.alias("hour_start")).agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+
+
+def order_completion_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, how long orders take from being placed to their first later status DONE.
+
+    An order is placed by its first create record. Orders without one, and
+    those created as done, are left out; deleted orders count.
+    """
+    ensure_checkpoint_dir(spark)
+    after = cdc.image("orders", "after")
+    records = _changes(spark, folder, "orders").filter(F.col("table_name") == "orders").select(
+        "op", cdc.position().alias("position"), "source_ts_ms", after.alias("order")).select(
+        "op", "position", "source_ts_ms", "order.id", "order.store_id", "order.status").checkpoint()
+    placed = records.filter(F.col("op") == "c").groupBy("id").agg(
+        F.min_by(F.struct("position", "source_ts_ms", "store_id", "status"), "position").alias("placed")).filter(
+        ~F.col("placed.status").eqNullSafe("DONE"))
+    done = records.filter(F.col("status") == "DONE").join(placed, "id").filter(F.col("position") > F.col("placed.position")).groupBy(
+        "id").agg(F.min_by("source_ts_ms", "position").alias("done_ms"))
+    seconds = (F.col("done_ms") - F.col("placed.source_ts_ms")) / 1000
+    return placed.join(done, "id", "left").groupBy(F.col("placed.store_id").alias("store_id")).agg(
+        F.count("*").alias("orders"), F.count("done_ms").alias("done"), F.avg(seconds).alias("mean_seconds"), F.max(seconds).alias("max_seconds"))
+
+
+def missed_changes(changes: DataFrame, table: str = "customers") -> DataFrame:
+    """Rows that differ between a table's latest snapshot and what the records before it leave.
+
+    Returns id, op ('c', 'u', 'd'), before and after. Applied to the old
+    state, they give the snapshot; records after the snapshot do not matter.
+    """
+    changes = changes.filter(F.col("table_name") == table)
+    taken = changes.filter(F.col("op") == "r").agg(F.max("source_ts_ms").alias("taken"))
+    changes = changes.join(F.broadcast(taken), F.col("source_ts_ms") <= F.col("taken"))
+    snapshot = changes.filter((F.col("op") == "r") & (F.col("source_ts_ms") == F.col("taken"))).select(
+        cdc.image(table, "after").alias("_row")).select(*cdc.typed_image_columns(table, "_row")).dropDuplicates(["id"])
+    before = cdc.compact(changes.filter(F.col("source_ts_ms") < F.col("taken")), table)
+    return cdc.capture_changes(before, snapshot, "id")
+
+
+def recover_missed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer changes that the log never showed, found from the snapshot taken after capture lost its place.
+
+    They are also written as change records at the snapshot's log position, so
+    a reader of the feed applies them after older records and before newer ones.
+    """
+    ensure_checkpoint_dir(spark)
+    d = ShopData(spark, folder)
+    changes = cdc.shop_changes(d.feed.unionByName(d.table("customer_feed")), ("customers",)).checkpoint()
+    missed = missed_changes(changes).checkpoint()
+    source = changes.filter(F.col("op") == "r").agg(F.max_by("source_json", F.struct("source_ts_ms", "file_no", "pos"))).first()[0]
+    if source is not None:
+        place = {name: value for name, value in json.loads(source).items() if name in ("file", "pos", "row", "ts_ms")}
+        records = cdc.change_records(missed, "id", cdc.SHOP_DB, "customers", datetime_columns=("updated_at",), place=place)
+        cdc.write_topic_folders(cdc.with_tombstones(records), os.path.join(new_run_dir(spark, "missed-changes"), "topics"))
+    return missed

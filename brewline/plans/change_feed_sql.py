@@ -319,3 +319,60 @@ DUPLICATE_CUSTOMER_GROUPS = "WITH RECURSIVE" + DECODED_FEED.replace("WITH", "",
 ), groups AS (SELECT x AS id, min(y) AS group_id, count(*) AS group_size FROM reach GROUP BY x)
 SELECT id, group_id, group_size FROM groups WHERE group_size >= 2
 """
+
+STORE_HOURLY_REVENUE = CDC_REBUILD_ORDER_DETAILS.replace("SELECT * FROM lines WHERE", """
+, current_lines AS (
+  SELECT order_id, count(*) AS n, sum(subtotal) AS revenue FROM lines GROUP BY order_id
+), current_orders AS (
+  SELECT k, arg_max(after, position) AS after FROM (
+    SELECT coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS k, after,
+      [file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END] AS position
+    FROM kept WHERE table_name = 'orders') GROUP BY k
+)
+SELECT CAST(json_extract(after, '$.store_id') AS BIGINT) AS store_id,
+  date_trunc('hour', make_timestamp(CAST(json_extract(after, '$.timestamp') AS BIGINT) * 1000)) AS hour_start,
+  count(*) AS orders, CAST(coalesce(sum(n), 0) AS BIGINT) AS lines, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+FROM current_orders o LEFT JOIN current_lines l ON l.order_id = o.k
+WHERE k""").replace("order_id NOT IN (SELECT k FROM deleted)", "NOT IN (SELECT k FROM deleted) GROUP BY 1, 2")
+
+ORDER_COMPLETION_TIMES = DECODED_FEED + """
+, recs AS (
+  SELECT json_extract_string(after, '$.id') AS id, op, source_ts_ms AS ms, json_extract_string(after, '$.status') AS status,
+    CAST(json_extract(after, '$.store_id') AS BIGINT) AS store_id,
+    [file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END] AS position
+  FROM kept WHERE table_name = 'orders' AND after IS NOT NULL
+), placed AS (
+  SELECT DISTINCT ON (id) * FROM recs WHERE op = 'c' ORDER BY id, position
+), finished AS (
+  SELECT p.id, arg_min(r.ms, r.position) AS ms FROM placed p JOIN recs r ON r.id = p.id AND r.position > p.position AND r.status = 'DONE'
+  GROUP BY p.id
+)
+SELECT store_id, count(*) AS orders, count(f.ms) AS done, avg((f.ms - p.ms) / 1000.0) AS mean_seconds,
+  CAST(max((f.ms - p.ms) / 1000.0) AS DOUBLE) AS max_seconds
+FROM placed p LEFT JOIN finished f ON f.id = p.id
+WHERE coalesce(status, '') <> 'DONE' GROUP BY store_id
+"""
+
+RECOVER_MISSED_CHANGES = DECODED_FEED.replace(
+    "FROM change_feed", "FROM (SELECT * FROM change_feed UNION ALL BY NAME SELECT * FROM customer_feed)") + """
+, recs AS (
+  SELECT op, source_ts_ms AS ms, after, [file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END] AS position,
+    CAST(coalesce(json_extract(after, '$.id'), json_extract(before, '$.id')) AS BIGINT) AS id
+  FROM kept WHERE table_name = 'customers'
+), taken AS (SELECT max(ms) AS ms FROM recs WHERE op = 'r'),
+last AS (
+  SELECT id, arg_max(op, position) AS op, arg_max(after, position) AS after
+  FROM recs WHERE ms < (SELECT ms FROM taken) GROUP BY id
+), images AS (
+  SELECT id, after, true AS old FROM last WHERE op <> 'd'
+  UNION ALL
+  SELECT DISTINCT ON (id) id, after, false FROM recs WHERE op = 'r' AND ms = (SELECT ms FROM taken)
+), typed AS (
+  SELECT id, old, {'id': id, 'name': json_extract_string(after, '$.name'), 'phone_number': json_extract_string(after, '$.phone_number'),
+    'updated_at': make_timestamp(CAST(json_extract(after, '$.updated_at') AS BIGINT) * 1000)} AS image
+  FROM images
+)
+SELECT id, CASE WHEN b.image IS NULL THEN 'c' WHEN a.image IS NULL THEN 'd' ELSE 'u' END AS op, b.image AS before, a.image AS after
+FROM (SELECT * FROM typed WHERE old) b FULL JOIN (SELECT * FROM typed WHERE NOT old) a USING (id)
+WHERE b.image IS DISTINCT FROM a.image
+"""

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["landing_files", "shops", "products", "categories", "pay_methods", "members",
-          "order_heads", "order_lines", "change_feed"]
+          "order_heads", "order_lines", "change_feed", "customer_feed"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -28,6 +28,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):

@@ -197,3 +197,17 @@ def test_joined_objects_and_single_quotes_are_malformed_and_a_null_schema_is_unw
     feed = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp timestamp")
     got = {r.offset: (r.status, r.op) for r in cdc.decode(feed).collect()}
     assert got == {0: ("malformed", None), 1: ("malformed", None), 2: ("change", "d"), 3: ("change", "u")}
+
+
+def test_recovered_changes_can_be_replayed_from_their_records(spark):
+    """The customers are made up."""
+    row = "struct<id:bigint,name:string,phone_number:string,updated_at:timestamp_ntz>"
+    missed = spark.sql(f"""SELECT 1L AS id, 'c' AS op, CAST(null AS {row}) AS before,
+        named_struct('id', 1L, 'name', 'An', 'phone_number', '1', 'updated_at', TIMESTAMP_NTZ '2026-01-02 03:04:05') AS after""")
+    place = {"file": "log.000007", "pos": 40, "row": 0, "ts_ms": 9}
+    records = cdc.change_records(missed, "id", "shopdb", "customers", datetime_columns=("updated_at",), place=place)
+    feed = records.selectExpr("CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value", "topic", "0 AS partition",
+                              "0L AS offset", "current_timestamp() AS timestamp")
+    changes = cdc.shop_changes(feed, ("customers",))
+    assert changes.select("file_no", "pos", "source_ts_ms").first() == (7, 40, 9)
+    assert cdc.compact(changes, "customers").collect() == missed.select("after.*").collect()

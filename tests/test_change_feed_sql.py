@@ -20,6 +20,9 @@ CASES = [
     ("cdc_replay_keyless", sql.CDC_REPLAY_KEYLESS),
     ("cdc_rebuild_order_details", sql.CDC_REBUILD_ORDER_DETAILS),
     ("cdc_snapshot_then_stream", sql.CDC_SNAPSHOT_THEN_STREAM),
+    ("store_hourly_revenue", sql.STORE_HOURLY_REVENUE),
+    ("order_completion_times", sql.ORDER_COMPLETION_TIMES),
+    ("recover_missed_changes", sql.RECOVER_MISSED_CHANGES),
 ]
 
 
