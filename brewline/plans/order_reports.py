@@ -10,6 +10,7 @@ validation; product-level figures join accepted lines to their header once.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -307,3 +308,34 @@ def basket_rules(lines: DataFrame, top: int = 3) -> DataFrame:
 def basket_recommender(spark: SparkSession, folder: str) -> DataFrame:
     """Top suggestions per product, learned from accepted orders."""
     return basket_rules(verdict_for(spark, folder).accepted_lines)
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2026, 5, 1),
+                            last_day: dt.date = dt.date(2026, 5, 31), prior_weeks: float = 52.0) -> DataFrame:
+    """Units of each product to expect per day, and the units sold, to bake and stock ahead.
+
+    The forecast is the product's mean on that weekday before ``first_day``,
+    drawn towards its mean over all days as if ``prior_weeks`` more weeks had
+    shown that. Days without sales count as zero; a product never sold gets 0.
+    """
+    ensure_checkpoint_dir(spark)
+    v = verdict_for(spark, folder)
+    units = _lines_with_head(v, "order_date").groupBy("product_id", F.col("order_date").alias("day")).agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units")).checkpoint()
+    start = _rounded_heads(v).agg(F.min("order_date")).first()[0] or first_day
+    before = {k: 0 for k in range(7)}
+    for k in range((first_day - start).days):
+        before[(start + dt.timedelta(days=k)).weekday()] += 1
+    known_days = max(sum(before.values()), 1)
+    history = units.filter(F.col("day") < F.lit(first_day)).groupBy("product_id", F.weekday("day").alias("weekday")).agg(
+        F.sum("units").alias("units"))
+    means = history.groupBy("product_id").agg(
+        (F.sum("units") / known_days).alias("mean"), F.map_from_entries(F.collect_list(F.struct("weekday", "units"))).alias("by_weekday"))
+    seen = F.element_at(F.array(*[F.lit(before[k]) for k in range(7)]), F.weekday("day") + 1)
+    sold = F.coalesce(F.try_element_at("by_weekday", F.weekday("day")), F.lit(0))
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    return (ShopData(spark, folder).products.select(F.col("id").alias("product_id")).distinct().select("product_id", days.alias("day"))
+            .join(means, "product_id", "left").join(units, ["product_id", "day"], "left")
+            .select("product_id", "day",
+                    F.greatest(F.coalesce((sold + prior_weeks * F.col("mean")) / (seen + prior_weeks), F.lit(0.0)), F.lit(0.0)).alias("forecast"),
+                    F.coalesce("units", F.lit(0)).alias("actual")))

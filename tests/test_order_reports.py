@@ -41,3 +41,22 @@ def test_report_on_odd_rows(spark, name, query):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(getattr(reports, name)(spark, odd), query, odd)
+
+
+def test_forecast_is_no_worse_than_the_mean_day(spark, sf001):
+    import datetime as dt
+    first = dt.date(2026, 5, 1)
+    got = reports.forecast_product_demand(spark, sf001).collect()
+    sales = reports.product_daily_sales(spark, sf001).collect()
+    start = min(r.order_date for r in sales)
+    sold = {(r.product_id, r.order_date): r.units for r in sales}
+    mean = {}
+    for (product, day), units in sold.items():
+        if day < first:
+            mean[product] = mean.get(product, 0) + units / (first - start).days
+    assert len({(r.product_id, r.day) for r in got}) == len(got) == 31 * len({r.product_id for r in got})
+    assert all(r.actual == sold.get((r.product_id, r.day), 0) and r.forecast >= 0 for r in got)
+    error = sum(abs(r.forecast - r.actual) for r in got)
+    plain = sum(abs(mean.get(r.product_id, 0) - r.actual) for r in got)
+    print("forecast", error / len(got), "plain", plain / len(got))
+    assert error <= 1.05 * plain
