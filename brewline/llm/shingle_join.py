@@ -4,13 +4,15 @@ Every distinct text gets a signature of TREES paths with DEPTH labels each.
 Texts whose paths in some tree start with the same labels meet there. How many
 labels must agree follows from the similarity and the recall asked for. The
 texts of one such prefix are sorted by path, which makes them a trie: small
-branches compare all their texts, large ones only representatives of longer
-prefixes. So the number of compared pairs stays in proportion to the texts.
-Signatures discard hopeless pairs; the others are verified on their shingles.
-
-Verified links settle the classes. As every link lies inside one class, links
-are then counted there between all its different texts, in blocks of bounded
-size that return one count per text and never a pair.
+branches compare all their texts, large ones first only representatives of
+longer prefixes. Signatures discard hopeless pairs; the others are verified on
+their shingles. That joins most texts of a large prefix at little cost. Those
+that are still apart from its largest class are then compared with all its
+texts, in blocks of bounded size that return one link per text.
+
+All these links settle the classes. As every link lies inside one class, links
+are then counted there between all its different texts, in blocks that return
+one count per text and never a pair.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from brewline.functions.joins import bounded_broadcast
 from brewline.llm.blocks import mix, shingle_hashes, text_blocks, word_hashes
 from brewline.llm.groups import whole_groups
+from brewline.llm.vector_duplicates import _roots
 from brewline.operators.graph import components_of_links
 from brewline.session import ensure_checkpoint_dir
 
@@ -73,7 +76,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def trie_pairs(paths: np.ndarray, first: int, depth: int) -> list[np.ndarray]:
-    """Index pairs to compare among texts sorted by path, whose first ``depth`` labels agree."""
+    """Index pairs to compare first among texts sorted by path, whose first ``depth`` labels agree.
+
+    Up to BRANCH_ROWS texts these are all pairs.
+    """
     n = len(paths)
     if n <= BRANCH_ROWS:
         return [np.stack(np.triu_indices(n, 1)) + first]
@@ -182,6 +188,59 @@ def _neighbours(similarity: float):
     return neighbours
 
 
+def _block_links(similarity: float):
+    """For each text of a block that is similar to another, the smallest id it is linked with there."""
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, 3):
+            low, high, side, ids = (table.column(k).to_numpy() for k in range(1, 5))
+            sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")]
+            sizes = np.array([len(s) for s in sets])
+            ends = np.append(starts, len(ids)) if starts[-1] < len(ids) else starts
+            for first, last in zip(ends[:-1], ends[1:]):
+                order = first + np.argsort(ids[first:last])
+                a = np.flatnonzero(side[order] == low[first])
+                b = np.flatnonzero(side[order] == high[first])
+                if not len(a) or not len(b):
+                    continue
+                shared = shared_counts([sets[k] for k in order[a]], [sets[k] for k in order[b]])
+                x, y = np.nonzero(shared >= similarity * (sizes[order[a]][:, None] + sizes[order[b]] - shared))
+                root = _roots(len(order), a[x], b[y])
+                moved = np.flatnonzero(root != np.arange(len(order)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[order[root[moved]]]), pa.array(ids[order[moved]])], names=["a", "b"])
+    return linked
+
+
+def missing_links(buckets: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """(a, b): links that join all similar texts of a bucket which ``classes`` still keeps apart.
+
+    ``buckets`` has bucket and doc_id. The texts outside the largest class of a
+    bucket are compared with each other and with that class. Both sides are
+    dealt out in slices, and every two slices meet in a group of their own.
+    """
+    placed = buckets.join(classes, buckets["doc_id"] == classes["node"], "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+    largest = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("rows")).groupBy("bucket").agg(
+        F.max(F.struct("rows", "class_id")).alias("top"), F.sum("rows").alias("rows")).where("rows > top.rows").select(
+        "bucket", F.col("top.class_id").alias("largest")).checkpoint()
+    apart = placed.join(bounded_broadcast(largest), "bucket").select(
+        "bucket", "doc_id", (F.col("class_id") == F.col("largest")).alias("settled")).join(sets, "doc_id")
+
+    def slices(settled: bool):
+        mine = F.col("settled") == settled
+        return F.greatest(F.ceil(F.count_if(mine) / slice_rows),
+                          F.ceil(F.sum(F.when(mine, F.octet_length("shingles")).otherwise(0)) / SLICE_BYTES)).cast("int")
+
+    plan = apart.groupBy("bucket").agg(slices(False).alias("open"), slices(True).alias("closed")).checkpoint()
+    # Slices of settled texts are numbered after the others and meet only those.
+    own = F.xxhash64("doc_id")
+    dealt = apart.join(bounded_broadcast(plan), "bucket").withColumn(
+        "slice", F.when(F.col("settled"), F.col("open") + F.pmod(own, "closed")).otherwise(F.pmod(own, "open")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("open") + F.when(F.col("settled"), 0).otherwise(F.col("closed")) - 1))).select(
+        "bucket", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "doc_id", "shingles")
+    return dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(
+        _block_links(similarity), "a long, b long").distinct()
+
+
 def count_neighbours(members: DataFrame, similarity: float, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """(doc_id, near): the documents of its class that each text is similar to, copies counted one by one.
 
@@ -223,10 +282,11 @@ def join_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
     planted = copies.select(F.col("copy_of").alias("doc_id"), "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "*", F.expr(f"substring(labels, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("path")).withColumn(
         "bucket", F.xxhash64("tree", F.expr(f"substring(path, 1, {2 * prefix})")))
-    hot = planted.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("doc_id").alias("head")).where(
-        F.col("rows") > bucket_rows).checkpoint()
+    large = planted.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("doc_id").alias("head")).where(
+        F.col("rows") > min(BRANCH_ROWS, bucket_rows)).checkpoint()
+    hot = large.where(F.col("rows") > bucket_rows)
     hot_buckets = bounded_broadcast(hot)
-    # A bucket too large for a task is dealt out by whole paths, and each text also meets the bucket's head.
+    # At first, a bucket too large for a task is dealt out by whole paths, and each text also meets the bucket's head.
     split = F.xxhash64("bucket", "path", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rows") / bucket_rows)))
     dealt = planted.join(hot_buckets, "bucket", "left").select(
         F.when(F.col("rows").isNull(), F.col("bucket")).otherwise(split).alias("bucket"), "path", "doc_id", "tree", "labels")
@@ -236,14 +296,18 @@ def join_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
         pairs = pairs.union(planted.join(hot_buckets, "bucket").where("doc_id <> head").select("head", "doc_id"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
+    crowded = planted.select("bucket", "doc_id").join(bounded_broadcast(large.where(F.col("rows") <= bucket_rows).select("bucket")), "bucket").checkpoint()
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("doc_id")).distinct().checkpoint()
     sets = texts.join(bounded_broadcast(ids), "doc_id", "left_semi").mapInArrow(
         _shingle_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
     links = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "a_set"}), "a").join(
         sets.withColumnsRenamed({"doc_id": "b", "shingles": "b_set"}), "b").select("a", "b", "a_set", "b_set").mapInArrow(
         _verified(similarity), "a long, b long").checkpoint()
 
-    classes = components_of_links(links, "a", "b")
+    classes = components_of_links(links, "a", "b").checkpoint()
+    missing = missing_links(crowded, classes, sets, similarity, slice_rows).checkpoint()
+    if not missing.isEmpty():
+        classes = components_of_links(classes.select(F.col("component").alias("a"), F.col("node").alias("b")).union(missing), "a", "b")
     sizes = copies.groupBy("copy_of").agg(F.max("copies").alias("copies"))
     members = classes.select(F.col("component").alias("class_id"), F.col("node").alias("doc_id")).join(
         sizes.withColumnRenamed("copy_of", "doc_id"), "doc_id").join(sets, "doc_id")

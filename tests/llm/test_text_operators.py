@@ -124,6 +124,23 @@ def test_shingle_join_finds_the_classes_of_brute_force(spark):
         assert all(got[k].kept == (root[k] == k) for k in got)
 
 
+def edited_copies(n):
+    """``n`` copies of a text that are similar to it, but not to each other, and then the text."""
+    draw, out = random.Random(4), []
+    base = words(draw, 400)
+    for copy in range(n):
+        near = list(base)
+        for part in range(8):
+            near[part * 50 + draw.randrange(5, 45)] = f"edit{copy}"
+        out.append(" ".join(near))
+    return [*out, " ".join(base)]
+
+
+def test_many_edited_copies_of_one_text_are_one_class(spark):
+    found = shingle_join.join_near_duplicates(docs(spark, edited_copies(300)))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 def test_benchmark_text_is_found_through_replaced_words(spark):
     draw = random.Random(8)
     item, noise = words(draw, 30), words(draw, 400, 10**9)
