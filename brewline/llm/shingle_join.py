@@ -296,7 +296,7 @@ def join_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
         pairs = pairs.union(planted.join(hot_buckets, "bucket").where("doc_id <> head").select("head", "doc_id"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
 
-    crowded = planted.select("bucket", "doc_id").join(bounded_broadcast(large.where(F.col("rows") <= bucket_rows).select("bucket")), "bucket").checkpoint()
+    crowded = planted.select("bucket", "doc_id").join(bounded_broadcast(large.select("bucket")), "bucket").checkpoint()
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("doc_id")).distinct().checkpoint()
     sets = texts.join(bounded_broadcast(ids), "doc_id", "left_semi").mapInArrow(
         _shingle_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint()

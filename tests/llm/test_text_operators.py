@@ -141,6 +141,11 @@ def test_many_edited_copies_of_one_text_are_one_class(spark):
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def test_copies_in_a_bucket_too_large_for_a_task_are_one_class(spark):
+    found = shingle_join.join_near_duplicates(docs(spark, edited_copies(300)), bucket_rows=40, slice_rows=50)
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 def test_benchmark_text_is_found_through_replaced_words(spark):
     draw = random.Random(8)
     item, noise = words(draw, 30), words(draw, 400, 10**9)
