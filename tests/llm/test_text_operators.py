@@ -205,6 +205,16 @@ def test_network_gradients_agree_with_differences():
         assert (loss[0] - loss[1]) / 2e-3 == pytest.approx(found[name][at], rel=0.02, abs=1e-4), name
 
 
+def test_network_learns_from_documents_outside_the_sample(spark, labelled):
+    path = default_tokenizer_path()
+    tokenizer = load_tokenizer(path)
+    classes, network, _ = attention_lm.train_network(labelled, path, sample_docs=0, steps=1)
+    counts = np.bincount(np.concatenate([attention_lm.plain_ids(tokenizer, r.text) for r in labelled.collect()]), minlength=tokenizer.size + 1)
+    counts[-1] = labelled.count()
+    expected = attention_lm.Classes.build(counts, np.append(tokenizer.starting_with(b" "), False))
+    assert np.array_equal(classes.log_share, expected.log_share) and network.weights["bias"].any()
+
+
 def test_scores_match_word_counts_and_beat_them(spark, labelled):
     rows = labelled.select("doc_id", "text").union(docs(spark, [None, "", "KATOMI  neverseen word"]).select(-F.col("doc_id") - 1, "text"))
     train = labelled.where("doc_id < 200").select("doc_id", "text")
