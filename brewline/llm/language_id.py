@@ -185,13 +185,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   pa.array(n, pa.int64())], names=["lang", "gram", "n"])
 
 
-def train(docs: DataFrame, docs_per_language: int = 500, most_grams: int = 2_000_000) -> LanguageModels:
+def train(docs: DataFrame, docs_per_language: int = 500) -> LanguageModels:
     """Models of every non-null ``lang`` in ``docs`` (doc_id, text, lang).
 
     They are fitted on about ``docs_per_language`` whole texts of each
-    language; a fifth of these is held back to calibrate rejection. Grams below
-    one in ``most_grams`` of all occurrences are left out, so no more than that
-    many reach the driver.
+    language; a fifth of these is held back to calibrate rejection. Every gram of
+    the others counts, so a language's model does not depend on the size of others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
@@ -199,8 +198,7 @@ def train(docs: DataFrame, docs_per_language: int = 500, most_grams: int = 2_000
     held = fold(F.col("doc_id"), 5) == 0
     counted = sample.where(~held).select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    models = fit(counted.where(F.col("n") >= total / most_grams).orderBy("lang", "gram").toPandas())
+    models = fit(counted.orderBy("lang", "gram").toPandas())
     if models.languages:
         found = _entropy_rows(sample.where(held), models).toPandas()
         models.calibrate(found["best"].to_numpy(), found["entropy"].to_numpy(), found["chars"].to_numpy())

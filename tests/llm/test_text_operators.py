@@ -179,6 +179,17 @@ def test_languages_of_held_out_texts(spark, labelled):
     assert {r.lang_pred for r in none.collect()} == {"und"}
 
 
+def test_a_large_language_takes_no_grams_from_a_small_one(spark):
+    draw = random.Random(6)
+    pool = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(300)]
+    rows = [(k, " ".join(draw.choices(pool, k=6_000)), "large") for k in range(100)]
+    rows += [(k, "".join(draw.choices("rstuvwxyz", k=60)), "small") for k in range(100, 120)]
+    models = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    taught = [text for k, text, lang in rows if lang == "small" and zlib.crc32(str(k).encode()) % 5]
+    for codes, owners in language_id.text_pieces(taught):
+        assert np.isin(language_id.gram_hashes(codes)[language_id.ORDER][owners >= 0], models.grams[language_id.ORDER]).all()
+
+
 def test_quality_of_held_out_texts(spark, labelled):
     model = quality.train(labelled.where("doc_id < 160").drop("quality"), labelled.select("doc_id", "quality"))
     got = quality.score_quality(labelled.where("doc_id >= 160"), model).join(labelled, "doc_id").collect()
