@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from brewline.llm import attention_lm, chat_format, decontamination, language_id, packing, quality, shingle_join, token_counts, url_filter
 from brewline.llm.tokenizer import default_tokenizer_path, load_tokenizer
 
@@ -238,3 +239,9 @@ def test_scores_match_word_counts_and_beat_them(spark, labelled):
         assert got[r.doc_id].base_score == pytest.approx(base) and got[r.doc_id].n_tokens == len(mine)
         assert got[r.doc_id].n_known == sum(w in counts for w in mine)
     assert sum(got[k].score - got[k].base_score for k in range(200, 240)) > 0
+
+
+def test_near_duplicate_stage_keeps_texts_without_an_id_of_their_own(spark):
+    rows = [(None, "no id"), (1, "first text"), (1, "second text"), (1, "second text"), (2, "third text"), (3, "third text")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[2], rows[4]], key=str)
