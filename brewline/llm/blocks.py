@@ -98,6 +98,26 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray =
     return hashes, np.array([0, len(hashes)])
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges that follow one another; A-Z count as a-z.
+
+    Equal ranges have equal hashes in every block, task and run. Ranges are
+    hashed in pieces, so memory follows BLOCK_BYTES or the longest range.
+    """
+    hashes, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        at = int(starts[first])
+        last = max(first + 1, int(np.searchsorted(ends, at + BLOCK_BYTES, side="right")))
+        piece = data[at:ends[last - 1]]
+        up, down = _powers(max(2 * BLOCK_BYTES, 1 << len(piece).bit_length()))
+        total = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(_FOLDED[piece] * up[:len(piece)], out=total[1:])
+        low, high = starts[first:last] - at, ends[first:last] - at
+        hashes[first:last] = mix((total[high] - total[low]) * down[low])
+        first = last
+    return hashes
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's runs of ``size`` words, and their row offsets.
 
