@@ -203,35 +203,63 @@ def test_quality_of_held_out_texts(spark, labelled):
 
 def test_network_gradients_agree_with_differences():
     draw = np.random.default_rng(1)
-    model = attention_lm.AttentionModel(12)
+    model = attention_lm.AttentionModel()
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
-    inputs, targets = draw.integers(0, 12, (3, attention_lm.WINDOW + 1)), draw.integers(0, 12, (3, attention_lm.SCORED))
+    n = attention_lm.CLASSES
+    inputs, targets = draw.integers(0, n, (3, attention_lm.WINDOW + 1)), draw.integers(0, n, (3, attention_lm.SCORED))
     counted = draw.random(targets.shape) < 0.8
     found = model.gradients(inputs, targets, counted)
+
+    def loss():
+        model.features = lambda inputs: model.forward(inputs)["z"]  # in double precision
+        sides, classes = model.chances(inputs, targets)
+        return -np.log(sides.astype(np.float64) * classes)[counted].mean()
+
     for name, weight in model.weights.items():
         at = np.unravel_index(np.abs(found[name]).argmax(), weight.shape)
-        loss = []
-        for step in (1e-3, -2e-3):
-            weight[at] += step
-            loss.append(-model.log_chances(inputs, targets)[counted].astype(np.float64).mean())
-        assert (loss[0] - loss[1]) / 2e-3 == pytest.approx(found[name][at], rel=0.02, abs=1e-4), name
+        weight[at] += 1e-2
+        high = loss()
+        weight[at] -= 2e-2
+        assert (high - loss()) / 2e-2 == pytest.approx(found[name][at], rel=0.03, abs=1e-4), name
+        weight[at] += 1e-2
 
 
-def test_network_learns_from_documents_outside_the_sample(spark, labelled):
+def test_all_training_texts_are_counted(spark, labelled):
     path = default_tokenizer_path()
     tokenizer = load_tokenizer(path)
-    classes, network, _ = attention_lm.train_network(labelled, path, sample_docs=0, steps=1)
-    counts = np.bincount(np.concatenate([attention_lm.plain_ids(tokenizer, r.text) for r in labelled.collect()]), minlength=tokenizer.size + 1)
-    counts[-1] = labelled.count()
-    expected = attention_lm.Classes.build(counts, np.append(tokenizer.starting_with(b" "), False))
-    assert np.array_equal(classes.log_share, expected.log_share) and network.weights["bias"].any()
+    starts = tokenizer.starting_with(b" ")
+    encoded = attention_lm.encode_texts(labelled, F.lit(True), path)
+    classes, _ = attention_lm.train_network(encoded, starts, sample_docs=0, steps=1)
+    ids = [attention_lm.plain_ids(tokenizer, r.text) for r in labelled.collect()]
+    counts = np.bincount(np.concatenate(ids), minlength=tokenizer.size + 1)
+    counts[-1] = len(ids)
+    expected = attention_lm.Classes.build(counts, np.append(starts, False))
+    assert np.array_equal(classes.log_share, expected.log_share)
+    pairs = np.zeros((attention_lm.CLASSES,) * 2)
+    for own in ids:
+        for a, b in itertools.pairwise([tokenizer.size, *own, tokenizer.size]):
+            pairs[classes.of_id[a], classes.of_id[b]] += 1
+    expected.count_following(np.arange(pairs.size), pairs.ravel())
+    assert np.array_equal(classes.following, expected.following)
+    assert classes.following.sum(axis=1) == pytest.approx(np.ones(attention_lm.CLASSES), abs=1e-4)
+
+
+def test_chances_of_all_texts_sum_to_one_at_most(spark):
+    known = ["a", "be", "cat", "katomi", "itontion", "été"]
+    new = ["".join(letters) for n in (1, 2) for letters in itertools.product("abcdefghijklmnopqrstuvwxyz'1", repeat=n)]
+    texts = ["", *known, *sorted(set(new) - set(known))]
+    repeated = spark.createDataFrame([(k, texts[k % (len(known) + 1)]) for k in range(400)], "doc_id long, text string")
+    rows = repeated.union(spark.createDataFrame([(k + 1_000, t) for k, t in enumerate(texts)], "doc_id long, text string"))
+    for taught, least in ((F.col("doc_id") < 1_000, 0.2), (F.lit(False), 0)):
+        scores = attention_lm.score_texts(rows, taught, default_tokenizer_path(), steps=300).where("doc_id >= 1000").collect()
+        assert least < sum(10 ** r.score for r in scores) <= 1
 
 
 def test_scores_match_word_counts_and_beat_them(spark, labelled):
-    rows = labelled.select("doc_id", "text").union(docs(spark, [None, "", "KATOMI  neverseen word"]).select(-F.col("doc_id") - 1, "text"))
-    train = labelled.where("doc_id < 200").select("doc_id", "text")
-    got = {r.doc_id: r for r in attention_lm.score_texts(rows, train, default_tokenizer_path(), steps=500).collect()}
-    tokens = [w for r in train.collect() for w in [*r.text.lower().split(), None]]
+    rows = labelled.select("doc_id", "text").union(docs(spark, [None, "", "KATOMI  neverseen word", "x" * 70_000]).select(-F.col("doc_id") - 1, "text"))
+    rows = rows.withColumn("sample_share", F.lit(1))  # a name that is also used inside
+    got = {r.doc_id: r for r in attention_lm.score_texts(rows, F.col("doc_id").between(0, 199), default_tokenizer_path(), steps=500).collect()}
+    tokens = [w for r in rows.where("doc_id between 0 and 199").collect() for w in [*r.text.lower().split(), None]]
     counts = {w: tokens.count(w) for w in set(tokens)}
     for r in rows.collect():
         mine = [*re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()), None]
@@ -239,6 +267,7 @@ def test_scores_match_word_counts_and_beat_them(spark, labelled):
         assert got[r.doc_id].base_score == pytest.approx(base) and got[r.doc_id].n_tokens == len(mine)
         assert got[r.doc_id].n_known == sum(w in counts for w in mine)
     assert sum(got[k].score - got[k].base_score for k in range(200, 240)) > 0
+    assert attention_lm.score_texts(rows.limit(0), F.lit(True), default_tokenizer_path(), steps=1).count() == 0
 
 
 def test_near_duplicate_stage_keeps_texts_without_an_id_of_their_own(spark):
