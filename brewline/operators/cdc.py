@@ -85,7 +85,8 @@ def decode(feed: DataFrame) -> DataFrame:
         F.col("_m.schema").isNotNull() | F.array_contains(F.json_object_keys("value_text"), "schema"))
     bare = F.struct(*[F.col(f"_m.{c}").alias(c)
                       for c in ("before", "after", "source", "op", "ts_ms", "_corrupt")])
-    key_wrapped = F.col("_kw.schema").isNotNull() & F.col("_kw.payload").isNotNull()
+    key_wrapped = F.col("_kw.payload").isNotNull() & (
+        F.col("_kw.schema").isNotNull() | F.array_contains(F.json_object_keys("key_text"), "schema"))
     trimmed = F.trim("value_text")
     df = df.select(
         "topic", "partition", "offset", "timestamp", "key_text", "value_text",
@@ -224,7 +225,7 @@ def rekey(changes: DataFrame, partitions: int = 6) -> DataFrame:
             .withColumn("new_partition",
                         F.pmod(F.xxhash64("new_key"), F.lit(partitions)).cast("int"))
             .repartition("new_partition")
-            .sortWithinPartitions("new_partition", "file_no", "pos", "row"))
+            .sortWithinPartitions("new_partition", position()))
 
 
 def publish(changes: DataFrame) -> DataFrame:

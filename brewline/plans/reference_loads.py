@@ -136,6 +136,11 @@ def _tagged(results: dict[str, LoadResult], accepted: bool) -> DataFrame:
     return union
 
 
+def rejected_lines(results: dict[str, LoadResult]) -> DataFrame:
+    """Refused lines of all tables with their reasons."""
+    return _tagged(results, False).select("path", "line_no", "table_name", "reasons")
+
+
 REFERENCE_SPECS = (PRODUCT_CATEGORY, PAYMENT_METHOD, STORE, PRODUCTS, CUSTOMERS)
 
 
@@ -156,7 +161,7 @@ def publish_load(spark: SparkSession, results: dict[str, LoadResult], target: st
     for table in LOAD_ORDER:
         rows_of(results[table], as_of).write.mode("overwrite").parquet(
             os.path.join(target, table, f"load_id={load_id}"))
-    _tagged(results, False).select("path", "line_no", "table_name", "reasons").write.mode(
+    rejected_lines(results).write.mode(
         "overwrite").parquet(os.path.join(target, "_rejects", f"load_id={load_id}"))
     _tagged(results, True).filter(F.size("warnings") > 0).select(
         "path", "line_no", "table_name", "warnings").write.mode("overwrite").parquet(
@@ -222,7 +227,7 @@ def _results(spark: SparkSession, folder: str) -> dict[str, LoadResult]:
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return _tagged(_results(spark, folder), False).select("path", "line_no", "table_name", "reasons")
+    return rejected_lines(_results(spark, folder))
 
 
 def load_warnings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Landing CSV files stored one physical line per row.
 
 The landing table holds ``line_id`` (ascending in file order), ``path``,
-``line_no`` and ``line``. Splitting happens with JVM regular expressions, so a
+``line_no`` and ``line``. Splitting happens with Spark's own text functions, so a
 file of any size is split in parallel, line by line, with no Python in the
-loop. The dialect: comma separated; a double-quoted field may hold commas and
+loop, and in a time that grows with the length of the line. The dialect: comma separated; a double-quoted field may hold commas and
 doubled quotes; one trailing carriage return per line is dropped; an empty
 field, ``NULL`` or ``\\N`` is null whether quoted or not; every other text is
 kept exactly, without trimming or normalisation.
@@ -14,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A comma is a separator when an even number of quotes follows it to the end
-# of the line, i.e. when it is outside any quoted field.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NULL_MARKERS = ["", "NULL", "\\N"]
 BOM = "\ufeff"
 
@@ -28,13 +25,24 @@ def strip_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Positional fields of one CSV line, unquoted, null markers as null."""
-    return F.transform(F.split(strip_line(line), SEPARATOR, -1), _unquote)
+    return _fields(strip_line(line))
+
+
+def _fields(line: Column) -> Column:
+    """Split at the commas outside quotes.
+
+    Between a line's quotes, every other piece lies outside any quoted field.
+    Its commas become line breaks, which no physical line holds, and the line
+    is put together again and split there.
+    """
+    outside = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece))
+    return F.transform(F.split(F.array_join(outside, '"'), "\n", -1), _unquote)
 
 
 def _unquote(field: Column) -> Column:
     """Strip the quotes of a quoted field, undouble inner quotes, map null markers."""
-    quoted = field.rlike('^"(?s:.*)"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(field)
     return F.when(value.isin(*NULL_MARKERS), F.lit(None).cast("string")).otherwise(value)
 
@@ -42,7 +50,7 @@ def _unquote(field: Column) -> Column:
 def header_names(line: Column) -> Column:
     """Column names from a header line: no leading BOM, no trailing CR."""
     cleaned = F.regexp_replace(strip_line(line), f"^{BOM}", "")
-    return F.transform(F.split(cleaned, SEPARATOR, -1), _unquote)
+    return _fields(cleaned)
 
 
 def first_lines(landing: DataFrame) -> DataFrame:

@@ -199,6 +199,21 @@ def test_joined_objects_and_single_quotes_are_malformed_and_a_null_schema_is_unw
     assert got == {0: ("malformed", None), 1: ("malformed", None), 2: ("change", "d"), 3: ("change", "u")}
 
 
+def test_a_wrapped_key_with_a_null_schema_is_unwrapped(spark):
+    keys = ['{"schema":null,"payload":{"id":7}}', '{"schema":{},"payload":{"id":7}}', '{"payload":7}', '{"id":7}']
+    rows = [(k, '{"op":"u"}', "t", 0, n, None) for n, k in enumerate(keys)]
+    feed = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp timestamp")
+    assert {r.key_value for r in cdc.decode(feed).collect()} == {"7"}
+
+
+def test_rekey_puts_a_snapshot_record_before_a_change_at_its_position(spark):
+    f = Feed()
+    for op in ("u", "r", "c"):
+        f.add("customers", {"id": 1}, op, None, customer(1), pos=5)
+    f.add("customers", {"id": 1}, "u", None, customer(1), pos=4)
+    assert [r.op for r in cdc.rekey(cdc.shop_changes(f.df(spark))).collect()][:2] == ["u", "r"]
+
+
 def test_recovered_changes_can_be_replayed_from_their_records(spark):
     """The customers are made up."""
     row = "struct<id:bigint,name:string,phone_number:string,updated_at:timestamp_ntz>"

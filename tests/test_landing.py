@@ -49,6 +49,15 @@ def test_split_honours_quotes_nulls_and_carriage_returns(spark):
     assert got[10] == (3, ["12", None, "x"])
 
 
+def test_very_long_lines_are_split(spark):
+    quoted = [f'"a,{k}"' for k in range(100_000)]
+    df = landing(spark, {"f.csv": ["h", ",".join(quoted), '"' + '""' * 1_000_000 + '",b', 'a"b,c"d,e']})
+    got = {r.line_no: r.fields for r in csv_scan_positional(df).collect()}
+    assert got[2] == [f"a,{k}" for k in range(100_000)]
+    assert got[3] == ['"' * 1_000_000, "b"]
+    assert got[4] == ['a"b,c"d', "e"]
+
+
 def test_payment_method_load_rules(spark):
     df = landing(spark, {"seed/payment_method.csv": [
         BOM + "id,method_name,bank\r",
