@@ -26,7 +26,7 @@ from brewline.session import ensure_checkpoint_dir
 RANKED_SHARE = 1 / 65_536
 TILE = 1_024
 DENSE_PAIRS = TILE * TILE // 16
-BUFFER_WORDS = 4_000_000
+BUFFER_WORDS = 1_000_000
 BITS = 27
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -45,8 +45,7 @@ class Level:
     hashes: np.ndarray  # hashes by rank
 
     def may_hold(self, units: np.ndarray) -> np.ndarray:
-        at = units & np.uint64((1 << BITS) - 1)
-        return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+        return _may_hold(self.bits, units)
 
     def rank(self, units: np.ndarray) -> np.ndarray:
         """Ranks of units, or -1."""
@@ -100,25 +99,24 @@ def _found_words(texts: pa.Array, langs: pa.Array) -> Iterator[Words]:
         yield Words(mix(range_hashes(data, starts, ends) ^ seeds[row + rows]), goes_on, row + rows, starts, ends, data)
 
 
-def _cells(left: np.ndarray, right: np.ndarray, left_level: Level, words: Level) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs as phrase hashes, and their counts."""
+def _cells(left: np.ndarray, right: np.ndarray, left_level: Level, words: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs and their counts."""
     a, b = left_level.rank(left), words.rank(right)
-    ranked = (a >= 0) & (b >= 0)
-    a, b = a[ranked], b[ranked]
-    tiles = len(left_level.hashes) // TILE + 1, len(words.hashes) // TILE + 1
-    tile = a // TILE * tiles[1] + b // TILE
-    found, counts = [joined_hash(left[~ranked], right[~ranked])], []
-    sparse = np.ones(len(a), bool)
-    for t in np.flatnonzero(np.bincount(tile, minlength=tiles[0] * tiles[1]) >= DENSE_PAIRS):
-        here = tile == t
-        sparse &= ~here
+    rest = np.ones(len(a), bool)
+    ranked = np.flatnonzero((a >= 0) & (b >= 0))
+    width = len(words.hashes) // TILE + 1
+    tile = a[ranked] // TILE * width + b[ranked] // TILE
+    lefts, rights, counts = [], [], []
+    for t in np.flatnonzero(np.bincount(tile) >= DENSE_PAIRS):
+        here = ranked[tile == t]
+        rest[here] = False
         n = np.bincount(a[here] % TILE * TILE + b[here] % TILE, minlength=TILE * TILE)
         cell = np.flatnonzero(n)
-        found.append(joined_hash(left_level.hashes[t // tiles[1] * TILE + cell // TILE], words.hashes[t % tiles[1] * TILE + cell % TILE]))
+        lefts.append(left_level.hashes[t // width * TILE + cell // TILE])
+        rights.append(words.hashes[t % width * TILE + cell % TILE])
         counts.append(n[cell])
-    found[0] = np.append(found[0], joined_hash(left_level.hashes[a[sparse]], words.hashes[b[sparse]]))
-    found[0], n = np.unique(found[0], return_counts=True)
-    return np.concatenate(found), np.concatenate([n, *counts])
+    _, first, n = np.unique(joined_hash(left[rest], right[rest]), return_index=True, return_counts=True)
+    return np.concatenate([left[rest][first], *lefts]), np.concatenate([right[rest][first], *rights]), np.concatenate([n, *counts])
 
 
 def _pair_counts(shared):
@@ -127,8 +125,8 @@ def _pair_counts(shared):
         levels, left, right, size = shared.value, [], [], 0
 
         def flush() -> pa.RecordBatch:
-            units, n = _cells(np.concatenate(left), np.concatenate(right), levels[-1], levels[0])
-            return pa.RecordBatch.from_arrays([pa.array(units.view(np.int64)), pa.array(n)], names=["unit", "n"])
+            a, b, n = _cells(np.concatenate(left), np.concatenate(right), levels[-1], levels[0])
+            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(n)], names=["left", "right", "n"])
 
         for batch in batches:
             for words in _found_words(batch.column(1), batch.column(0)):
@@ -147,71 +145,98 @@ def _pair_counts(shared):
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of words; rows with a language count all its words."""
+    """Partial counts of words with their language; rows without a word count all words of a language."""
+    names: dict[str, int] = {}
+    parts, codes, size = [], [], 0
+
     def flush() -> pa.RecordBatch:
-        units, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.nulls(len(units), pa.string()), pa.array(units.view(np.int64)), pa.array(n)], names=["lang", "unit", "n"])
+        units, first, n = np.unique(np.concatenate(parts), return_index=True, return_counts=True)
+        lang = pa.array(list(names), pa.string()).take(pa.array(np.concatenate(codes)[first]))
+        return pa.RecordBatch.from_arrays([lang, pa.array(units.view(np.int64)), pa.array(n)], names=["lang", "unit", "n"])
 
-    parts, size = [], 0
     for batch in batches:
         coded = batch.column(0).dictionary_encode()
-        totals = np.zeros(len(coded.dictionary), np.int64)
+        code = np.array([names.setdefault(lang, len(names)) for lang in coded.dictionary.to_pylist()], np.int32)[coded.indices.to_numpy()]
+        totals = np.zeros(len(names), np.int64)
         for words in _found_words(batch.column(1), batch.column(0)):
-            totals += np.bincount(coded.indices.to_numpy()[words.rows], minlength=len(totals))
+            codes.append(code[words.rows])
             parts.append(words.hashes)
+            totals += np.bincount(codes[-1], minlength=len(names))
             size += len(words.hashes)
             if size >= BUFFER_WORDS:
                 yield flush()
-                parts, size = [], 0
-        yield pa.RecordBatch.from_arrays([coded.dictionary.cast(pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(totals)],
+                parts, codes, size = [], [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(list(names), pa.string()), pa.nulls(len(names), pa.int64()), pa.array(totals)],
                                          names=["lang", "unit", "n"])
     if size:
         yield flush()
 
 
-def _described(shared, max_words: int):
-    """Text, parts and inner phrases of the phrases that may be frequent, each once a block."""
-    cut = pa.struct([("words", pa.int32()), ("left", pa.int64()), ("right", pa.int64())])
-
-    def lists(columns: list[np.ndarray], n: int, kind=np.int64) -> np.ndarray:
-        return np.stack(columns, axis=1).ravel().view(kind) if columns else np.zeros(0, kind)
-
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = shared.value
+def _word_texts(shared):
+    """The texts of the wanted words, each once a task; few others may be among them."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, seen = shared.value, np.zeros(0, np.uint64)
         for batch in batches:
-            langs = batch.column(0)
-            for words in _found_words(batch.column(1), langs):
-                units = [words.phrases(k)[0] for k in range(1, max_words + 1)]
-                for k in range(2, max_words + 1):
-                    at = np.flatnonzero(levels[k - 1].may_hold(units[k - 1]) & words.phrases(k)[1])
-                    at = at[np.unique(units[k - 1][at], return_index=True)[1]]
-                    n = len(at)
-                    text = [b" ".join(words.data[words.starts[j]:words.ends[j]].tobytes() for j in range(i, i + k)).lower().decode() for i in at]
-                    cuts = pa.StructArray.from_arrays(
-                        [pa.array(np.tile(np.arange(1, k, dtype=np.int32), n)),
-                         pa.array(lists([units[c - 1][at] for c in range(1, k)], n)),
-                         pa.array(lists([units[k - c - 1][at + c] for c in range(1, k)], n))], fields=list(cut))
-                    inner = [units[m - 1][at + j] for m in range(2, k) for j in range(k - m + 1)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(units[k - 1][at].view(np.int64)), langs.take(pa.array(words.rows[at])), pa.array(text, pa.string()),
-                         pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (k - 1)), cuts),
-                         pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(inner)), pa.array(lists(inner, n)))],
-                        names=["unit", "lang", "phrase", "cuts", "inner"])
-    return described
+            for words in _found_words(batch.column(1), batch.column(0)):
+                units, first = np.unique(words.hashes, return_index=True)
+                new = _may_hold(wanted, units) & ~np.isin(units, seen, assume_unique=True)
+                seen = np.union1d(seen, units[new])
+                text = [words.data[words.starts[i]:words.ends[i]].tobytes().lower().decode() for i in first[new]]
+                yield pa.RecordBatch.from_arrays([pa.array(units[new].view(np.int64)), pa.array(text, pa.string())], names=["word", "text"])
+    return found
 
 
-def _level(counts: DataFrame) -> Level:
-    """The bit table and ranks of counted units; both have a fixed largest size."""
+def _with_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Phrases with their hash, the two parts at every cut, and the shorter phrases inside."""
+    cut = pa.struct([("words", pa.int32()), ("left", pa.int64()), ("right", pa.int64())])
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        n = batch.num_rows
+        words = batch.column(2).flatten().to_numpy().view(np.uint64).reshape(n, -1)
+        k = words.shape[1]
+
+        def part(first: int, last: int) -> np.ndarray:
+            unit = words[:, first]
+            for i in range(first + 1, last):
+                unit = joined_hash(unit, words[:, i])
+            return unit.view(np.int64)
+
+        def rows(columns: list[np.ndarray]) -> np.ndarray:
+            return np.stack(columns, axis=1).ravel() if columns else np.zeros(0, np.int64)
+
+        cuts = pa.StructArray.from_arrays([pa.array(np.tile(np.arange(1, k, dtype=np.int32), n)), pa.array(rows([part(0, c) for c in range(1, k)])),
+                                           pa.array(rows([part(c, k) for c in range(1, k)]))], fields=list(cut))
+        inner = [part(i, i + m) for m in range(2, k) for i in range(k - m + 1)]
+        ends = np.arange(n + 1, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part(0, k)), *batch.columns, pa.ListArray.from_arrays(pa.array(ends * (k - 1)), cuts),
+             pa.ListArray.from_arrays(pa.array(ends * len(inner)), pa.array(rows(inner)))],
+            names=["unit", "lang", "n", "words", "cuts", "inner"])
+
+
+def _bit_table(units: DataFrame) -> np.ndarray:
+    """A bit for each value of the low BITS bits of the units."""
     place = F.col("unit").bitwiseAND((1 << BITS) - 1)
-    found = counts.groupBy(F.shiftright(place, 6).alias("at")).agg(
+    found = units.groupBy(F.shiftright(place, 6).alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, int((unit & {(1 << BITS) - 1}) & 63))")).alias("bits")).toArrow()
     bits = np.zeros(1 << BITS - 6, np.uint64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def _may_hold(bits: np.ndarray, units: np.ndarray) -> np.ndarray:
+    at = units & np.uint64((1 << BITS) - 1)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _level(counts: DataFrame) -> Level:
+    """The bit table and ranks of counted units; both have a fixed largest size."""
     total = counts.agg(F.sum("n")).first()[0] or 0
     top = counts.where(F.col("n") >= total * RANKED_SHARE).orderBy(F.desc("n"), "unit").toArrow()
     hashes = top["unit"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Level(bits, hashes[order], order, hashes)
+    return Level(_bit_table(counts), hashes[order], order, hashes)
 
 
 def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2_000, covered: int = 50) -> DataFrame:
@@ -232,21 +257,21 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counted = texts.mapInArrow(_word_counts, "lang string, unit long, n long").groupBy("lang", "unit").agg(F.sum("n").alias("n")).where(
-        (F.col("n") >= min_count) | F.col("lang").isNotNull()).checkpoint()
-    totals = counted.where("lang is not null").select("lang", "n")
-    counts = [counted.where("lang is null").select("unit", "n")]
-    levels = [_level(counts[0])]
+        (F.col("n") >= min_count) | F.col("unit").isNull()).checkpoint()
+    totals = counted.where("unit is null").select("lang", F.col("n").alias("all"))
+    shorter = counted.where("unit is not null").withColumn("words", F.array("unit"))
+    levels, known, phrases = [_level(shorter)], shorter.select("unit", "n"), None
     for _ in range(1, max_words):
-        pairs = texts.mapInArrow(_pair_counts(spark.sparkContext.broadcast(levels)), "unit long, n long")
-        counts.append(pairs.groupBy("unit").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
-        levels.append(_level(counts[-1]))
-    known = counts[0]
-    for more in counts[1:]:
-        known = known.union(more)
-    found = texts.mapInArrow(_described(spark.sparkContext.broadcast(levels), max_words),
-                             "unit long, lang string, phrase string, cuts array<struct<words: int, left: long, right: long>>, inner array<long>")
-    phrases = found.groupBy("unit").agg(*(F.any_value(c).alias(c) for c in ("lang", "phrase", "cuts", "inner"))).join(
-        known.withColumnRenamed("n", "a"), "unit").checkpoint()
+        pairs = texts.mapInArrow(_pair_counts(spark.sparkContext.broadcast(levels)), "left long, right long, n long").groupBy(
+            "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        before = bounded_broadcast(shorter.select(F.col("unit").alias("left"), "lang", "words"))
+        shorter = pairs.join(before, "left").select("lang", "n", F.array_append("words", F.col("right")).alias("words")).mapInArrow(
+            _with_parts, "unit long, lang string, n long, words array<long>, cuts array<struct<words: int, left: long, right: long>>, "
+                         "inner array<long>").checkpoint()
+        levels.append(_level(shorter))
+        known = known.union(shorter.select("unit", "n"))
+        phrases = shorter if phrases is None else phrases.union(shorter)
+    phrases = phrases.withColumnRenamed("n", "a")
 
     def count_of(part: str) -> DataFrame:
         return bounded_broadcast(known.select(F.col("unit").alias(part), F.col("n").alias(part[0])))
@@ -261,9 +286,17 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     longer = phrases.select(F.explode("inner").alias("unit"), "a").groupBy("unit").agg(F.max("a").alias("longest"))
     best = phrases.drop("cuts", "inner").join(longer, "unit", "left").where(
         F.col("longest").isNull() | (100 * F.col("longest") < covered * F.col("a"))).join(scored, "unit")
+    by_score = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"))
+    # Only phrases that can be among the first need their texts, which order equal ones.
+    first = best.withColumn("place", F.rank().over(by_score)).where(F.col("place") <= top).drop("place", "longest").checkpoint()
+    spelled = first.select("unit", F.posexplode("words").alias("at", "word"))
+    wanted = spark.sparkContext.broadcast(_bit_table(spelled.select(F.col("word").alias("unit"))))
+    names = texts.mapInArrow(_word_texts(wanted), "word long, text string").distinct()
+    phrase = spelled.join(names, "word").groupBy("unit").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("texts")).select(
+        "unit", F.array_join("texts.text", " ").alias("phrase"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= top).join(bounded_broadcast(totals), "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return first.join(phrase, "unit").withColumn("rank", rank).where(F.col("rank") <= top).join(bounded_broadcast(totals), "lang").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("all").alias("n"), "cut.score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,11 +82,11 @@ def test_dense_tiles_and_sorted_pairs_count_alike(monkeypatch):
     order = np.argsort(hashes[:2_500])
     level = collocations.Level(np.zeros(0, np.uint64), hashes[:2_500][order], order, hashes[:2_500])
     left, right = (hashes[np.minimum(draw.geometric(0.002, 50_000), 2_999)] for _ in range(2))
-    want = Counter(collocations.joined_hash(left, right).tolist())
+    want = Counter(zip(left.tolist(), right.tolist()))
     for dense in (10_000, 1):
         monkeypatch.setattr(collocations, "DENSE_PAIRS", dense)
-        units, n = collocations._cells(left, right, level, level)
-        assert dict(zip(units.tolist(), n.tolist())) == want and len(units) == len(want)
+        a, b, n = collocations._cells(left, right, level, level)
+        assert dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == want and len(a) == len(want)
 
 
 def test_hard_negatives_equal_brute_force(spark, monkeypatch):
