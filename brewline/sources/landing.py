@@ -11,7 +11,7 @@ kept exactly, without trimming or normalisation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NULL_MARKERS = ["", "NULL", "\\N"]
@@ -75,6 +75,43 @@ def csv_scan_positional(landing: DataFrame) -> DataFrame:
     return data_lines(landing).select("path", "line_no", "n_fields", "fields")
 
 
+def split_record(record: Column) -> Column:
+    """Positional fields of one record, whose quoted fields may hold line feeds."""
+    one_line = F.replace(F.replace(record, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    return F.transform(_fields(one_line), lambda f: F.replace(F.replace(f, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
+
+
+def join_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
+    """Put records together whose quoted fields span lines: (path, start, record).
+
+    A line begins a record if an even number of quotes stands before it in its
+    file. Files are cut into chunks of lines; each chunk counts its own quotes,
+    and a running sum over the chunks tells how many came before. So a large
+    file is read by many tasks. ``start`` orders the records of a file. A quote
+    that is never closed makes the rest of its file one record.
+    """
+    text = strip_line(F.col("line"))
+    lines = lines.select("path", F.struct("line_no", "line_id").alias("at"), text.alias("text"),
+                         F.floor(F.col("line_no") / chunk_lines).alias("chunk"),
+                         (F.length(text) - F.length(F.translate(text, '"', ""))).alias("quotes"))
+    earlier = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = lines.groupBy("path", "chunk").agg(F.sum("quotes").alias("n")).select(
+        "path", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("quotes_before"))
+    in_chunk = Window.partitionBy("path", "chunk").orderBy("at")
+    before = F.col("quotes_before") + F.sum("quotes").over(in_chunk) - F.col("quotes")
+    begun = lines.join(chunks, ["path", "chunk"]).withColumn("begins", before % 2 == 0).withColumn(
+        "start", F.last(F.when(F.col("begins"), F.col("at")), ignorenulls=True).over(in_chunk))
+    # Most records are one line and need no grouping.
+    is_whole = F.col("begins") & (F.col("quotes") % 2 == 0)
+    # A chunk may begin inside a record of an earlier one: its last start is carried over.
+    starts = begun.groupBy("path", "chunk").agg(F.max("start").alias("last")).select(
+        "path", "chunk", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    parts = begun.where(~is_whole).join(starts, ["path", "chunk"]).groupBy("path", F.coalesce("start", "carried").alias("start")).agg(
+        F.array_sort(F.collect_list(F.struct("at", "text"))).alias("parts"))
+    return begun.where(is_whole).select("path", "start", F.col("text").alias("record")).unionByName(
+        parts.select("path", "start", F.array_join("parts.text", "\n").alias("record")))
+
+
 BIGINT_TEXT = r"^-?[0-9]{1,18}$"
 DOUBLE_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
