@@ -183,12 +183,16 @@ def image(table: str, which: str) -> Column:
     return F.from_json(F.col(which), IMAGE_SCHEMAS[table])
 
 
+def image_columns(table: str) -> list[str]:
+    """Column names of a table's row images."""
+    return [f.split(" ")[0] for f in IMAGE_SCHEMAS[table].split(", ")]
+
+
 def typed_image_columns(table: str, struct_col: str) -> list[Column]:
     """Columns of a parsed image with shop types: epoch ms to zone-free times,
     0/1/false/true to boolean."""
     out = []
-    names = [f.split(" ")[0] for f in IMAGE_SCHEMAS[table].split(", ")]
-    for name in names:
+    for name in image_columns(table):
         c = F.col(f"{struct_col}.{name}")
         if name in DATETIME_COLUMNS.get(table, []):
             c = ntz_from_epoch_millis(c)
@@ -308,15 +312,23 @@ def replay_keyless(changes: DataFrame, table: str = "order_details") -> DataFram
     recs = (since_latest_snapshot(changes, table)
             .withColumn("_snap_image", F.when(F.col("op") == "r", F.col("after")))
             .dropDuplicates(["file_no", "pos", "row", "op", "_snap_image"]))
-    names = [f.split(" ")[0] for f in IMAGE_SCHEMAS[table].split(", ")]
-    signed = recs.select(F.explode(F.array(
+    return net_rows(recs, table)
+
+
+def net_rows(recs: DataFrame, table: str) -> DataFrame:
+    """The rows that remain of a table after records without repeats: each exact row as often as it was added and not taken away."""
+    counts = signed_rows(recs, table).groupBy(*image_columns(table)).agg(F.sum("_n").alias("_count"))
+    return repeat_rows(counts, "_count")
+
+
+def signed_rows(recs: DataFrame, table: str, *also: str) -> DataFrame:
+    """The full rows that records of a table add (_n = 1) or take away (_n = -1), in its typed columns, with the columns ``also``."""
+    signed = recs.select(*also, F.explode(F.array(
         F.struct(F.col("after").alias("_text"), F.lit(1).alias("_n")),
         F.struct(F.col("before").alias("_text"), F.lit(-1).alias("_n")))).alias("_i"))
     signed = signed.filter(F.col("_i._text").isNotNull()).select(
-        F.from_json("_i._text", IMAGE_SCHEMAS[table]).alias("_img"), F.col("_i._n").alias("_n"))
-    typed = signed.select(*typed_image_columns(table, "_img"), "_n")
-    counts = typed.groupBy(*names).agg(F.sum("_n").alias("_count"))
-    return repeat_rows(counts, "_count")
+        *also, F.from_json("_i._text", IMAGE_SCHEMAS[table]).alias("_img"), F.col("_i._n").alias("_n"))
+    return signed.select(*also, *typed_image_columns(table, "_img"), "_n")
 
 
 def deleted_keys(changes: DataFrame, table: str) -> DataFrame:

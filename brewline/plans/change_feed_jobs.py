@@ -125,7 +125,7 @@ def cdc_rebuild_order_details(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(lines, os.path.join(new_run_dir(spark, "order-lines"), "order_details"))
 
 
-def _dedupe_positions(changes: DataFrame) -> DataFrame:
+def dedupe_positions(changes: DataFrame) -> DataFrame:
     """One row per record: redeliveries share position and op; snapshot
     records, which share one position, differ by their image."""
     return (changes.withColumn("_snap", F.when(F.col("op") == "r", F.col("after")))
@@ -135,7 +135,7 @@ def _dedupe_positions(changes: DataFrame) -> DataFrame:
 
 def price_periods(changes: DataFrame) -> DataFrame:
     """Unit price periods per product from its change records."""
-    recs = _dedupe_positions(changes.filter(F.col("table_name") == "products"))
+    recs = dedupe_positions(changes.filter(F.col("table_name") == "products"))
     recs = recs.select("op", "file_no", "pos", "row", "source_ts_ms",
                        F.coalesce(cdc.image("products", "after")["id"],
                                   cdc.image("products", "before")["id"]).alias("id"),
@@ -149,7 +149,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_phone_history(spark: SparkSession, folder: str) -> DataFrame:
     changes = _changes(spark, folder, "customers")
-    recs = _dedupe_positions(changes.filter(F.col("table_name") == "customers"))
+    recs = dedupe_positions(changes.filter(F.col("table_name") == "customers"))
     after = cdc.image("customers", "after")
     recs = recs.select("op", "file_no", "pos", "row", "source_ts_ms",
                        F.coalesce(after["id"], cdc.image("customers", "before")["id"]).alias("id"),

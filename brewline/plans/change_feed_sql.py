@@ -376,3 +376,75 @@ SELECT id, CASE WHEN b.image IS NULL THEN 'c' WHEN a.image IS NULL THEN 'd' ELSE
 FROM (SELECT * FROM typed WHERE old) b FULL JOIN (SELECT * FROM typed WHERE NOT old) a USING (id)
 WHERE b.image IS DISTINCT FROM a.image
 """
+
+_CURRENT_ORDERS = """
+, order_records AS (
+  SELECT coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS id, op, after, epoch_ms("timestamp") AS arrived,
+    [file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END] AS position
+  FROM kept WHERE table_name = 'orders'
+)
+"""
+
+SALES_LINES = DECODED_FEED + _LINE_IMAGES + _CURRENT_ORDERS + """
+, images AS (
+  SELECT table_name, coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS id, op, source_ts_ms,
+    [file_no, pos, "row", CASE WHEN op = 'r' THEN 0 ELSE 1 END] AS position, json_merge_patch(after, '{"updated_at": null}')::VARCHAR AS image
+  FROM (SELECT DISTINCT ON (table_name, file_no, pos, "row", op, CASE WHEN op = 'r' THEN after END) * FROM kept
+        WHERE table_name IN ('products', 'customers', 'store'))
+), begun AS (
+  SELECT table_name, id, make_timestamp(source_ts_ms * 1000) AS valid_from FROM images
+  WINDOW w AS (PARTITION BY table_name, id ORDER BY position)
+  QUALIFY op <> 'd' AND (lag(op, 1, 'd') OVER w = 'd' OR lag(image) OVER w IS DISTINCT FROM image)
+), placed AS (
+  SELECT id, make_timestamp(CAST(json_extract(arg_max(after, position), '$.timestamp') AS BIGINT) * 1000) AS order_ts,
+    json_extract_string(arg_max(after, position), '$.customer_id') AS customer_id,
+    json_extract_string(arg_max(after, position), '$.store_id') AS store_id
+  FROM order_records GROUP BY id HAVING arg_max(op, position) <> 'd'
+), valid AS (
+  SELECT p.id AS order_id, b.table_name, b.id, coalesce(max(valid_from) FILTER (valid_from <= order_ts), min(valid_from)) AS valid_from
+  FROM placed p JOIN lines l ON l.order_id = p.id JOIN begun b
+    ON b.id = CASE b.table_name WHEN 'products' THEN product_id WHEN 'customers' THEN customer_id ELSE store_id END
+  GROUP BY ALL
+)
+SELECT l.order_id, l.product_id, l.quantity, l.subtotal, order_ts, vp.valid_from AS product_from, vc.valid_from AS customer_from,
+  vs.valid_from AS store_from
+FROM lines l JOIN placed p ON p.id = l.order_id
+LEFT JOIN valid vp ON vp.order_id = l.order_id AND vp.table_name = 'products' AND vp.id = product_id
+LEFT JOIN valid vc ON vc.order_id = l.order_id AND vc.table_name = 'customers'
+LEFT JOIN valid vs ON vs.order_id = l.order_id AND vs.table_name = 'store'
+"""
+
+# The feed's only snapshot comes first, so lines need no cut at a snapshot here.
+RESTATED_DAYS = DECODED_FEED + _CURRENT_ORDERS + """
+, closings AS (
+  SELECT DISTINCT epoch_ms(CAST(make_timestamp(CAST(json_extract(after, '$.timestamp') AS BIGINT) * 1000) AS DATE) + INTERVAL 1 DAY) AS closes
+  FROM order_records WHERE json_extract_string(after, '$.timestamp') IS NOT NULL
+  UNION ALL SELECT 9223372036854775807
+), known AS (
+  SELECT closes, id, arg_max(after, position) AS after FROM order_records JOIN closings ON arrived < closes
+  GROUP BY closes, id HAVING arg_max(op, position) <> 'd'
+), states AS (
+  SELECT closes, id, CAST(json_extract(after, '$.store_id') AS BIGINT) AS store_id,
+    CAST(make_timestamp(CAST(json_extract(after, '$.timestamp') AS BIGINT) * 1000) AS DATE) AS order_date
+  FROM known WHERE json_extract_string(after, '$.timestamp') IS NOT NULL
+), line_records AS (
+  SELECT min(epoch_ms("timestamp")) AS arrived, any_value(before) AS before, any_value(after) AS after
+  FROM kept WHERE table_name = 'order_details' GROUP BY file_no, pos, "row", op, CASE WHEN op = 'r' THEN after END
+), images AS (
+  SELECT arrived, after AS image, 1 AS n FROM line_records WHERE after IS NOT NULL
+  UNION ALL SELECT arrived, before, -1 FROM line_records WHERE before IS NOT NULL
+), counted AS (
+  SELECT closes, image, sum(n) AS n FROM images JOIN closings ON arrived < closes GROUP BY closes, image HAVING sum(n) > 0
+), revenues AS (
+  SELECT closes, json_extract_string(image, '$.order_id') AS id, sum(n * CAST(json_extract(image, '$.subtotal') AS BIGINT)) AS revenue
+  FROM counted GROUP BY ALL
+)
+SELECT store_id, order_date,
+  count(*) FILTER (closes < 9223372036854775807) AS orders_at_close,
+  CAST(coalesce(sum(revenue) FILTER (closes < 9223372036854775807), 0) AS BIGINT) AS revenue_at_close,
+  count(*) FILTER (closes = 9223372036854775807) AS orders_final,
+  CAST(coalesce(sum(revenue) FILTER (closes = 9223372036854775807), 0) AS BIGINT) AS revenue_final
+FROM states LEFT JOIN revenues USING (closes, id)
+WHERE closes = 9223372036854775807 OR closes = epoch_ms(order_date + INTERVAL 1 DAY)
+GROUP BY store_id, order_date
+"""

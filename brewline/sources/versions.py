@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.sources.tables import list_children
+from brewline.sources.tables import list_children, write_table
 
 
 def scanned_files(df: DataFrame) -> list[str]:
@@ -62,6 +62,11 @@ class VersionedTables:
         self.spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.parquet(self._folder(version))
         return version
 
+    def write(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows of a table to new files, which count once a published list names them."""
+        target = os.path.join(self.root, "data", f"{name}-{uuid.uuid4().hex}")
+        return scanned_files(write_table(rows, target))
+
     def register(self, tables: dict[str, DataFrame]) -> int:
         """Publish the files that the DataFrames (plain Parquet scans) read."""
         return self.publish({name: scanned_files(df) for name, df in tables.items()})
