@@ -448,3 +448,15 @@ FROM states LEFT JOIN revenues USING (closes, id)
 WHERE closes = 9223372036854775807 OR closes = epoch_ms(order_date + INTERVAL 1 DAY)
 GROUP BY store_id, order_date
 """
+
+# Records before a table's newest snapshot don't count, and equal snapshot records of lines are equal rows.
+RENEWED_ORDERS = (DECODED_FEED.replace("FROM change_feed", "FROM (SELECT * FROM change_feed UNION ALL BY NAME SELECT * FROM order_feed)").replace(
+    "FROM decoded WHERE status = 'change' AND db = 'shopdb'", """FROM decoded d WHERE status = 'change' AND db = 'shopdb' AND source_ts_ms >= coalesce(
+    (SELECT max(source_ts_ms) FROM decoded s WHERE s.op = 'r' AND s.db = 'shopdb' AND s.table_name = d.table_name), 0)""")
+    + _LINE_IMAGES.replace("THEN after END", """THEN topic || "partition" || '/' || "offset" END""") + _CURRENT_ORDERS + """
+, current_lines AS (SELECT order_id AS id, count(*) AS n, sum(subtotal) AS subtotal FROM lines GROUP BY order_id)
+SELECT id, make_timestamp(CAST(json_extract(arg_max(after, position), '$.timestamp') AS BIGINT) * 1000) AS "timestamp",
+  json_extract_string(arg_max(after, position), '$.status') AS status,
+  coalesce(any_value(n), 0) AS lines, CAST(coalesce(any_value(subtotal), 0) AS BIGINT) AS subtotal
+FROM order_records LEFT JOIN current_lines USING (id) GROUP BY id HAVING arg_max(op, position) <> 'd'
+""")

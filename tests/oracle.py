@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["landing_files", "shops", "products", "categories", "pay_methods", "members",
-          "order_heads", "order_lines", "change_feed", "customer_feed", "customer_reads", "office_files"]
+          "order_heads", "order_lines", "change_feed", "customer_feed", "order_feed", "customer_reads", "office_files"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
