@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.draws import hash_hex, uniform, uniform_int, weighted_pick
-from brewline.functions.joins import bounded_broadcast
+from brewline.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from brewline.session import ensure_checkpoint_dir
 
 
@@ -82,10 +82,15 @@ def sample_per_group(groups: DataFrame, key: str, k_col: str, candidates: DataFr
     """Pick ``k`` distinct candidates uniformly per group row (``k`` per row).
 
     ``k`` is bounded to the number of candidates. Returns (key, candidate).
+    A short list of candidates is numbered in one window and broadcast; a long
+    one is numbered in parallel, with the same numbers.
     """
-    n = candidates.select(candidate_key).distinct().count()
-    index = bounded_broadcast(dense_index(candidates.select(candidate_key).distinct(),
-                                          candidate_key, "_idx"))
+    names = candidates.select(candidate_key).distinct()
+    n = names.count()
+    if n <= BROADCAST_MAX_ROWS:
+        index = F.broadcast(dense_index(names, candidate_key, "_idx"))
+    else:
+        index = sequence_ids(names, candidate_key, -1, "_idx")
     k = F.least(F.greatest(F.col(k_col).cast("int"), F.lit(0)), F.lit(n))
     picks = groups.select(key, F.explode(_pick_expr(seed, salt, key, k, n)).alias("_idx"))
     return picks.join(index, "_idx").select(key, candidate_key)

@@ -4,18 +4,17 @@ Files are read from the landing table, split positionally, conformed to the
 shop schema and checked: categories first, then payment methods and stores,
 then products against the categories accepted in the same load, then
 customers against the stored customer table. All five tables carry one load
-time. A full load writes each table to a staging folder and publishes the set
-with one manifest only after every table is written, so readers never see
-part of a load.
+time. A full load is listed as published only after every table is written, so
+readers never see part of a load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
 import os
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,49 +148,57 @@ def load_database(target: str) -> str:
     return "shop_" + hashlib.sha1(target.encode()).hexdigest()[:10]
 
 
+def create_load_tables(spark: SparkSession, target: str) -> None:
+    """Create the catalog's reference tables under ``target`` where missing.
+
+    Each load adds a partition to ``<table>_loads``. The tables that readers
+    use are views of the loads listed in ``published_loads``, so one new row
+    there makes all tables of a load visible at once.
+    """
+    database = load_database(target)
+    create_tables(spark, database, target, tuple(replace(spec, name=f"{spec.name}_loads") for spec in REFERENCE_SPECS), "load_id")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.published_loads (load_id STRING, as_of STRING) USING parquet "
+              f"LOCATION '{target.rstrip('/')}/published_loads'")
+    for spec in REFERENCE_SPECS:
+        spark.sql(f"CREATE VIEW IF NOT EXISTS `{database}`.`{spec.name}` AS SELECT {', '.join(spec.column_names)}, load_id "
+                  f"FROM `{database}`.`{spec.name}_loads` WHERE load_id IN (SELECT load_id FROM `{database}`.published_loads)")
+
+
+def announce_load(spark: SparkSession, target: str, load_id: str, as_of: dt.datetime) -> None:
+    """List a load as published."""
+    spark.createDataFrame([(load_id, as_of.isoformat())], "load_id string, as_of string").coalesce(1).write.insertInto(
+        f"`{load_database(target)}`.published_loads")
+
+
 def publish_load(spark: SparkSession, results: dict[str, LoadResult], target: str,
                  as_of: dt.datetime) -> str:
     """Write the five tables and the rejected lines, then publish them at once.
 
-    Each table goes to ``<target>/<table>/load_id=<id>``; the manifest
-    ``<target>/_loads/<id>.json`` is written last, so a failed load leaves no
-    manifest and readers (``published_tables``) ignore its files.
+    A load that fails before its last step is never listed, so readers ignore
+    its files.
     """
     load_id = f"{as_of:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     for table in LOAD_ORDER:
         rows_of(results[table], as_of).write.mode("overwrite").parquet(
-            os.path.join(target, table, f"load_id={load_id}"))
+            os.path.join(target, f"{table}_loads", f"load_id={load_id}"))
+        spark.sql(f"ALTER TABLE `{load_database(target)}`.`{table}_loads` ADD IF NOT EXISTS PARTITION (load_id='{load_id}')")
     rejected_lines(results).write.mode(
         "overwrite").parquet(os.path.join(target, "_rejects", f"load_id={load_id}"))
     _tagged(results, True).filter(F.size("warnings") > 0).select(
         "path", "line_no", "table_name", "warnings").write.mode("overwrite").parquet(
         os.path.join(target, "_warnings", f"load_id={load_id}"))
-    database = load_database(target)
-    for table in LOAD_ORDER:
-        spark.sql(f"ALTER TABLE `{database}`.`{table}` ADD IF NOT EXISTS "
-                  f"PARTITION (load_id='{load_id}')")
-    manifest = {"load_id": load_id, "as_of": as_of.isoformat(), "tables": LOAD_ORDER}
-    manifest_dir = os.path.join(target, "_loads")
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(os.path.join(manifest_dir, load_id))
+    announce_load(spark, target, load_id, as_of)
     return load_id
 
 
 def published_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The tables of every published load under ``target`` (empty if none)."""
-    manifest_dir = os.path.join(target, "_loads")
-    if not list_children(spark, manifest_dir):
+    listed = os.path.join(target, "published_loads")
+    if not list_children(spark, listed):
         return {}
-    manifests = spark.read.text(manifest_dir + "/*").select(
-        F.get_json_object("value", "$.load_id").alias("load_id"))
-    ids = [r.load_id for r in manifests.collect() if r.load_id]
-    if not ids:
-        return {}
-    out = {}
-    for table in LOAD_ORDER:
-        paths = [os.path.join(target, table, f"load_id={i}") for i in ids]
-        out[table] = spark.read.parquet(*paths)
-    return out
+    ids = [r.load_id for r in spark.read.schema("load_id string").parquet(listed).collect()]
+    return {table: spark.read.parquet(*[os.path.join(target, f"{table}_loads", f"load_id={i}") for i in ids])
+            for table in LOAD_ORDER} if ids else {}
 
 
 def load_reference_tables_into(spark: SparkSession, folder: str, target: str,
@@ -204,7 +211,7 @@ def load_reference_tables_into(spark: SparkSession, folder: str, target: str,
     d = ShopData(spark, folder)
     as_of = load_time(as_of)
     ensure_checkpoint_dir(spark)
-    create_tables(spark, load_database(target), target, REFERENCE_SPECS, "load_id")
+    create_load_tables(spark, target)
     results = load_all(d.landing, d.members, stored=published_tables(spark, target))
     # Each table's verdicts are checkpointed once: the table, reject,
     # warning and count outputs then read them instead of re-running the

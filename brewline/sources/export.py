@@ -1,8 +1,7 @@
 """CSV export with a byte-order mark and a header, as spreadsheet tools expect.
 
-Spark's CSV writer has no ``utf-8-sig`` encoding, so each exported line is
-formatted here with built-in string functions and written through the text
-writer; every part file starts with U+FEFF and the header.
+Every part file starts with U+FEFF and the header: the mark is written as part
+of the first column's name.
 """
 
 from __future__ import annotations
@@ -23,28 +22,25 @@ def csv_field(value: Column) -> Column:
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
 
 
+def _texts(df: DataFrame) -> list[Column]:
+    """All columns, with times as yyyy-MM-dd HH:mm:ss."""
+    return [F.date_format(f.name, "yyyy-MM-dd HH:mm:ss").alias(f.name) if isinstance(f.dataType, (TimestampNTZType, TimestampType))
+            else F.col(f.name) for f in df.schema.fields]
+
+
 def csv_lines(df: DataFrame) -> DataFrame:
-    """Add ``line``: the row as CSV text in column order; times as
-    yyyy-MM-dd HH:mm:ss."""
-    fields = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (TimestampNTZType, TimestampType)):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        fields.append(csv_field(c))
-    return df.withColumn("line", F.concat_ws(",", *fields))
+    """Add ``line``: the row as CSV text in column order, as ``write_csv_export`` writes it."""
+    return df.withColumn("line", F.concat_ws(",", *map(csv_field, _texts(df))))
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV part files, each starting with a BOM and
-    the header line."""
-    header = ",".join(df.columns)
-    lines = csv_lines(df).select("line")
-
-    def with_header(batches):
-        import pandas as pd
-        yield pd.DataFrame({"value": [BOM + header]})
-        for batch in batches:
-            yield batch.rename(columns={"line": "value"})
-
-    lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
+    the header line.
+
+    The comment sign is set to a comma, which is quoted anyway; otherwise a
+    row that starts with # would get quotes.
+    """
+    rows = df.select(*_texts(df))
+    rows.toDF(BOM + df.columns[0], *df.columns[1:]).write.mode("overwrite").options(
+        header=True, escape='"', comment=",", nullValue="", emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import csv
+import io
 import math
 import os
 import re
@@ -66,11 +68,21 @@ def test_store_export_regions_and_names(spark, sf001):
     assert all(r.shop_name == f"{gen.BRAND} {r.city}" for r in rows)
 
 
+def test_csv_export_quotes_only_what_needs_it(spark, tmp_path):
+    odd = ["plain", " spaces ", "a,b", 'q"x', '"', "cr\rx", "lf\nx", "", None, "#hash", "\\back", "\\\"", "caf\u00e9\u00a0"]
+    df = spark.createDataFrame([(v, n, v) for n, v in enumerate(odd)], "a string, n int, b string").coalesce(1)
+    write_csv_export(df, str(tmp_path / "odd"))
+    (file,) = (tmp_path / "odd").glob("*.csv")
+    text = file.read_bytes().decode("utf-8")
+    assert text == "\ufeffa,n,b\n" + "".join(f"{r.line}\n" for r in csv_lines(df).orderBy("n").collect())
+    assert [r[0] for r in csv.reader(io.StringIO(text, newline=""))][1:] == [v or "" for v in odd]
+
+
 def test_csv_export_round_trip(spark, sf001, tmp_path):
     shops = ShopData(spark, sf001).shops
     out = str(tmp_path / "store")
     write_csv_export(shops, out)
-    files = [f for f in os.listdir(out) if f.endswith(".txt")]
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
     lines = []
     for f in files:
         with open(os.path.join(out, f), encoding="utf-8") as fh:

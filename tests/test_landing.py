@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from brewline.plans import reference_loads as loads
@@ -151,3 +152,21 @@ def test_loaded_tables_are_in_the_catalog(spark, sf0001, tmp_path):
     database = loads.load_database(target)
     for table, accepted in counts.items():
         assert spark.table(f"`{database}`.`{table}`").count() == accepted
+
+
+def test_readers_see_all_tables_of_a_load_or_none(spark, sf0001, tmp_path, monkeypatch):
+    target = str(tmp_path / "together")
+    database = loads.load_database(target)
+
+    def rows():
+        return {table: spark.table(f"`{database}`.`{table}`").count() for table in loads.LOAD_ORDER}
+
+    def fail(*_):
+        raise RuntimeError("stopped before the last step")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(loads, "announce_load", fail)
+        loads.load_reference_tables_into(spark, sf0001, target)
+    assert set(rows().values()) == {0} and loads.published_tables(spark, target) == {}
+    counts = {r.table_name: r.accepted for r in loads.load_reference_tables_into(spark, sf0001, target).collect()}
+    assert rows() == counts and min(counts.values()) > 0

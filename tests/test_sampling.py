@@ -45,6 +45,22 @@ def test_sample_per_group_distinct_and_uniform(spark):
     assert sorted(map(tuple, again)) == sorted(map(tuple, picks))
 
 
+def test_long_candidate_lists_give_the_same_picks(spark, monkeypatch):
+    groups = spark.range(3000).select(F.col("id").alias("g"), F.lit(3).alias("k"))
+    candidates = spark.range(1000).select(F.concat(F.lit("P"), "id").alias("p")).repartition(7)
+    short = smp.sample_per_group(groups, "g", "k", candidates, "p", seed=3).collect()
+    monkeypatch.setattr(smp, "BROADCAST_MAX_ROWS", 999)
+    assert sorted(smp.sample_per_group(groups, "g", "k", candidates, "p", seed=3).collect()) == sorted(short)
+    assert len(set(short)) == 9000
+
+
+def test_a_million_candidates_are_picked_evenly(spark):
+    groups = spark.range(20000).select(F.col("id").alias("g"), F.lit(5).alias("k"))
+    picks = smp.sample_per_group(groups, "g", "k", spark.range(1_000_000).withColumnRenamed("id", "p"), "p", seed=8)
+    tenths = collections.Counter(r.t for r in picks.distinct().select(F.floor(F.col("p") / 100_000).alias("t")).collect())
+    assert sum(tenths.values()) == 100_000 and all(within(tenths[t] / 100_000, 0.1, 100_000) for t in range(10))
+
+
 def test_sequence_ids_match_a_plain_rank(spark):
     df = spark.range(0, 5000, 3).repartition(9).withColumnRenamed("id", "k")
     got = {r.k: r.seq_id for r in smp.sequence_ids(df, "k", 1000).collect()}
