@@ -111,9 +111,10 @@ OVERLAPS = "doc_id long, item_id long, doc_word long, item_word long, n_words lo
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per overlap of a document with a benchmark item (item_id, text).
 
-    Words are runs of letters and digits in any case. An overlap has at least
-    MIN_WORDS matching words, and at least two matches for each difference;
-    only replaced words are tolerated. Items of 5 to 9 words must occur in
+    Words are runs of letters and digits in any case. An overlap is the part
+    of the two texts, word by word, that scores best with 1 for a match and -2
+    for a difference, and it has at least MIN_WORDS matches; only replaced words
+    are tolerated. Items of 5 to 9 words must occur in
     full, shorter ones and null texts match nothing. Clean documents have no
     row. A benchmark of more than BENCHMARK_BYTES is taken in parts, each with
     its own pass over the documents.

@@ -24,8 +24,8 @@ BLOCK_BYTES = 1 << 18
 class UrlRule:
     """``verdict`` for a host with all its subdomains, below a path prefix.
 
-    ``*`` stands for any run of characters and ``?`` for one character, within
-    the host or within the path.
+    ``*`` stands for any run of characters and ``?`` for one byte (an
+    ASCII character), within the host or within the path.
     """
 
     verdict: str
