@@ -359,6 +359,40 @@ def capture_changes(version_a: DataFrame, version_b: DataFrame, key: str) -> Dat
             .filter(F.col("op").isNotNull()))
 
 
+CHECKSUM_BUCKETS = 1 << 16
+
+
+def bucket_checksums(version: DataFrame, columns: list[str], bucket: Column) -> DataFrame:
+    """Per bucket of rows, how many there are and sums over two hashes of each row, which don't depend on their order.
+
+    Hashes pass over nulls, so the places of a row's nulls are hashed too. Each
+    hash is summed in halves, which can't overflow.
+    """
+    row = [*columns, *[F.col(c).isNull() for c in columns]]
+    hashes = [F.xxhash64(*row), F.xxhash64(F.lit("second"), *row)]
+    halves = [half for h in hashes for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    return version.groupBy(bucket.alias("bucket")).agg(F.struct(F.count("*"), *map(F.sum, halves)).alias("checksum"))
+
+
+def capture_few_changes(version_a: DataFrame, version_b: DataFrame, key: str, buckets: int = CHECKSUM_BUCKETS) -> DataFrame:
+    """The same records as ``capture_changes``, for large stored versions that differ in few rows.
+
+    Both versions are first reduced to one checksum per bucket of keys. Only
+    rows of buckets that differ are shuffled and compared. Each version is read
+    twice, so use ``capture_changes`` where most rows have changed or a version
+    is costly to compute.
+    """
+    columns, bucket = version_a.columns, F.pmod(F.xxhash64(key), F.lit(buckets))
+    a, b = (bucket_checksums(v.select(*columns), columns, bucket).withColumnRenamed("checksum", name)
+            for v, name in ((version_a, "a"), (version_b, "b")))
+    differing = F.broadcast(a.join(b, "bucket", "full_outer").filter(~F.col("a").eqNullSafe(F.col("b"))).select("bucket"))  # at most ``buckets`` rows
+
+    def suspects(version: DataFrame) -> DataFrame:
+        return version.select(*columns).withColumn("bucket", bucket).join(differing, "bucket", "left_semi").select(*columns)
+
+    return capture_changes(suspects(version_a), suspects(version_b), key)
+
+
 def change_records(captured: DataFrame, key: str, db: str, table: str,
                    prefix: str = TOPIC_PREFIX, datetime_columns: tuple[str, ...] = (),
                    place: dict[str, str | int] | None = None) -> DataFrame:

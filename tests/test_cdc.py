@@ -226,3 +226,18 @@ def test_recovered_changes_can_be_replayed_from_their_records(spark):
     changes = cdc.shop_changes(feed, ("customers",))
     assert changes.select("file_no", "pos", "source_ts_ms").first() == (7, 40, 9)
     assert cdc.compact(changes, "customers").collect() == missed.select("after.*").collect()
+
+
+def test_checksums_find_the_changes_of_a_full_comparison(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, null, concat('n', id % 50)) AS name", "if(id % 3 = 1, null, concat('n', id % 50)) AS phone")
+    rows.write.parquet(str(tmp_path / "a"))
+    a = spark.read.parquet(str(tmp_path / "a"))
+    changed = a.filter("id % 4001 <> 7").selectExpr(  # some rows gone, some with the values of two columns exchanged, some new
+        "id", "if(id % 3000 IN (0, 1), phone, name) AS name", "if(id % 3000 IN (0, 1), name, phone) AS phone").unionByName(
+        a.filter("id < 5").withColumn("id", a.id + 1_000_000))
+    want = cdc.capture_changes(a, changed, "id").collect()
+    assert {r.op for r in want} == {"c", "u", "d"}
+    for buckets in (1, 64, cdc.CHECKSUM_BUCKETS):
+        assert sorted(cdc.capture_few_changes(a, changed, "id", buckets).collect(), key=lambda r: r.id) == sorted(want, key=lambda r: r.id)
+    assert cdc.capture_few_changes(a, a, "id").isEmpty()
+    assert cdc.capture_few_changes(a.limit(0), a.filter("id < 3"), "id").count() == 3
