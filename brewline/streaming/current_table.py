@@ -9,6 +9,7 @@ that each batch can be compared with a rebuild from all records read so far.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from brewline.session import new_run_dir
 from brewline.streaming.feed_mirror import commit_batch, committed_batches, parquet_stream
 
 
+# Each audited batch reads all earlier files again, so their number must not grow with the files.
+AUDITED_BATCHES = 4
+
+
 class CurrentTable:
     """Current rows of ``table`` from the change feed under ``feed_path`` (a folder, a file or a pattern).
 
@@ -50,8 +55,8 @@ class CurrentTable:
         if self.audit:
             files = [r.file for r in self._updates().where("file is not null").select("file").distinct().collect()]
             rebuilt = cdc.compact(cdc.shop_changes(self.spark.read.parquet(*files), (self.table,)), self.table) if files else self.rows().limit(0)
-            mine = self.rows()
-            if not (mine.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(mine).isEmpty()):
+            both = self.rows().withColumn("n", F.lit(1)).unionByName(rebuilt.withColumn("n", F.lit(-1)))
+            if not both.groupBy(*rebuilt.columns).agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
                 raise RuntimeError(f"after batch {batch_id}, {self.table} differs from a rebuild of {len(files)} files")
 
     def rows(self) -> DataFrame:
@@ -73,6 +78,8 @@ class CurrentTable:
 
 
 def stream_cdc_compact(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer table from both stored feeds, one file a batch, compared with a rebuild after each."""
+    """The customer table from both stored feeds in up to AUDITED_BATCHES batches, compared with a rebuild after each."""
     feeds = f"{folder.rstrip('/')}/{{change_feed,customer_feed}}.parquet"
-    return CurrentTable(spark, "customers", feeds, new_run_dir(spark, "customer-stream"), audit=True).run(max_files_per_trigger=1)
+    files = len(spark.read.parquet(feeds).inputFiles())
+    return CurrentTable(spark, "customers", feeds, new_run_dir(spark, "customer-stream"), audit=True).run(
+        max_files_per_trigger=max(1, math.ceil(files / AUDITED_BATCHES)))

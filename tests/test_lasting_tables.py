@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from brewline.operators import cdc
 from brewline.plans.monthly_orders import OrderTables, append_batch
+from brewline.streaming import current_table
 from brewline.streaming.current_table import CurrentTable
+from brewline.streaming.feed_mirror import committed_batches
 from test_cdc import Feed, customer
 
 HEADS = "id string, timestamp timestamp_ntz, store_id long, customer_id long, payment_method_id long, num_product int, status string"
@@ -62,3 +64,15 @@ def test_current_rows_equal_a_rebuild_after_every_batch_and_restart(spark, tmp_p
         got = CurrentTable(spark, "customers", str(source), root, audit=True).run(max_files_per_trigger=1)  # goes on where the last one stopped
         want = cdc.compact(cdc.shop_changes(spark.read.parquet(str(source))), "customers")
         assert sorted(got.collect()) == sorted(want.collect()) and want.count()
+
+
+def test_many_feed_files_are_compared_in_few_batches(spark, tmp_path, monkeypatch):
+    feed = Feed()
+    for pos in range(60):
+        feed.add("customers", {"id": pos % 20}, "u", None, customer(pos % 20, str(pos)), pos=pos)
+    feed.df(spark).repartition(12).write.parquet(str(tmp_path / "change_feed.parquet"))
+    feed.df(spark).limit(5).coalesce(1).write.parquet(str(tmp_path / "customer_feed.parquet"))
+    monkeypatch.setattr(current_table, "new_run_dir", lambda spark, label: str(tmp_path / label))
+    got = current_table.stream_cdc_compact(spark, str(tmp_path))
+    assert {r.id: r.phone_number for r in got.collect()} == {i: str(40 + i) for i in range(20)}
+    assert 2 <= len(committed_batches(spark, str(tmp_path / "customer-stream"))) <= 4
