@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from brewline.catalog import ShopData
+from brewline.functions import parallel
 from brewline.operators import cdc
 from brewline.plans.change_feed_jobs import rebuild_order_details
 from brewline.plans.order_jobs import accepted_for_append
@@ -200,3 +202,23 @@ def test_snapshot_then_changes_takes_a_new_snapshot_only_when_position_is_lost(s
     lost = catalogue_snapshot_then_changes(spark, d.products, feed + "/*", out,
                                            str(tmp_path / "new_ckpt"))
     assert sorted_rows(lost) == sorted_rows(first)
+
+
+@pytest.mark.parametrize("make", [
+    FeedMirror,
+])
+def test_a_batch_is_cached_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, make):
+    from test_cdc import Feed
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 10)
+    feed, mirror, sizes = Feed(), make(spark, str(tmp_path)), []
+    for pos in range(400):
+        feed.add("orders", {"id": str(pos)}, "c", None, {"id": str(pos), "num_product": 1}, pos=pos)
+    store = mirror._add_keyed
+
+    def noted(changes, tables, batch_id):
+        sizes.extend(r["count"] for r in changes.groupBy(F.spark_partition_id()).count().collect())
+        store(changes, tables, batch_id)
+
+    monkeypatch.setattr(mirror, "_add_keyed", noted)
+    mirror.process(feed.df(spark), 0)
+    assert sum(sizes) == mirror.current("orders").count() == 400 and max(sizes) < 40
