@@ -206,6 +206,7 @@ def test_snapshot_then_changes_takes_a_new_snapshot_only_when_position_is_lost(s
 
 @pytest.mark.parametrize("make", [
     FeedMirror,
+    lambda spark, root: FeedMirror(spark, root, ["orders"]),
 ])
 def test_a_batch_is_cached_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, make):
     from test_cdc import Feed
