@@ -14,7 +14,7 @@ from brewline.plans.change_feed_jobs import rebuild_order_details
 from brewline.plans.order_jobs import accepted_for_append
 from brewline.plans.order_reports import verdict_for
 from brewline.streaming.feed_mirror import FeedMirror, run_mirror
-from brewline.streaming.jobs import (HourlyOrders, TillOrderStream, read_feed_records,
+from brewline.streaming.jobs import (HourlyOrders, ReadyOrders, TillOrderStream, read_feed_records,
                                      run_hourly_orders, run_till_order_stream)
 
 
@@ -207,6 +207,7 @@ def test_snapshot_then_changes_takes_a_new_snapshot_only_when_position_is_lost(s
 @pytest.mark.parametrize("make", [
     FeedMirror,
     lambda spark, root: FeedMirror(spark, root, ["orders"]),
+    ReadyOrders,
 ])
 def test_a_batch_is_cached_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, make):
     from test_cdc import Feed
