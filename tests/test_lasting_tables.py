@@ -9,6 +9,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from brewline.operators import cdc
+from brewline.plans import monthly_orders
 from brewline.plans.monthly_orders import OrderTables, append_batch
 from brewline.streaming import current_table
 from brewline.streaming.current_table import CurrentTable
@@ -76,3 +77,22 @@ def test_many_feed_files_are_compared_in_few_batches(spark, tmp_path, monkeypatc
     got = current_table.stream_cdc_compact(spark, str(tmp_path))
     assert {r.id: r.phone_number for r in got.collect()} == {i: str(40 + i) for i in range(20)}
     assert 2 <= len(committed_batches(spark, str(tmp_path / "customer-stream"))) <= 4
+
+
+def test_every_month_reads_its_own_lines_only(spark, tmp_path, monkeypatch):
+    times = {"a": [1], "b": [2], "both": [1, 2], "late": [3]}
+    heads = [(i, dt.datetime(2026, month, 5), 1, 1, 1, 1, "x") for i, months in times.items() for month in months]
+    spark.createDataFrame([(i, "P", 1, 0, 5, False) for i in ("a", "a", "b", "both", "unknown")], LINES).write.parquet(str(tmp_path / "lines"))
+    one = spark.range(1, 2)
+    data = SimpleNamespace(heads=spark.createDataFrame(heads, HEADS), lines=spark.read.parquet(str(tmp_path / "lines")), shops=one, members=one,
+                           pay_methods=one, products=spark.createDataFrame([("P",)], "id string"))
+    read = []
+
+    def noted(tables, heads, lines, *rest):
+        read.append(set(lines.inputFiles()))
+        return append_batch(tables, heads, lines, *rest)
+
+    monkeypatch.setattr(monthly_orders, "append_batch", noted)
+    got = [tuple(r)[1:] for r in monthly_orders.append_months(spark, data, str(tmp_path / "shop")).collect()]
+    assert [r[0] for r in got] == [2, 2, 1] and [r[3] for r in got] == [3, 1, 0]
+    assert read[0] and read[1] and not read[0] & read[1] and read[3] == read[0]
