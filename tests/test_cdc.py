@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
 
+from brewline.functions import parallel
 from brewline.operators import cdc
-from brewline.plans.change_feed_jobs import rebuild_order_details
+from brewline.plans.change_feed_jobs import cdc_publish, cdc_route, rebuild_order_details
 
 FEED_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                "timestamp timestamp, timestampType int")
@@ -241,3 +243,14 @@ def test_checksums_find_the_changes_of_a_full_comparison(spark, tmp_path):
         assert sorted(cdc.capture_few_changes(a, changed, "id", buckets).collect(), key=lambda r: r.id) == sorted(want, key=lambda r: r.id)
     assert cdc.capture_few_changes(a, a, "id").isEmpty()
     assert cdc.capture_few_changes(a.limit(0), a.filter("id < 3"), "id").count() == 3
+
+
+def test_topic_folders_are_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 10)
+    feed = Feed()
+    for pos in range(400):
+        feed.add("customers", {"id": pos}, "c", None, customer(pos), pos=pos)
+    feed.df(spark).write.parquet(str(tmp_path / "change_feed.parquet"))
+    for job in (cdc_route, cdc_publish):
+        sizes = [r["count"] for r in job(spark, str(tmp_path)).groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 400 and max(sizes) < 40
