@@ -1,6 +1,8 @@
 """Language-model scores of documents from a small causal self-attention network.
 
-The network is trained in numpy on subword ids of a sample of documents. It
+The network is trained in numpy on subword ids. It starts from a fit on a sample
+of documents; then every task goes on through all training documents it holds,
+and the network is the mean of what they have learned, by their text. It
 predicts the class of the next id: frequent ids are classes of their own, the
 others share a class for word starts and one for the rest. A class is predicted
 in two steps, its group and its place in the group. Half of the groups start a
@@ -44,6 +46,8 @@ CLASSES = GROUPS * MEMBERS
 FOLLOWING_PART = 0.2
 BATCH_WINDOWS = 128
 CACHED_WINDOWS = 16
+# The learning rate of the pass over all texts.
+LATER_RATE = 1e-3
 # Words with at least this share of all tokens are broadcast, so at most 400,000 of them.
 FREQUENT_SHARE = 1 / 400_000
 COUNT_WORDS = 2_000_000
@@ -218,12 +222,21 @@ class AttentionModel:
     def fit(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int, rate: float = 6e-3) -> None:
         """Adam over random batches of windows, with a falling learning rate."""
         draw = np.random.default_rng(11)
+
+        def drawn() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+            for step in range(1, steps + 1 if len(inputs) else 1):
+                rows = draw.integers(0, len(inputs), BATCH_WINDOWS)
+                yield inputs[rows], targets[rows], counted[rows], rate * min(1.0, step / 50) * (1.02 - step / steps)
+
+        self.learn(drawn())
+
+    def learn(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]) -> None:
+        """One step of Adam for each (inputs, targets, counted, learning rate)."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for step in range(1, steps + 1 if len(inputs) else 1):
-            rows = draw.integers(0, len(inputs), BATCH_WINDOWS)
-            pace = np.float32(rate * min(1.0, step / 50) * (1.02 - step / steps))
-            for name, g in self.gradients(inputs[rows], targets[rows], counted[rows]).items():
+        for step, (inputs, targets, counted, rate) in enumerate(batches, 1):
+            pace = np.float32(rate)
+            for name, g in self.gradients(inputs, targets, counted).items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
                 self.weights[name] = self.weights[name] - pace * (mean[name] / (1 - 0.9 ** step)) / (
@@ -346,11 +359,57 @@ def _counted(encoded: DataFrame, count) -> pa.Table:
     return encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
 
 
+def _learn_on(shared):
+    """The network's weights after all texts of a partition, times the number of their windows, which comes last."""
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_id, start = shared.value
+        network, seen = AttentionModel(), 0
+        network.weights = dict(start)
+
+        def in_order() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+            texts, size = [], 0
+            for ids in (ids for batch in batches for ids in _ids(batch.column(0))):
+                texts.append(windows(ids, len(of_id) - 1))
+                size += len(texts[-1][0])
+                if size >= BATCH_WINDOWS:
+                    yield from steps(texts)
+                    texts, size = [], 0
+            if texts:
+                yield from steps(texts)
+
+        def steps(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+            nonlocal seen
+            inputs, targets, counted = map(np.concatenate, zip(*texts))
+            for k in range(0, len(inputs), BATCH_WINDOWS):
+                own = slice(k, k + BATCH_WINDOWS)
+                seen += len(inputs[own])
+                # Adam's first steps rest on few gradients, so they are short.
+                yield of_id[inputs[own]], of_id[targets[own]], counted[own], LATER_RATE * min(1.0, seen / (50 * BATCH_WINDOWS))
+
+        network.learn(in_order())
+        if seen:
+            sums = np.append(np.concatenate([w.ravel() for w in network.weights.values()]).astype(np.float64), 1) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["place", "value"])
+    return learned
+
+
+def learn_from_all(encoded: DataFrame, classes: Classes, network: AttentionModel) -> None:
+    """Let every task train the network on all of its texts, and set its weights to their mean by windows."""
+    shared = encoded.sparkSession.sparkContext.broadcast((classes.of_id, network.weights))
+    sums = encoded.select("ids").mapInArrow(_learn_on(shared), "place long, value double").groupBy("place").agg(
+        F.sum("value").alias("value")).orderBy("place").toArrow()["value"].to_numpy()
+    if len(sums):
+        ends = np.cumsum([w.size for w in network.weights.values()])
+        parts = np.split((sums[:-1] / sums[-1]).astype(np.float32), ends[:-1])
+        network.weights = {name: part.reshape(w.shape) for part, (name, w) in zip(parts, network.weights.items())}
+
+
 def train_network(encoded: DataFrame, starts: np.ndarray, sample_docs: int, steps: int, most_windows: int = 200
                   ) -> tuple[Classes, AttentionModel]:
-    """Fit the network on a sample, and count ids and classes of all texts; ``starts`` tells which ids start a word.
+    """Train the network on all texts, and count their ids and classes; ``starts`` tells which ids start a word.
 
-    The sample has about ``sample_docs`` texts, with up to ``most_windows``
+    The network starts from a fit on a sample, so that tasks learn from a common
+    ground and their mean is of use. The sample has about ``sample_docs`` texts, with up to ``most_windows``
     windows spread over each.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -372,6 +431,7 @@ def train_network(encoded: DataFrame, starts: np.ndarray, sample_docs: int, step
     found = _counted(encoded, _count_following(encoded.sparkSession.sparkContext.broadcast(classes.of_id)))
     classes.count_following(found["id"].to_numpy(), found["n"].to_numpy())
     network.fit(classes.of_id[inputs], classes.of_id[targets], counted > 0, steps)
+    learn_from_all(encoded, classes, network)
     return classes, network
 
 

@@ -229,7 +229,9 @@ def test_all_training_texts_are_counted(spark, labelled):
     tokenizer = load_tokenizer(path)
     starts = tokenizer.starting_with(b" ")
     encoded = attention_lm.encode_texts(labelled, F.lit(True), path)
-    classes, _ = attention_lm.train_network(encoded, starts, sample_docs=0, steps=1)
+    classes, network = attention_lm.train_network(encoded, starts, sample_docs=0, steps=1)
+    # Texts outside the sample teach the network too.
+    assert np.abs(network.weights["group"] - attention_lm.AttentionModel().weights["group"]).max() > 1e-5
     ids = [attention_lm.plain_ids(tokenizer, r.text) for r in labelled.collect()]
     counts = np.bincount(np.concatenate(ids), minlength=tokenizer.size + 1)
     counts[-1] = len(ids)
