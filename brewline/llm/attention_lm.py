@@ -114,7 +114,8 @@ class AttentionModel:
         """All layers up to ``z``, what is known after each of the last SCORED inputs; inputs are [windows, WINDOW + 1]."""
         w, s = self.weights, {}
         n = len(inputs)
-        s["x"] = w["now"][inputs[:, 1:]] + w["before"][inputs[:, :-1]]
+        s["x"] = w["now"].take(inputs[:, 1:], axis=0)
+        s["x"] += w["before"].take(inputs[:, :-1], axis=0)
         s["last"] = s["x"][:, CONTEXT:]
         flat, last = s["x"].reshape(-1, WIDTH), s["last"].reshape(-1, WIDTH)
         s["q"] = (last @ w["query"]).reshape(n, SCORED, WIDTH)
@@ -151,10 +152,10 @@ class AttentionModel:
         of_target = (targets // MEMBERS).astype(np.uint8)
         order = np.argsort(of_target, kind="stable")
         bounds = np.searchsorted(of_target[order], np.arange(GROUPS + 1))
-        members, z = np.empty((MEMBERS, len(z)), z.dtype), z[order]
+        members, z = np.empty((MEMBERS, len(z)), z.dtype), z.take(order, axis=0)
         for g in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[g], bounds[g + 1])
-            members[:, own] = w["member"][g] @ z[own].T + w["member_bias"][g][:, None]
+            np.add(w["member"][g] @ z[own].T, w["member_bias"][g][:, None], out=members[:, own])
         np.exp(members, out=members)
         return groups, members, order, bounds, z
 
@@ -187,7 +188,9 @@ class AttentionModel:
             own = slice(bounds[k], bounds[k + 1])
             g["member"][k], g["member_bias"][k] = members[:, own] @ sorted_z[own], members[:, own].sum(axis=1)
             back[own] = members[:, own].T @ w["member"][k]
-        dz[order] += back
+        place = np.empty_like(order)
+        place[order] = at
+        dz += back.take(place, axis=0)
         return g, dz
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
@@ -203,7 +206,8 @@ class AttentionModel:
         dseen = (dy @ w["join"].T).reshape(n, SCORED, WIDTH)
         da = np.matmul(dseen, s["v"].transpose(0, 2, 1))
         dv = np.matmul(s["a"].transpose(0, 2, 1), dseen)
-        dscore = s["a"] * (da - (da * s["a"]).sum(axis=2, keepdims=True))
+        da -= (da * s["a"]).sum(axis=2, keepdims=True)
+        dscore = np.multiply(s["a"], da, out=da)
         g["distance"] = dscore.sum(axis=0)
         dscore *= np.float32(WIDTH ** -0.5)
         dq, dk = np.matmul(dscore, s["k"]), np.matmul(dscore.transpose(0, 2, 1), s["q"])
@@ -213,10 +217,12 @@ class AttentionModel:
         dx = (dk.reshape(-1, WIDTH) @ w["key"].T + dv.reshape(-1, WIDTH) @ w["value"].T).reshape(n, WINDOW, WIDTH)
         dx[:, CONTEXT:] += (dy + dq.reshape(-1, WIDTH) @ w["query"].T).reshape(n, SCORED, WIDTH)
         for name, ids in (("now", inputs[:, 1:]), ("before", inputs[:, :-1])):
-            order = np.argsort(ids.ravel(), kind="stable")
-            known, first = np.unique(ids.ravel()[order], return_index=True)
+            ids = ids.ravel().astype(np.uint16)  # small numbers are sorted by digits
+            order = np.argsort(ids, kind="stable")
+            known = np.flatnonzero(np.bincount(ids))
+            first = np.searchsorted(ids[order], known.astype(np.uint16))
             g[name] = np.zeros_like(w[name])
-            g[name][known] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], first, axis=0)
+            g[name][known] = np.add.reduceat(dx.reshape(-1, WIDTH).take(order, axis=0), first, axis=0)
         return g
 
     def fit(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int, rate: float = 6e-3) -> None:
