@@ -96,7 +96,10 @@ class Classes:
 
 
 class AttentionModel:
-    """One layer of causal self-attention and one hidden layer over class embeddings."""
+    """One layer of causal self-attention and one hidden layer over class embeddings.
+
+    The output layers' last column is their bias.
+    """
 
     def __init__(self, seed: int = 3):
         draw = np.random.default_rng(seed).standard_normal
@@ -105,92 +108,109 @@ class AttentionModel:
                   "group": (GROUPS, WIDTH), "member": (GROUPS, MEMBERS, WIDTH)}
         self.weights = {name: (draw(shape) * (0.3 if name in ("now", "before") else WIDTH ** -0.5)).astype(np.float32)
                         for name, shape in shapes.items()}
-        self.weights |= {"group_bias": np.zeros(GROUPS, np.float32), "member_bias": np.zeros((GROUPS, MEMBERS), np.float32),
-                         "distance": np.zeros((SCORED, WINDOW), np.float32)}
+        for name in ("group", "member"):
+            self.weights[name] = np.insert(self.weights[name], WIDTH, 0, axis=-1)
+        self.weights["distance"] = np.zeros((SCORED, WINDOW), np.float32)
         late = np.arange(WINDOW)[None, :] > np.arange(SCORED)[:, None] + CONTEXT
         self.mask = np.where(late, np.float32(-1e9), np.float32(0))
 
-    def forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        """Let the weights be views of one row of values."""
+        parts = np.split(values, np.cumsum([w.size for w in self.weights.values()])[:-1])
+        self.weights = {name: part.reshape(w.shape) for part, (name, w) in zip(parts, self.weights.items())}
+
+    def products(self) -> tuple[np.ndarray, np.ndarray]:
+        """What all windows share: products of weights that follow each other, and what places add to their meeting.
+
+        A query meets a key as ``last @ (query @ key.T) @ x.T``, and a value is joined as ``x @ (value @ join)``.
+        """
+        w = self.weights
+        return (np.hstack([w["key"] @ w["query"].T * np.float32(WIDTH ** -0.5), w["value"] @ w["join"]]), w["distance"] + self.mask)
+
+    def forward(self, inputs: np.ndarray, products: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, np.ndarray]:
         """All layers up to ``z``, what is known after each of the last SCORED inputs; inputs are [windows, WINDOW + 1]."""
         w, s = self.weights, {}
         n = len(inputs)
         s["x"] = w["now"].take(inputs[:, 1:], axis=0)
         s["x"] += w["before"].take(inputs[:, :-1], axis=0)
-        s["last"] = s["x"][:, CONTEXT:]
-        flat, last = s["x"].reshape(-1, WIDTH), s["last"].reshape(-1, WIDTH)
-        s["q"] = (last @ w["query"]).reshape(n, SCORED, WIDTH)
-        s["k"] = (flat @ w["key"]).reshape(n, WINDOW, WIDTH)
-        s["v"] = (flat @ w["value"]).reshape(n, WINDOW, WIDTH)
-        score = np.matmul(s["q"] * np.float32(WIDTH ** -0.5), s["k"].transpose(0, 2, 1))
-        score += w["distance"] + self.mask
-        np.exp(score, out=score)
-        score /= score @ np.ones((WINDOW, 1), np.float32)
-        s["a"] = score
+        s["last"] = np.ascontiguousarray(s["x"][:, CONTEXT:])
+        s["both"], places = products or self.products()
+        met = (s["x"].reshape(-1, WIDTH) @ s["both"]).reshape(n, WINDOW, 2 * WIDTH)
+        s["k"], s["v"] = met[:, :, :WIDTH], met[:, :, WIDTH:]
+        s["a"] = np.matmul(s["last"], s["k"].transpose(0, 2, 1))
+        s["a"] += places
+        np.exp(s["a"], out=s["a"])
+        s["part"] = 1 / (s["a"].reshape(-1, WINDOW) @ np.ones((WINDOW, 1), np.float32))
         s["seen"] = np.matmul(s["a"], s["v"]).reshape(-1, WIDTH)
-        s["y"] = last + s["seen"] @ w["join"]
-        s["h"] = np.maximum(s["y"] @ w["wide"], 0)
-        s["z"] = s["y"] + s["h"] @ w["narrow"]
+        s["seen"] *= s["part"]
+        s["y"] = s["last"].reshape(-1, WIDTH) + s["seen"]
+        s["h"] = s["y"] @ w["wide"]
+        np.maximum(s["h"], 0, out=s["h"])
+        s["z"] = np.ones((n * SCORED, WIDTH + 1), s["y"].dtype)
+        np.add(s["y"], s["h"] @ w["narrow"], out=s["z"][:, :WIDTH])
         return s
 
     def features(self, inputs: np.ndarray) -> np.ndarray:
         """``z`` of many windows, in batches that stay in the processor's cache."""
-        out = np.empty((len(inputs), SCORED * WIDTH), np.float32)
+        out, products = np.empty((len(inputs) * SCORED, WIDTH + 1), np.float32), self.products()
         for k in range(0, len(inputs), CACHED_WINDOWS):
-            z = self.forward(inputs[k:k + CACHED_WINDOWS])["z"]
-            out[k:k + CACHED_WINDOWS] = z.reshape(-1, SCORED * WIDTH)
-        return out.reshape(-1, WIDTH)
+            out[k * SCORED:(k + CACHED_WINDOWS) * SCORED] = self.forward(inputs[k:k + CACHED_WINDOWS], products)["z"]
+        return out
 
-    def predict(self, z: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def predict(self, z: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Weights of all groups, and of all places in each target's group, a column per target; chances are their shares.
 
-        The latter are sorted by group; returned with them are the order, the bounds of the groups and ``z`` in this order.
+        Targets are sorted by group, so that a group's are computed at once; returned with them are the group's bounds.
         """
         w = self.weights
         groups = w["group"] @ z.T
-        groups += w["group_bias"][:, None]
         np.exp(groups, out=groups)
-        of_target = (targets // MEMBERS).astype(np.uint8)
-        order = np.argsort(of_target, kind="stable")
-        bounds = np.searchsorted(of_target[order], np.arange(GROUPS + 1))
-        members, z = np.empty((MEMBERS, len(z)), z.dtype), z.take(order, axis=0)
-        for g in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[g], bounds[g + 1])
-            np.add(w["member"][g] @ z[own].T, w["member_bias"][g][:, None], out=members[:, own])
+        bounds = np.searchsorted(targets, np.arange(GROUPS + 1) * MEMBERS).tolist()
+        members = np.empty((MEMBERS, len(z)), z.dtype)
+        for member, start, end in zip(w["member"], bounds, bounds[1:]):
+            if start < end:
+                np.matmul(member, z[start:end].T, out=members[:, start:end])
         np.exp(members, out=members)
-        return groups, members, order, bounds, z
+        return groups, members, bounds
 
     def chances(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Chances of every target: that a word starts (or ends) there or goes on, and of the class given that."""
         sides, classes = np.empty(targets.size, np.float32), np.empty(targets.size, np.float32)
         for k in range(0, len(inputs), BATCH_WINDOWS):
-            wanted = targets[k:k + BATCH_WINDOWS].ravel()
-            groups, members, order, _, _ = self.predict(self.features(inputs[k:k + BATCH_WINDOWS]), wanted)
+            wanted = targets[k:k + BATCH_WINDOWS].ravel().astype(np.uint16)  # small numbers are sorted by digits
+            order = np.argsort(wanted, kind="stable")
+            wanted, at = wanted[order], np.arange(len(order))
+            groups, members, _ = self.predict(self.features(inputs[k:k + BATCH_WINDOWS]).take(order, axis=0), wanted)
             starts, goes_on = groups[:GROUPS // 2].sum(axis=0), groups[GROUPS // 2:].sum(axis=0)
             side = np.where(wanted < CLASSES // 2, starts, goes_on)
-            at, out = np.arange(len(wanted)), slice(k * SCORED, k * SCORED + len(wanted))
-            chance = groups[wanted // MEMBERS, at] / side
-            chance[order] *= members[wanted[order] % MEMBERS, at] / members.sum(axis=0)
-            sides[out], classes[out] = side / (starts + goes_on), chance
+            order += k * SCORED
+            sides[order] = side / (starts + goes_on)
+            classes[order] = groups[wanted // MEMBERS, at] / side * (members[wanted % MEMBERS, at] / members.sum(axis=0))
         return sides.reshape(targets.shape), classes.reshape(targets.shape)
 
     def output_gradients(self, z: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the output layer for the mean negative log-probability of the counted targets, and of ``z``."""
-        w, targets = self.weights, targets.ravel()
-        groups, members, order, bounds, sorted_z = self.predict(z, targets)
-        share, at = (counted.ravel() / max(counted.sum(), 1)).astype(z.dtype), np.arange(len(z))
-        groups *= share / groups.sum(axis=0)
-        groups[targets // MEMBERS, at] -= share
-        members *= share[order] / members.sum(axis=0)
-        members[targets[order] % MEMBERS, at] -= share[order]
-        g = {"group": groups @ z, "group_bias": groups.sum(axis=1), "member": np.zeros_like(w["member"]), "member_bias": np.zeros_like(w["member_bias"])}
-        dz, back = groups.T @ w["group"], np.empty_like(z)
-        for k in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[k], bounds[k + 1])
-            g["member"][k], g["member_bias"][k] = members[:, own] @ sorted_z[own], members[:, own].sum(axis=1)
-            back[own] = members[:, own].T @ w["member"][k]
-        place = np.empty_like(order)
-        place[order] = at
-        dz += back.take(place, axis=0)
+        w, targets = self.weights, targets.ravel().astype(np.uint16)
+        order = np.argsort(targets, kind="stable")
+        targets, z, at = targets[order], z.take(order, axis=0), np.arange(len(order))
+        groups, members, bounds = self.predict(z, targets)
+        share = (counted.ravel()[order] / max(counted.sum(), 1)).astype(z.dtype)
+        for weights, place in ((groups, targets // MEMBERS), (members, targets % MEMBERS)):
+            weights *= share / weights.sum(axis=0)
+            weights[place, at] -= share
+        g = {"group": groups @ z, "member": np.zeros_like(w["member"])}
+        back = np.zeros((len(z), WIDTH), z.dtype)
+        for k, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            if start < end:
+                np.matmul(members[:, start:end], z[start:end], out=g["member"][k])
+                np.matmul(members[:, start:end].T, w["member"][k, :, :WIDTH], out=back[start:end])
+        back += groups.T @ w["group"][:, :WIDTH]
+        dz = np.empty_like(back)
+        dz[order] = back
         return g, dz
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
@@ -199,25 +219,32 @@ class AttentionModel:
         n = len(inputs)
         g, dz = self.output_gradients(s["z"], targets, counted)
         g["narrow"] = s["h"].T @ dz
-        dh = (dz @ w["narrow"].T) * (s["h"] > 0)
+        dh = dz @ w["narrow"].T
+        dh *= s["h"] > 0
         g["wide"] = s["y"].T @ dh
-        dy = dz + dh @ w["wide"].T
-        g["join"] = s["seen"].T @ dy
-        dseen = (dy @ w["join"].T).reshape(n, SCORED, WIDTH)
-        da = np.matmul(dseen, s["v"].transpose(0, 2, 1))
-        dv = np.matmul(s["a"].transpose(0, 2, 1), dseen)
-        da -= (da * s["a"]).sum(axis=2, keepdims=True)
-        dscore = np.multiply(s["a"], da, out=da)
+        dy = dh @ w["wide"].T
+        dy += dz
+        # The weights in ``a`` are not yet divided by their sum, so what flows back through them is.
+        dseen = dy * s["part"]
+        even = np.einsum("ij,ij->i", dseen, s["seen"]).reshape(n, SCORED, 1)
+        dseen = dseen.reshape(n, SCORED, WIDTH)
+        dscore = np.matmul(dseen, s["v"].transpose(0, 2, 1))
+        dscore -= even
+        dscore *= s["a"]
         g["distance"] = dscore.sum(axis=0)
-        dscore *= np.float32(WIDTH ** -0.5)
-        dq, dk = np.matmul(dscore, s["k"]), np.matmul(dscore.transpose(0, 2, 1), s["q"])
-        flat, last = s["x"].reshape(-1, WIDTH), s["last"].reshape(-1, WIDTH)
-        for name, rows, change in (("query", last, dq), ("key", flat, dk), ("value", flat, dv)):
-            g[name] = rows.T @ change.reshape(-1, WIDTH)
-        dx = (dk.reshape(-1, WIDTH) @ w["key"].T + dv.reshape(-1, WIDTH) @ w["value"].T).reshape(n, WINDOW, WIDTH)
-        dx[:, CONTEXT:] += (dy + dq.reshape(-1, WIDTH) @ w["query"].T).reshape(n, SCORED, WIDTH)
+        dmet = np.empty((n, WINDOW, 2 * WIDTH), dy.dtype)
+        np.matmul(dscore.transpose(0, 2, 1), s["last"], out=dmet[:, :, :WIDTH])
+        np.matmul(s["a"].transpose(0, 2, 1), dseen, out=dmet[:, :, WIDTH:])
+        dy = dy.reshape(n, SCORED, WIDTH)
+        dy += np.matmul(dscore, s["k"])
+        dmet = dmet.reshape(-1, 2 * WIDTH)
+        dboth = s["x"].reshape(-1, WIDTH).T @ dmet
+        dmeet, dcarry = dboth[:, :WIDTH] * np.float32(WIDTH ** -0.5), dboth[:, WIDTH:]
+        g |= {"key": dmeet @ w["query"], "query": dmeet.T @ w["key"], "value": dcarry @ w["join"].T, "join": w["value"].T @ dcarry}
+        dx = (dmet @ s["both"].T).reshape(n, WINDOW, WIDTH)
+        dx[:, CONTEXT:] += dy
         for name, ids in (("now", inputs[:, 1:]), ("before", inputs[:, :-1])):
-            ids = ids.ravel().astype(np.uint16)  # small numbers are sorted by digits
+            ids = ids.ravel().astype(np.uint16)
             order = np.argsort(ids, kind="stable")
             known = np.flatnonzero(np.bincount(ids))
             first = np.searchsorted(ids[order], known.astype(np.uint16))
@@ -238,15 +265,25 @@ class AttentionModel:
 
     def learn(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]) -> None:
         """One step of Adam for each (inputs, targets, counted, learning rate)."""
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        values = self.flat()
+        self.set_flat(values)
+        mean, square, change = (np.zeros_like(values) for _ in range(3))
         for step, (inputs, targets, counted, rate) in enumerate(batches, 1):
-            pace = np.float32(rate)
-            for name, g in self.gradients(inputs, targets, counted).items():
-                mean[name] += 0.1 * (g - mean[name])
-                square[name] += 0.01 * (g * g - square[name])
-                self.weights[name] = self.weights[name] - pace * (mean[name] / (1 - 0.9 ** step)) / (
-                    np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+            found = self.gradients(inputs, targets, counted)
+            np.concatenate([found[name].ravel() for name in self.weights], out=change)
+            mean *= 0.9
+            square *= 0.99
+            # In place, as new arrays of this size cost more than the sums.
+            change *= 0.1
+            mean += change
+            change *= change
+            square += change  # 0.1 ** 2 is the new gradient's part
+            np.sqrt(square, out=change)
+            change *= (1 - 0.99 ** step) ** -0.5
+            change += 1e-8
+            np.divide(mean, change, out=change)
+            change *= rate / (1 - 0.9 ** step)
+            values -= change
 
 
 def windows(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -279,12 +316,14 @@ class LanguageModel:
 
     def word_logs(self, texts: list[np.ndarray]) -> np.ndarray:
         """The network's log-probability of each word, its end included, and of the end of every text, from their ids."""
-        end = len(self.classes.of_id) - 1
-        inputs, targets, counted = map(np.concatenate, zip(*(windows(ids, end) for ids in texts)))
-        inputs, wanted = self.classes.of_id[inputs], self.classes.of_id[targets]
+        of_id, end = self.classes.of_id, len(self.classes.of_id) - 1
+        inputs, wanted, counted = map(np.concatenate, zip(*(windows(of_id[ids], of_id[end]) for ids in texts)))
         sides, chances = self.network.chances(inputs, wanted)
         sides, chances = sides[counted].astype(np.float64), chances[counted].astype(np.float64)
-        targets, last, wanted = targets[counted], inputs[:, CONTEXT + 1:][counted], wanted[counted]
+        # Every text ends with the end id, which also stands before the first one.
+        targets = np.concatenate([part for ids in texts for part in (ids, np.array([end], np.uint32))])
+        wanted = of_id[targets]
+        last = np.append(of_id[end], wanted[:-1])
         starting = self.classes.following[:, :CLASSES // 2].sum(axis=1)[last]
         chances = (1 - FOLLOWING_PART) * sides * chances + FOLLOWING_PART * self.classes.following[last, wanted]
         sides = (1 - FOLLOWING_PART) * sides + FOLLOWING_PART * np.where(wanted < CLASSES // 2, starting, 1 - starting)
@@ -394,7 +433,7 @@ def _learn_on(shared):
 
         network.learn(in_order())
         if seen:
-            sums = np.append(np.concatenate([w.ravel() for w in network.weights.values()]).astype(np.float64), 1) * seen
+            sums = np.append(network.flat().astype(np.float64), 1) * seen
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["place", "value"])
     return learned
 
@@ -405,9 +444,7 @@ def learn_from_all(encoded: DataFrame, classes: Classes, network: AttentionModel
     sums = encoded.select("ids").mapInArrow(_learn_on(shared), "place long, value double").groupBy("place").agg(
         F.sum("value").alias("value")).orderBy("place").toArrow()["value"].to_numpy()
     if len(sums):
-        ends = np.cumsum([w.size for w in network.weights.values()])
-        parts = np.split((sums[:-1] / sums[-1]).astype(np.float32), ends[:-1])
-        network.weights = {name: part.reshape(w.shape) for part, (name, w) in zip(parts, network.weights.items())}
+        network.set_flat((sums[:-1] / sums[-1]).astype(np.float32))
 
 
 def train_network(encoded: DataFrame, starts: np.ndarray, sample_docs: int, steps: int, most_windows: int = 200

@@ -224,6 +224,25 @@ def test_network_gradients_agree_with_differences():
         weight[at] += 1e-2
 
 
+def test_learning_follows_the_formula_of_adam():
+    draw = np.random.default_rng(4)
+    model, plain = attention_lm.AttentionModel(), attention_lm.AttentionModel()
+    n = attention_lm.CLASSES
+    batches = [(draw.integers(0, n, (5, attention_lm.WINDOW + 1)), draw.integers(0, n, (5, attention_lm.SCORED)),
+                np.ones((5, attention_lm.SCORED), bool), rate) for rate in (1e-3, 5e-3, 2e-3)]
+    for one in (model, plain):
+        one.weights = {k: v.astype(np.float64) for k, v in one.weights.items()}
+    model.learn(iter(batches))
+    mean, square = dict.fromkeys(plain.weights, 0.0), dict.fromkeys(plain.weights, 0.0)
+    for step, (*batch, rate) in enumerate(batches, 1):
+        for name, g in plain.gradients(*batch).items():
+            mean[name] = 0.9 * mean[name] + 0.1 * g
+            square[name] = 0.99 * square[name] + 0.01 * g * g
+            plain.weights[name] = plain.weights[name] - rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+    for name, weight in plain.weights.items():
+        assert np.allclose(model.weights[name], weight, rtol=0, atol=1e-6), name
+
+
 def test_all_training_texts_are_counted(spark, labelled):
     path = default_tokenizer_path()
     tokenizer = load_tokenizer(path)
